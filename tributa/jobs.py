@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributa.plans import returns
+from tributa.plans import ledger, payment_plans, returns
 from tributa.session import new_run_dir
 from tributa.sources.snapshots import write_result
 from tributa.sources.tables import Tables
@@ -46,3 +46,75 @@ def amended_activity_omissions(spark: SparkSession, tables_dir: str) -> DataFram
 def approx_distinct_filers_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate number of distinct filers per period."""
     return returns.approx_distinct_filers_per_period(Tables(spark, tables_dir)["detalle_dj"])
+
+
+def instalment_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Due-date order and instalment-zero validity of every audited ledger row."""
+    return ledger.instalment_audit(Tables(spark, tables_dir)["cuentas_corrientes_detalle"])
+
+
+def due_date_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest due dates per account-year and per concept on each audited ledger row."""
+    return ledger.due_date_extremes(Tables(spark, tables_dir)["cuentas_corrientes_detalle"])
+
+
+def account_year_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instalment mix of every audited account-year."""
+    return ledger.account_year_classification(Tables(spark, tables_dir)["cuentas_corrientes_detalle"])
+
+
+def unpaid_obligations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Obligations with an outstanding balance."""
+    return ledger.unpaid_obligations(Tables(spark, tables_dir)["cuentas_corrientes_detalle"])
+
+
+def debt_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outstanding debt per taxpayer by overdue-age band."""
+    return ledger.debt_aging(Tables(spark, tables_dir)["cuentas_corrientes_detalle"])
+
+
+def payment_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from due date to first payment of every paid obligation."""
+    return ledger.payment_delay(Tables(spark, tables_dir)["cuentas_corrientes_detalle"])
+
+
+def _plan_credits(t: Tables) -> DataFrame:
+    return payment_plans.payment_plan_credits(
+        t["detalle_planes_vencimientos"], t["detalle_planes_facilidades"], t["cabecera_planes_facilidades"],
+        t["tbl_codigos"],
+    )
+
+
+def payment_plan_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest payment-plan snapshots as ledger credit movements."""
+    return _plan_credits(Tables(spark, tables_dir))
+
+
+def plan_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger balance beside payment-plan credits per account key and year."""
+    t = Tables(spark, tables_dir)
+    return payment_plans.plan_coverage(t["cuentas_corrientes_detalle"], _plan_credits(t))
+
+
+def ledger_with_plan_credits_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instalment audit over the ledger with plan credits added as movements."""
+    t = Tables(spark, tables_dir)
+    return payment_plans.ledger_with_plan_credits_audit(t["cuentas_corrientes_detalle"], _plan_credits(t))
+
+
+def plan_holder_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plans with missing or conflicting holders and headers."""
+    t = Tables(spark, tables_dir)
+    return payment_plans.plan_holder_gaps(
+        t["detalle_planes_vencimientos"], t["detalle_planes_facilidades"], t["cabecera_planes_facilidades"]
+    )
+
+
+def plan_amount_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and latest amount of every plan obligation."""
+    return payment_plans.plan_amount_changes(Tables(spark, tables_dir)["detalle_planes_vencimientos"])
+
+
+def economic_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxpayers connected through shared payment plans."""
+    return payment_plans.economic_groups(Tables(spark, tables_dir)["detalle_planes_facilidades"])
