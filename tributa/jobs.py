@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributa.plans import ledger, payment_plans, returns
+from tributa.plans import freight, ledger, payment_plans, returns
 from tributa.session import new_run_dir
 from tributa.sources.snapshots import write_result
 from tributa.sources.tables import Tables
@@ -118,3 +118,58 @@ def plan_amount_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def economic_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Taxpayers connected through shared payment plans."""
     return payment_plans.economic_groups(Tables(spark, tables_dir)["detalle_planes_facilidades"])
+
+
+def freight_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Freight KPIs per carrier, checkpoint, activity and product description."""
+    t = Tables(spark, tables_dir)
+    return freight.freight_kpis(t["tbl_relevamiento_pesado"], t["tbl_codigos"])
+
+
+def freight_party_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Freight KPIs with the carrier's registered name."""
+    t = Tables(spark, tables_dir)
+    return freight.freight_party_kpis(t["tbl_relevamiento_pesado"], t["tbl_codigos"], t["personas"])
+
+
+def resolve_party(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person id and display name of every inspected carrier."""
+    t = Tables(spark, tables_dir)
+    return freight.resolve_carriers(t["tbl_relevamiento_pesado"], t["personas"])
+
+
+def top_carriers_per_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top carriers by kg·km per checkpoint."""
+    return freight.top_carriers_per_checkpoint(Tables(spark, tables_dir)["tbl_relevamiento_pesado"])
+
+
+def checkpoint_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inspections, weight and carriers per checkpoint and day."""
+    return freight.checkpoint_daily_volume(Tables(spark, tables_dir)["tbl_relevamiento_pesado"])
+
+
+def freight_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly kg·km per checkpoint with the change from the previous month."""
+    return freight.freight_monthly_trend(Tables(spark, tables_dir)["tbl_relevamiento_pesado"])
+
+
+def inspection_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inspection records entered more than once."""
+    return freight.inspection_duplicates(Tables(spark, tables_dir)["tbl_relevamiento_pesado"])
+
+
+def unknown_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inspected product codes missing from the product dictionary."""
+    t = Tables(spark, tables_dir)
+    return freight.unknown_products(t["tbl_relevamiento_pesado"], t["tbl_codigos"])
+
+
+def unregistered_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inspected carriers missing from the person registry."""
+    t = Tables(spark, tables_dir)
+    return freight.unregistered_carriers(t["tbl_relevamiento_pesado"], t["personas"])
+
+
+def approx_top_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carriers with at least one percent of all inspections."""
+    return freight.approx_top_carriers(Tables(spark, tables_dir)["tbl_relevamiento_pesado"])
