@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributa.plans import freight, ledger, payment_plans, returns
+from tributa.plans import freight, headers, ledger, payment_plans, returns
 from tributa.session import new_run_dir
 from tributa.sources.snapshots import write_result
 from tributa.sources.tables import Tables
@@ -173,3 +173,76 @@ def unregistered_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carriers with at least one percent of all inspections."""
     return freight.approx_top_carriers(Tables(spark, tables_dir)["tbl_relevamiento_pesado"])
+
+
+def latest_header_per_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest amendment among the headers of each taxpayer, period and taxpayer type."""
+    return headers.latest_header_per_period(Tables(spark, tables_dir)["cabecera_dj"])
+
+
+def annual_determined_tax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly determined tax and deposits per taxpayer."""
+    return headers.annual_determined_tax(Tables(spark, tables_dir)["cabecera_dj"])
+
+
+def top_taxpayers_by_tax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten taxpayers with the highest yearly determined tax per year."""
+    return headers.top_taxpayers_by_tax(Tables(spark, tables_dir)["cabecera_dj"])
+
+
+def amendment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amendments and filing span per taxpayer period."""
+    return headers.amendment_summary(Tables(spark, tables_dir)["cabecera_dj"])
+
+
+def missing_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months without a return between a taxpayer's first and last period."""
+    return headers.missing_periods(Tables(spark, tables_dir)["cabecera_dj"])
+
+
+def last_filing_flag_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxpayer periods with inconsistent last-filing flags."""
+    return headers.last_filing_flag_audit(Tables(spark, tables_dir)["cabecera_dj"])
+
+
+def asof_amendment_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns whose previous month was amended after they were filed."""
+    return headers.asof_amendment_conflicts(Tables(spark, tables_dir)["cabecera_dj"])
+
+
+def approx_tax_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of determined tax per year."""
+    return headers.approx_tax_quantiles(Tables(spark, tables_dir)["cabecera_dj"])
+
+
+def sampled_tax_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly determined tax estimated from a random sample of headers."""
+    return headers.sampled_tax_estimate(Tables(spark, tables_dir)["cabecera_dj"])
+
+
+def late_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Original returns filed after their due date."""
+    t = Tables(spark, tables_dir)
+    return headers.late_filings(t["cabecera_dj"], t["personas"], t["tbl_vencimientos"])
+
+
+def header_line_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return versions with a header but no lines, or lines but no header."""
+    t = Tables(spark, tables_dir)
+    return headers.header_line_orphans(t["detalle_dj"], t["cabecera_dj"])
+
+
+def queue_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and age of each load-queue state."""
+    t = Tables(spark, tables_dir)
+    return headers.queue_status_report(t["transacciones_proceso"], t["cabecera_dj"])
+
+
+def ambiguous_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tax ids with more than one person row."""
+    return headers.ambiguous_persons(Tables(spark, tables_dir)["personas"])
+
+
+def due_date_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar keys with conflicting due dates."""
+    return headers.due_date_conflicts(Tables(spark, tables_dir)["tbl_vencimientos"])

@@ -41,3 +41,45 @@ def previous_values(
     """
     w = Window.partitionBy(*series_keys).orderBy(*order)
     return df.withColumns({name: F.lag(F.col(m)).over(w) for m, name in measures.items()})
+
+
+def asof_max_version(
+    df: DataFrame,
+    versions: DataFrame,
+    on: list[tuple[Column, str]],
+    as_of: Column,
+    version: str,
+    time: str,
+    *,
+    id_column: str,
+    known_name: str = "version_conocida",
+    final_name: str = "version_final",
+) -> DataFrame:
+    """Highest version known at a given time, beside the highest version overall.
+
+    For each row of ``df`` (identified by ``id_column``), ``versions`` rows match
+    on the equality pairs ``on`` (an expression of ``df``, a column of
+    ``versions``). ``known_name`` is the highest ``version`` among matches with
+    ``time`` at or before ``as_of``; ``final_name`` the highest among all
+    matches; both NULL without matches. The equality keys keep this a hash or
+    sort-merge join with a residual comparison, never a nested loop.
+    """
+    right = versions.select(
+        *[F.col(c).alias(f"__k{i}") for i, (_, c) in enumerate(on)],
+        F.col(version).alias("__ver"),
+        F.col(time).alias("__time"),
+    )
+    left = df.select(
+        F.col(id_column).alias("__id"),
+        *[expr.alias(f"__l{i}") for i, (expr, _) in enumerate(on)],
+        as_of.alias("__asof"),
+    )
+    cond = None
+    for i in range(len(on)):
+        c = left[f"__l{i}"] == right[f"__k{i}"]
+        cond = c if cond is None else cond & c
+    matched = left.join(right, cond, "left").groupBy("__id").agg(
+        F.max(F.when(F.col("__time") <= F.col("__asof"), F.col("__ver"))).alias(known_name),
+        F.max("__ver").alias(final_name),
+    )
+    return df.join(matched.withColumnRenamed("__id", id_column), id_column, "left")
