@@ -45,7 +45,7 @@ def period_month(anticipo: str | Column) -> Column:
 def period_start_date(anticipo: str | Column) -> Column:
     """First day of the period ``YYYYMM`` as a date; NULL when not a valid period."""
     p = period_digits(anticipo)
-    return F.when(valid_period(anticipo), F.try_to_date(F.concat(p, F.lit("01")), F.lit("yyyyMMdd")))
+    return F.when(valid_period(anticipo), F.try_to_date(F.concat(p, F.lit("01")), "yyyyMMdd"))
 
 
 def month_index(year: str | Column, month: str | Column) -> Column:

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributa.plans import freight, headers, ledger, payment_plans, returns
+from tributa.plans import deaccumulation, filings, freight, header_load, headers, ledger, payment_plans, returns, runs
 from tributa.session import new_run_dir
-from tributa.sources.snapshots import write_result
+from tributa.sources.snapshots import write_result, write_snapshot
 from tributa.sources.tables import Tables
 
 
@@ -246,3 +246,112 @@ def ambiguous_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
 def due_date_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar keys with conflicting due dates."""
     return headers.due_date_conflicts(Tables(spark, tables_dir)["tbl_vencimientos"])
+
+
+def _state_root(spark: SparkSession, job: str) -> str:
+    return f"{new_run_dir(spark, job)}/state"
+
+
+def load_return_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load pending filings into headers; write headers, queue, rejects; return outcomes."""
+    t = Tables(spark, tables_dir)
+    return runs.run_header_load(
+        spark,
+        _state_root(spark, "load_return_headers"),
+        records=t["disquete_registros"],
+        personas=t["personas"],
+        calendar=t["tbl_vencimientos"],
+        initial_cabecera=t["cabecera_dj"],
+        initial_queue=t["transacciones_proceso"],
+        run_ts=runs.run_timestamp(),
+    )
+
+
+def deaccumulate_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """De-accumulate ready lines; write the line snapshot and rejects; return every line."""
+    t = Tables(spark, tables_dir)
+    return runs.run_deaccumulation(
+        spark,
+        _state_root(spark, "deaccumulate_returns"),
+        initial_lines=t["detalle_dj"],
+        initial_cabecera=t["cabecera_dj"],
+        initial_queue=t["transacciones_proceso"],
+    )
+
+
+def load_then_deaccumulate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load pending filings, then de-accumulate every ready line including those loaded now."""
+    t = Tables(spark, tables_dir)
+    return runs.run_load_then_deaccumulate(
+        spark,
+        _state_root(spark, "load_then_deaccumulate"),
+        records=t["disquete_registros"],
+        personas=t["personas"],
+        calendar=t["tbl_vencimientos"],
+        initial_cabecera=t["cabecera_dj"],
+        initial_queue=t["transacciones_proceso"],
+        initial_lines=t["detalle_dj"],
+        run_ts=runs.run_timestamp(),
+    )
+
+
+def ordered_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending cumulative-regime lines in de-accumulation work order."""
+    t = Tables(spark, tables_dir)
+    return deaccumulation.ordered_worklist(t["detalle_dj"], t["cabecera_dj"], t["transacciones_proceso"])
+
+
+def _deaccumulated(t: Tables) -> DataFrame:
+    return deaccumulation.deaccumulate_returns(t["detalle_dj"], t["cabecera_dj"], t["transacciones_proceso"]).lines
+
+
+def negative_monthly_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """De-accumulated lines with a negative monthly base."""
+    return deaccumulation.negative_monthly_amounts(_deaccumulated(Tables(spark, tables_dir)))
+
+
+def deaccumulation_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean year series whose monthly bases do not add up to the final cumulative base."""
+    return deaccumulation.deaccumulation_reconciliation(_deaccumulated(Tables(spark, tables_dir)))
+
+
+def filing_records_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the record file; write valid records and the quarantine; return the quarantine."""
+    records = Tables(spark, tables_dir)["disquete_registros"]
+    root = new_run_dir(spark, "filing_records_validation")
+    filings.valid_records(records).write.parquet(f"{root}/disquete_registros_validos")
+    return write_result(filings.filing_records_validation(records), f"{root}/registros_cuarentena")
+
+
+def duplicate_filing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filings with repeated or conflicting records."""
+    return filings.duplicate_filing_records(Tables(spark, tables_dir)["disquete_registros"])
+
+
+def country_totals_per_filing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country-wide signed base and tax of every filing."""
+    return filings.country_totals_per_filing(Tables(spark, tables_dir)["disquete_registros"])
+
+
+def filing_counts_by_form_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filings, filers and amendments per period and form."""
+    return filings.filing_counts_by_form_period(Tables(spark, tables_dir)["disquete_registros"])
+
+
+def refresh_header_due_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute header due dates; write the headers snapshot; return the per-header report."""
+    t = Tables(spark, tables_dir)
+    report, updated = header_load.refresh_header_due_dates(t["cabecera_dj"], t["personas"], t["tbl_vencimientos"])
+    root = _state_root(spark, "refresh_header_due_dates")
+    write_snapshot(updated, root, "cabecera_dj")
+    return report
+
+
+def refresh_cumulative_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-derive header cumulative flags; write the headers snapshot and ambiguous filings; return the report."""
+    t = Tables(spark, tables_dir)
+    report, updated = header_load.refresh_cumulative_flags(t["cabecera_dj"], t["disquete_registros"])
+    root = _state_root(spark, "refresh_cumulative_flags")
+    write_snapshot(updated, root, "cabecera_dj")
+    write_snapshot(report.filter(report["motivo"].isNotNull()).select("transaccion_afip", "motivo"), root, "rechazos_cm04")
+    return report

@@ -111,9 +111,23 @@ _DDL = {
     ),
     "tbl_codigos": "dominio string, codigo string, descripcion string",
     "snap_detalle_retenciones": "cuit_a string",
+    # Tables written by the jobs.
+    "resultado_carga": "transaccion_afip bigint, estado string, motivo string",
+    "rechazos_carga": "transaccion_afip bigint, motivo string, fecha_proceso timestamp_ntz",
+    "rechazos_detalle": (
+        "cuit string, anticipo string, numero_rectificativa int, actividad string, tipo_contrib string, "
+        "tratamiento string, regimen string, motivo string"
+    ),
+    "rechazos_cm04": "transaccion_afip bigint, motivo string",
+    "registros_cuarentena": "transaccion_afip bigint, tipo_registro int, motivo string, ocurrencias bigint",
 }
 
-TABLES = tuple(_DDL)
+INPUT_TABLES = (
+    "disquete_registros", "transacciones_proceso", "cabecera_dj", "detalle_dj", "personas", "tbl_vencimientos",
+    "cuentas_corrientes_detalle", "detalle_planes_vencimientos", "detalle_planes_facilidades",
+    "cabecera_planes_facilidades", "tbl_relevamiento_pesado", "tbl_codigos",
+)
+TABLES = INPUT_TABLES
 
 
 def schema_of(table: str) -> StructType:
@@ -127,5 +141,14 @@ def ddl_of(table: str) -> str:
 
 
 def columns_of(table: str) -> list[str]:
-    """Column names of ``table`` in declared order."""
-    return [f.name for f in schema_of(table).fields]
+    """Column names of ``table`` in declared order (no session needed)."""
+    names, depth, start, ddl = [], 0, 0, _DDL[table]
+    for i, ch in enumerate(ddl + ","):
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].split()[0])
+            start = i + 1
+    return names
