@@ -234,3 +234,77 @@ def deaccumulation_reconciliation(processed: DataFrame) -> DataFrame:
         )
         .filter(F.col("diferencia").isNull() | (F.col("diferencia") != 0))
     )
+
+
+DEACCUMULATE_RETURNS_SQL = """
+WITH rh AS (
+  SELECT cuit, anio, numero_cuota, numero_rectificativa, fecha_presentacion AS h_fecha FROM cabecera_dj
+  WHERE cm04 = 'S' AND transaccion_afip IN (
+    SELECT transaccion_afip FROM transacciones_proceso WHERE procesado = 'S' AND procesado_analitic IN ('S'))
+  QUALIFY row_number() OVER (PARTITION BY cuit, anio, numero_cuota, numero_rectificativa
+                             ORDER BY fecha_presentacion DESC NULLS LAST, transaccion_afip DESC) = 1
+), c AS (
+  SELECT d.*, rh.h_fecha, coalesce(rh.cuit IS NOT NULL AND d.procesado_art8 = 'N', false) AS cand
+  FROM detalle_dj d LEFT JOIN rh ON rh.cuit = d.cuit AND rh.anio = d.anio AND rh.numero_cuota = d.numero_cuota
+                                AND rh.numero_rectificativa = d.numero_rectificativa
+), c2 AS (
+  SELECT c.*,
+    count(*) FILTER (WHERE cand) OVER (PARTITION BY cuit, anticipo, numero_rectificativa, actividad, regimen, tratamiento) AS dups,
+    (SELECT max(p.numero_rectificativa) FROM cabecera_dj p
+      WHERE p.cuit = c.cuit AND p.anio = c.anio AND p.numero_cuota = c.numero_cuota - 1
+        AND p.fecha_presentacion <= c.h_fecha) AS pv
+  FROM c
+), c3 AS (
+  SELECT c2.*, coalesce(q.pn, 0) AS pn, q.pb, q.pi
+  FROM c2 LEFT JOIN (
+    SELECT cuit, anio, numero_cuota, numero_rectificativa, actividad, regimen, tratamiento, count(*) AS pn,
+      max(coalesce(base_imponible_art8, base_imponible)) AS pb, max(coalesce(impuesto_art8, impuesto)) AS pi
+    FROM detalle_dj GROUP BY ALL
+  ) q ON q.cuit = c2.cuit AND q.anio = c2.anio AND q.numero_cuota = c2.numero_cuota - 1
+     AND q.numero_rectificativa = c2.pv AND q.actividad = c2.actividad AND q.regimen = c2.regimen
+     AND q.tratamiento = c2.tratamiento
+), c4 AS (
+  SELECT *,
+    CASE WHEN pn = 0 THEN base_imponible ELSE base_imponible - pb END AS mb,
+    CASE WHEN pn = 0 THEN impuesto ELSE impuesto - pi END AS mi
+  FROM c3
+), c5 AS (
+  SELECT *, cand AND numero_cuota <> 1 AND dups <= 1 AND pn <= 1
+            AND coalesce(abs(mb) < 10000000000000, true) AND coalesce(abs(mi) < 10000000000000, true) AS upd
+  FROM c4
+)
+SELECT cuit, anticipo, anio, numero_cuota, numero_rectificativa, actividad, tipo_contrib, tratamiento, regimen,
+  cod_grupo, desc_grupo, cod_subgrupo, desc_subgrupo,
+  CAST(CASE WHEN upd THEN mb ELSE base_imponible END AS DECIMAL(15,2)) AS base_imponible,
+  alicuota_declarada,
+  CAST(CASE WHEN upd THEN mi ELSE impuesto END AS DECIMAL(15,2)) AS impuesto,
+  CASE WHEN upd THEN base_imponible ELSE base_imponible_art8 END AS base_imponible_art8,
+  CASE WHEN upd THEN impuesto ELSE impuesto_art8 END AS impuesto_art8,
+  CASE WHEN upd OR (cand AND numero_cuota = 1) THEN 'S' ELSE procesado_art8 END AS procesado_art8,
+  anticipo_fecha, fecha_presentacion
+FROM c5
+"""
+
+NEGATIVE_MONTHLY_AMOUNTS_SQL = f"""
+SELECT cuit, anticipo, numero_rectificativa, actividad, regimen, tratamiento, base_imponible, base_imponible_art8
+FROM ({DEACCUMULATE_RETURNS_SQL}) p
+WHERE procesado_art8 = 'S' AND base_imponible_art8 IS NOT NULL AND base_imponible < 0
+"""
+
+DEACCUMULATION_RECONCILIATION_SQL = f"""
+WITH p AS ({DEACCUMULATE_RETURNS_SQL}),
+w AS (
+  SELECT *, first_value(base_imponible_art8) OVER (
+      PARTITION BY cuit, anio, actividad, regimen, tratamiento ORDER BY numero_cuota DESC) AS fin
+  FROM p
+), g AS (
+  SELECT cuit, anio, actividad, regimen, tratamiento, CAST(max(numero_cuota) AS INTEGER) AS meses,
+    CAST(sum(base_imponible) AS DECIMAL(25,2)) AS suma_mensual, max(fin) AS acumulado_final
+  FROM w GROUP BY cuit, anio, actividad, regimen, tratamiento
+  HAVING bool_and(coalesce(numero_rectificativa = 0 AND procesado_art8 = 'S' AND base_imponible IS NOT NULL, false))
+     AND count(*) = max(numero_cuota) AND count(DISTINCT numero_cuota) = count(*)
+     AND min(numero_cuota) = 1 AND max(numero_cuota) >= 2
+)
+SELECT *, CAST(acumulado_final - suma_mensual AS DECIMAL(26,2)) AS diferencia FROM g
+WHERE acumulado_final IS NULL OR acumulado_final <> suma_mensual
+"""

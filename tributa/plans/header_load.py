@@ -289,3 +289,77 @@ def refresh_cumulative_flags(cabecera: DataFrame, records: DataFrame) -> tuple[D
     )
     updated = keyed_update(cabecera, report.select("transaccion_afip", F.col("cm04_nuevo").alias("cm04")), ["transaccion_afip"])
     return report, updated
+
+
+_BAD_AMOUNT_SQL = " OR ".join(f"({s} = '1' AND ({a} IS NULL OR {a} < 0))" for a, s in AMOUNT_SIGNS.items())
+
+LOAD_RETURN_HEADERS_SQL = f"""
+WITH t1 AS (
+  SELECT DISTINCT transaccion_afip, cuit, anticipo, codigo_rectificativa, formulario, fecha_registro
+  FROM disquete_registros WHERE tipo_registro = 1
+), j AS (
+  SELECT DISTINCT * EXCLUDE (tipo_registro, cuit, anticipo, codigo_rectificativa, formulario, fecha_registro,
+                             signo_base_imponible_total, base_imponible_total, signo_impuesto_total,
+                             impuesto_total, articulo8)
+  FROM disquete_registros WHERE tipo_registro = 15 AND jurisdiccion = 905
+), a8 AS (SELECT DISTINCT transaccion_afip, articulo8 FROM disquete_registros WHERE tipo_registro = 2),
+cand AS (
+  SELECT DISTINCT transaccion_afip FROM t1
+  WHERE (formulario BETWEEN 5800 AND 5824 OR formulario IN (5850, 5851, 5852, 5862, 5863, 5866, 5867))
+    AND (NOT coalesce(regexp_full_match(substr(anticipo, 1, 6), '[0-9]{{6}}'), false)
+         OR TRY_CAST(substr(anticipo, 1, 6) AS INTEGER) >= 202501)
+    AND transaccion_afip IN (SELECT transaccion_afip FROM j)
+    AND transaccion_afip IN (SELECT transaccion_afip FROM transacciones_proceso
+                             WHERE procesado = 'S' AND (procesado_analitic IS NULL OR procesado_analitic NOT IN ('S', 'C')))
+), f AS (
+  SELECT c.transaccion_afip,
+    (SELECT count(*) FROM t1 WHERE t1.transaccion_afip = c.transaccion_afip) AS n1,
+    (SELECT count(*) FROM j WHERE j.transaccion_afip = c.transaccion_afip) AS n15,
+    (SELECT count(*) FROM a8 WHERE a8.transaccion_afip = c.transaccion_afip) AS n2,
+    (SELECT max(cuit) FROM t1 WHERE t1.transaccion_afip = c.transaccion_afip) AS cuit,
+    (SELECT max(anticipo) FROM t1 WHERE t1.transaccion_afip = c.transaccion_afip) AS anticipo,
+    (SELECT bool_or(coalesce({_BAD_AMOUNT_SQL}, false)) FROM j WHERE j.transaccion_afip = c.transaccion_afip) AS bad_amt,
+    EXISTS (SELECT 1 FROM cabecera_dj h WHERE h.transaccion_afip = c.transaccion_afip) AS loaded
+  FROM cand c
+), m AS (
+  SELECT transaccion_afip, loaded, CASE WHEN loaded THEN NULL
+    WHEN n1 > 1 OR n15 > 1 THEN 'duplicate_key'
+    WHEN (SELECT count(*) FROM personas p WHERE p.cuit = f.cuit) > 1 THEN 'ambiguous_person'
+    WHEN NOT coalesce(regexp_full_match(substr(anticipo, 1, 6), '[0-9]{{6}}')
+                      AND substr(anticipo, 5, 2) BETWEEN '01' AND '12', false) THEN 'bad_period'
+    WHEN bad_amt THEN 'bad_amount'
+    WHEN n2 > 1 THEN 'ambiguous_art8' END AS motivo
+  FROM f
+)
+SELECT transaccion_afip, CASE WHEN loaded THEN 'S' WHEN motivo IS NOT NULL THEN 'X' ELSE 'C' END AS estado, motivo
+FROM m
+"""
+
+REFRESH_HEADER_DUE_DATES_SQL = """
+SELECT h.transaccion_afip,
+  CASE WHEN p.sujeto_id IS NOT NULL AND
+    (SELECT count(*) FROM (SELECT DISTINCT v.fecha_primer_vencimiento FROM tbl_vencimientos v
+       WHERE v.contribuyente = p.sujeto_id AND v.impuesto = '0035' AND v.concepto_obligacion = '0015'
+         AND v.anio = h.anio AND v.numero_cuota = h.numero_cuota) d) = 1
+  THEN (SELECT max(v.fecha_primer_vencimiento) FROM tbl_vencimientos v
+       WHERE v.contribuyente = p.sujeto_id AND v.impuesto = '0035' AND v.concepto_obligacion = '0015'
+         AND v.anio = h.anio AND v.numero_cuota = h.numero_cuota) END AS fecha_vencimiento,
+  CASE WHEN p.sujeto_id IS NULL THEN 0 ELSE
+    (SELECT count(*) FROM (SELECT DISTINCT v.fecha_primer_vencimiento FROM tbl_vencimientos v
+       WHERE v.contribuyente = p.sujeto_id AND v.impuesto = '0035' AND v.concepto_obligacion = '0015'
+         AND v.anio = h.anio AND v.numero_cuota = h.numero_cuota) d) END AS coincidencias
+FROM cabecera_dj h
+LEFT JOIN (SELECT cuit, max(sujeto_id) AS sujeto_id FROM personas GROUP BY cuit HAVING count(*) = 1) p ON p.cuit = h.cuit
+WHERE h.tipo_contri = 'Convenio'
+"""
+
+REFRESH_CUMULATIVE_FLAGS_SQL = """
+SELECT h.transaccion_afip, h.cm04 AS cm04_anterior,
+  CASE WHEN a.n IS NULL THEN NULL WHEN a.n = 1 THEN CASE WHEN a.a8 = 0 THEN 'N' ELSE 'S' END ELSE h.cm04 END AS cm04_nuevo,
+  CASE WHEN a.n > 1 THEN 'ambiguous_art8' END AS motivo
+FROM cabecera_dj h
+LEFT JOIN (SELECT transaccion_afip, count(*) AS n, max(articulo8) AS a8
+           FROM (SELECT DISTINCT transaccion_afip, articulo8 FROM disquete_registros WHERE tipo_registro = 2) d
+           GROUP BY transaccion_afip) a ON a.transaccion_afip = h.transaccion_afip
+WHERE h.tipo_contri = 'Convenio' AND h.transaccion_afip IN (SELECT transaccion_afip FROM disquete_registros)
+"""
