@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tributa.plans import deaccumulation, filings, freight, header_load, headers, ledger, payment_plans, returns, runs
 from tributa.session import new_run_dir
 from tributa.sources.snapshots import write_result, write_snapshot
-from tributa.sources.tables import Tables
+from tributa.sources.tables import Tables, table_path
+from tributa.streaming import aggregates, incremental
 
 
 def return_variation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,3 +356,42 @@ def refresh_cumulative_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_snapshot(updated, root, "cabecera_dj")
     write_snapshot(report.filter(report["motivo"].isNotNull()).select("transaccion_afip", "motivo"), root, "rechazos_cm04")
     return report
+
+
+def ledger_stream_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running ledger totals per account and year, with the ledger read as a stream."""
+    root = new_run_dir(spark, "ledger_stream_balance")
+    return aggregates.ledger_stream_balance(spark, table_path(tables_dir, "cuentas_corrientes_detalle"), root)
+
+
+def freight_stream_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Freight KPIs with inspections read as a stream."""
+    root = new_run_dir(spark, "freight_stream_kpis")
+    codes = Tables(spark, tables_dir)["tbl_codigos"]
+    return aggregates.freight_stream_kpis(spark, table_path(tables_dir, "tbl_relevamiento_pesado"), codes, root)
+
+
+def filing_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header load run as filing records arrive; the last outcome of every filing."""
+    t = Tables(spark, tables_dir)
+    return incremental.filing_stream_load(
+        spark,
+        table_path(tables_dir, "disquete_registros"),
+        new_run_dir(spark, "filing_stream_load"),
+        personas=t["personas"],
+        calendar=t["tbl_vencimientos"],
+        initial_cabecera=t["cabecera_dj"],
+        initial_queue=t["transacciones_proceso"],
+    )
+
+
+def return_lines_stream_deaccumulate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """De-accumulation run as return lines arrive; every line after the closing pass."""
+    t = Tables(spark, tables_dir)
+    return incremental.return_lines_stream_deaccumulate(
+        spark,
+        table_path(tables_dir, "detalle_dj"),
+        new_run_dir(spark, "return_lines_stream_deaccumulate"),
+        cabecera=t["cabecera_dj"],
+        queue=t["transacciones_proceso"],
+    )
