@@ -11,7 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributa.plans import deaccumulation, filings, freight, header_load, headers, ledger, payment_plans, returns, runs
+from tributa.plans import (
+    deaccumulation,
+    filings,
+    freight,
+    header_load,
+    headers,
+    ledger,
+    models,
+    payment_plans,
+    returns,
+    runs,
+)
 from tributa.session import new_run_dir
 from tributa.sources.snapshots import write_result, write_snapshot
 from tributa.sources.tables import Tables, table_path
@@ -395,3 +406,25 @@ def return_lines_stream_deaccumulate(spark: SparkSession, tables_dir: str) -> Da
         cabecera=t["cabecera_dj"],
         queue=t["transacciones_proceso"],
     )
+
+
+def amendment_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each original return gets amended."""
+    t = Tables(spark, tables_dir)
+    return models.amendment_risk_model(t["cabecera_dj"], t["detalle_dj"]).scores
+
+
+def late_payment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each obligation is paid after its due date."""
+    return models.late_payment_model(Tables(spark, tables_dir)["cuentas_corrientes_detalle"]).scores
+
+
+def taxpayer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behaviour segments of taxpayers for audit selection."""
+    t = Tables(spark, tables_dir)
+    return models.taxpayer_segments(t["cabecera_dj"], t["cuentas_corrientes_detalle"]).scores
+
+
+def return_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return lines scored against their own series' history."""
+    return models.return_anomaly_scores(Tables(spark, tables_dir)["detalle_dj"])
