@@ -225,8 +225,9 @@ def return_anomaly_scores(lines: DataFrame, threshold: float = 3.5, accuracy: in
     """Robust z-scores of base, rate and tax of every latest return line against its own series.
 
     For each series (a taxpayer's activity under one type, treatment and regime)
-    the median and the median absolute deviation of each measure come from
-    ``percentile_approx`` (exact for series shorter than ``accuracy``). A
+    the median (the lower middle value when the count is even) and the median
+    absolute deviation of each measure come from ``percentile_approx``, exact
+    for series shorter than ``accuracy``. A
     line's score is its largest ``0.6745·|x − median| / MAD``; lines above
     ``threshold`` are flagged. A measure with MAD 0 scores 0 when equal to
     the median and the threshold plus one otherwise.
