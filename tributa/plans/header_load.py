@@ -36,12 +36,13 @@ from tributa.functions.expressions import (
 )
 from tributa.operators.incremental import keyed_update, pending
 from tributa.plans.filings import (
+    ACTIVITY,
     ART8,
     HEADER,
     JURISDICTION,
     TYPE1_COLUMNS,
+    TYPE6_COLUMNS,
     TYPE15_COLUMNS,
-    country_totals,
     cumulative_flag,
     records_of_type,
 )
@@ -72,64 +73,58 @@ def candidate_period(anticipo: str | Column) -> Column:
     return ~six | (p.try_cast("int") >= FIRST_PERIOD)
 
 
+def filing_facts(records: DataFrame) -> DataFrame:
+    """One row per filing id with every per-filing fact, from one pass over the records.
+
+    Each record is projected to its type's columns, so identical repeats of a
+    record collapse in one ``distinct``. The records are shuffled once by filing
+    id; the ``distinct`` and the per-filing aggregation both run on that
+    partitioning without another exchange. A filing holds a handful of records
+    (one per jurisdiction and activity), so no group is large.
+    """
+    t = F.col("tipo_registro")
+    typed = {HEADER: TYPE1_COLUMNS[1:], JURISDICTION: TYPE15_COLUMNS[1:], ACTIVITY: TYPE6_COLUMNS[1:], ART8: ["articulo8"]}
+    projected = records.filter(t.isin(*typed)).select(
+        "transaccion_afip",
+        "tipo_registro",
+        *[F.when(t == tipo, F.col(c)).alias(c) for tipo, cols in typed.items() for c in cols],
+    )
+    distinct = projected.repartition("transaccion_afip").distinct()
+    identity = t == HEADER
+    loaded_jurisdiction = (t == JURISDICTION) & (F.col("jurisdiccion") == LOADED_JURISDICTION)
+    loadable = identity & F.col("formulario").isin(*LOADABLE_FORMS) & candidate_period("anticipo")
+    activity = t == ACTIVITY
+    return distinct.groupBy("transaccion_afip").agg(
+        F.count(F.when(identity, 1)).alias("n_identity"),
+        F.max(F.when(identity, F.struct(*TYPE1_COLUMNS[1:]))).alias("r1"),
+        F.max(F.when(loadable, 1)).alias("__loadable"),
+        F.count(F.when(loaded_jurisdiction, 1)).alias("n_jurisdiction"),
+        F.max(F.when(loaded_jurisdiction, F.struct(*TYPE15_COLUMNS[1:]))).alias("r15"),
+        F.count(F.when(t == ART8, 1)).alias("n_art8"),
+        F.max(F.when(t == ART8, F.col("articulo8"))).alias("articulo8"),
+        F.sum(F.when(activity, signed_amount("signo_base_imponible_total", "base_imponible_total")))
+        .try_cast("decimal(20,2)")
+        .alias("base_imponible_pais"),
+        F.sum(F.when(activity, signed_amount("signo_impuesto_total", "impuesto_total")))
+        .try_cast("decimal(20,2)")
+        .alias("impuesto_pais"),
+    )
+
+
 def load_candidates(records: DataFrame, queue: DataFrame) -> DataFrame:
-    """Filing ids the run must decide on.
+    """Facts of the filings the run must decide on.
 
     A loadable form and period on an identity record, a record of the loaded
     jurisdiction, and a queue row that is ready and not in a final state.
     """
-    ok_identity = (
-        records.filter(
-            (F.col("tipo_registro") == HEADER)
-            & F.col("formulario").isin(*LOADABLE_FORMS)
-            & candidate_period("anticipo")
-        )
-        .select("transaccion_afip")
-        .distinct()
-    )
-    jurisdiction = (
-        records.filter((F.col("tipo_registro") == JURISDICTION) & (F.col("jurisdiccion") == LOADED_JURISDICTION))
-        .select("transaccion_afip")
-        .distinct()
-    )
     ready = pending(queue.filter(F.col("procesado") == "S"), "procesado_analitic", FINAL_STATES)
     return (
-        ok_identity.join(jurisdiction, "transaccion_afip", "left_semi")
+        filing_facts(records)
+        .filter((F.col("__loadable") == 1) & (F.col("n_jurisdiction") > 0))
         .join(ready.select("transaccion_afip"), "transaccion_afip", "left_semi")
     )
 
 
-def _summaries(records: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row per candidate with its distinct-record counts and single records."""
-    ids = candidates.select("transaccion_afip")
-    identity = (
-        records_of_type(records, HEADER, TYPE1_COLUMNS)
-        .join(ids, "transaccion_afip", "left_semi")
-        .groupBy("transaccion_afip")
-        .agg(F.count(F.lit(1)).alias("n_identity"), F.max(F.struct(*TYPE1_COLUMNS[1:])).alias("r1"))
-    )
-    jurisdiction = (
-        records.filter((F.col("tipo_registro") == JURISDICTION) & (F.col("jurisdiccion") == LOADED_JURISDICTION))
-        .select(*TYPE15_COLUMNS)
-        .distinct()
-        .join(ids, "transaccion_afip", "left_semi")
-        .groupBy("transaccion_afip")
-        .agg(F.count(F.lit(1)).alias("n_jurisdiction"), F.max(F.struct(*TYPE15_COLUMNS[1:])).alias("r15"))
-    )
-    art8 = (
-        records_of_type(records, ART8, ["transaccion_afip", "articulo8"])
-        .join(ids, "transaccion_afip", "left_semi")
-        .groupBy("transaccion_afip")
-        .agg(F.count(F.lit(1)).alias("n_art8"), F.max("articulo8").alias("articulo8"))
-    )
-    totals = country_totals(records.join(ids, "transaccion_afip", "left_semi"))
-    return (
-        identity.join(jurisdiction, "transaccion_afip")
-        .join(art8, "transaccion_afip", "left")
-        .join(totals.drop("registros_6"), "transaccion_afip", "left")
-    )
-
-
 def person_names(personas: DataFrame) -> DataFrame:
     """Per tax id: number of person rows and the display name when there is exactly one."""
     return personas.groupBy("cuit").agg(
@@ -140,8 +135,7 @@ def person_names(personas: DataFrame) -> DataFrame:
 
 def classify(records, queue, cabecera, personas) -> DataFrame:
     """Every candidate with ``estado``, ``motivo`` and the facts needed to build its header."""
-    candidates = load_candidates(records, queue)
-    facts = _summaries(records, candidates)
+    facts = load_candidates(records, queue)
     loaded = cabecera.select("transaccion_afip").distinct().withColumn("__loaded", F.lit(True))
     facts = facts.join(loaded, "transaccion_afip", "left").withColumn("cuit", F.col("r1.cuit"))
     facts = facts.join(person_names(personas), "cuit", "left")
@@ -223,16 +217,19 @@ def load_return_headers(
     calendar: DataFrame,
     run_ts: dt.datetime,
     classified: DataFrame | None = None,
+    added: DataFrame | None = None,
 ) -> HeaderLoad:
     """Decide every pending filing and build the next state of headers and queue.
 
-    ``classified`` may pass in an already materialized :func:`classify` result
-    so that the several outputs do not each recompute it.
+    ``classified`` and ``added`` may pass in already materialized results of
+    :func:`classify` and :func:`new_headers`, so that the several outputs do
+    not each recompute them.
     """
     if classified is None:
         classified = classify(records, queue, cabecera, personas)
     outcomes = classified.select("transaccion_afip", "estado", "motivo")
-    added = new_headers(classified, personas, calendar)
+    if added is None:
+        added = new_headers(classified, personas, calendar)
     merged = cabecera.select(*columns_of("cabecera_dj")).unionByName(added)
     updated_headers = recompute_last_filing(merged, added)
     stamp = F.lit(run_ts).cast("timestamp_ntz")

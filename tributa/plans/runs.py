@@ -45,15 +45,17 @@ def run_header_load(
     cabecera = read_latest(spark, state_root, "cabecera_dj", initial_cabecera)
     queue = read_latest(spark, state_root, "transacciones_proceso", initial_queue)
     classified = _persist(header_load.classify(records, queue, cabecera, personas))
+    added = _persist(header_load.new_headers(classified, personas, calendar))
     try:
         load = header_load.load_return_headers(
-            records, queue, cabecera, personas, calendar, run_ts, classified=classified
+            records, queue, cabecera, personas, calendar, run_ts, classified=classified, added=added
         )
         write_snapshot(load.cabecera, state_root, "cabecera_dj")
         write_snapshot(load.queue, state_root, "transacciones_proceso")
         write_snapshot(load.rejects, state_root, "rechazos_carga")
         path = write_snapshot(load.outcomes, state_root, "resultado_carga")
     finally:
+        added.unpersist()
         classified.unpersist()
     return spark.read.schema(schema_of("resultado_carga")).parquet(path)
 
