@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tributa.operators.ordering import with_position
 from tributa.operators.versions import asof_max_version
+from tributa.session import work_dir
 from tributa.sources.schemas import columns_of
 
 MEASURES = ("base_imponible", "impuesto")
@@ -75,19 +76,37 @@ def deaccumulate_returns(
 ) -> Deaccumulation:
     """Replace cumulative amounts of ready lines by the month's amounts.
 
-    Every per-line fact comes from a lookup aggregated to one row per key and
-    joined with a left join, so the row count never changes:
+    Only pending lines (``procesado_art8 = 'N'``) can change. The table is
+    split: lines that are not pending pass through untouched (a scan feeding
+    the write, with no shuffle), and the pending ones, usually a small share,
+    are enriched. Every per-line fact comes from a lookup aggregated to one row
+    per key and joined with a left join, so the row count never changes:
 
-    * the ready header of the line's version (one per version);
+    * the ready header of the line's version (one per version), looked up only
+      for versions that have pending lines;
     * how many candidates share the line's update key (duplicates are rejected);
     * the previous month's version known at filing, computed once per header
       with an as-of join on the previous month's headers;
-    * the previous month's line of that version: count and cumulative values.
+    * the previous month's line of that version: count and cumulative values,
+      aggregated only over the return versions some candidate needs.
+
+    The pending lines with their ready header are checkpointed (in the
+    session's checkpoint folder) when this function is called, since every
+    lookup starts from them.
     """
-    headers = ready_headers(cabecera, queue, ready_states)
-    with_header = lines.join(headers, VERSION_KEY, "left")
-    is_candidate = (F.col("procesado_art8") == "N") & F.col("__h_tx").isNotNull()
-    staged = with_header.withColumn("__cand", F.coalesce(is_candidate, F.lit(False)))
+    is_pending = F.coalesce(F.col("procesado_art8") == "N", F.lit(False))
+    pending = lines.filter(is_pending)
+    rest = lines.filter(~is_pending)
+
+    pending_versions = pending.select(*VERSION_KEY).distinct()
+    headers = ready_headers(
+        cabecera.join(pending_versions, VERSION_KEY, "left_semi"), queue, ready_states
+    )
+    staged = pending.join(headers, VERSION_KEY, "left").withColumn("__cand", F.col("__h_tx").isNotNull())
+    # The pending lines feed several lookups; materialize them once so that the
+    # lookups read the (small) checkpointed rows instead of recomputing the join.
+    work_dir(lines.sparkSession)
+    staged = staged.checkpoint()
 
     dup = (
         staged.filter(F.col("__cand"))
@@ -96,11 +115,13 @@ def deaccumulate_returns(
     )
     staged = staged.join(dup, DUPLICATE_KEY, "left")
 
-    later = staged.filter(F.col("__cand") & (F.col("numero_cuota") != 1))
-    header_rows = later.select("cuit", "anio", "numero_cuota", "__h_fecha", "__h_tx").distinct()
+    header_rows = staged.filter(F.col("__cand") & (F.col("numero_cuota") != 1)).select(
+        "cuit", "anio", "numero_cuota", "__h_fecha", "__h_tx"
+    ).distinct()
+    month_keys = header_rows.select("cuit", "anio", (F.col("numero_cuota") - 1).alias("numero_cuota")).distinct()
     known = asof_max_version(
         header_rows,
-        cabecera,
+        cabecera.join(month_keys, ["cuit", "anio", "numero_cuota"], "left_semi"),
         [(F.col("cuit"), "cuit"), (F.col("anio"), "anio"), (F.col("numero_cuota") - 1, "numero_cuota")],
         F.col("__h_fecha"),
         "numero_rectificativa",
@@ -108,10 +129,20 @@ def deaccumulate_returns(
         id_column="__h_tx",
         known_name="__prev_version",
         final_name="__prev_final",
-    ).select("__h_tx", "__prev_version")
-    staged = staged.join(known, "__h_tx", "left")
+    ).select("__h_tx", "cuit", "anio", (F.col("numero_cuota") - 1).alias("__prev_cuota"), "__prev_version")
+    staged = staged.join(known.select("__h_tx", "__prev_version"), "__h_tx", "left")
 
-    previous = lines.groupBy(*VERSION_KEY, *MATCH_KEY).agg(
+    needed = (
+        known.filter(F.col("__prev_version").isNotNull())
+        .select(
+            "cuit",
+            "anio",
+            F.col("__prev_cuota").alias("numero_cuota"),
+            F.col("__prev_version").alias("numero_rectificativa"),
+        )
+        .distinct()
+    )
+    previous = lines.join(needed, VERSION_KEY, "left_semi").groupBy(*VERSION_KEY, *MATCH_KEY).agg(
         F.count(F.lit(1)).alias("__prev_n"),
         *[F.max(F.coalesce(F.col(f"{m}_art8"), F.col(m))).alias(f"__prev_{m}") for m in MEASURES],
     )
@@ -150,7 +181,8 @@ def deaccumulate_returns(
             "procesado_art8": F.when(update | flag_only, F.lit("S")).otherwise(F.col("procesado_art8")),
         }
     )
-    updated = out.select(*columns_of("detalle_dj"))
+    columns = columns_of("detalle_dj")
+    updated = rest.select(*columns).unionByName(out.select(*columns))
     rejects = out.filter(F.col("__reason").isNotNull()).select(
         *[c for c in REJECT_COLUMNS if c != "motivo"], F.col("__reason").alias("motivo")
     )
