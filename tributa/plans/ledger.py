@@ -56,8 +56,10 @@ def instalment_audit_rows(rows: DataFrame, reference_concept: int = 10) -> DataF
     * ``orden_vencimiento``: dense rank of the due date per account-year, NULL last;
     * ``corresponde``: whether an instalment-zero row should count, first rule wins.
 
-    Each per-group value is a pre-aggregated summary joined back; the due-date
-    rank is computed over the distinct dates of an account-year only.
+    Each per-group value is a pre-aggregated summary joined back. One
+    aggregation at (year, account, due date) grain gives both the kinds of
+    instalment per account-year and the distinct dates that the rank runs over,
+    so the rank's window sees one row per distinct due date, not every movement.
     """
     base = rows.withColumn("tipo_cuota", instalment_type("numero_cuota"))
     amount = F.coalesce(F.col("debitos"), F.lit(0)) + F.coalesce(F.col("creditos"), F.lit(0))
@@ -66,19 +68,20 @@ def instalment_audit_rows(rows: DataFrame, reference_concept: int = 10) -> DataF
     )
 
     year_keys = ["anio", "clave_imponible"]
-    kinds = base.groupBy(*year_keys).agg(
-        (
-            F.max((F.col("tipo_cuota") == "C0").cast("int")) + F.max((F.col("tipo_cuota") == "RC").cast("int"))
-        )
-        .cast("bigint")
-        .alias("cant_liquid")
+    per_date = base.groupBy(*year_keys, "fecha_vencimiento").agg(
+        F.max((F.col("tipo_cuota") == "C0").cast("int")).alias("__c0"),
+        F.max((F.col("tipo_cuota") == "RC").cast("int")).alias("__rc"),
+    )
+    kinds = per_date.groupBy(*year_keys).agg(
+        (F.max("__c0") + F.max("__rc")).cast("bigint").alias("cant_liquid")
     )
-    dates = base.select(*year_keys, "fecha_vencimiento").distinct()
-    ranked = dates.withColumn(
-        "orden_vencimiento",
+    ranked = per_date.select(
+        *year_keys,
+        "fecha_vencimiento",
         F.dense_rank()
         .over(Window.partitionBy(*year_keys).orderBy(F.col("fecha_vencimiento").asc_nulls_last()))
-        .cast("int"),
+        .cast("int")
+        .alias("orden_vencimiento"),
     )
     per_date = join_null_safe(ranked, kinds, year_keys, "inner")
     out = join_null_safe(base, per_date, [*year_keys, "fecha_vencimiento"])
