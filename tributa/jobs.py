@@ -428,3 +428,9 @@ def taxpayer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def return_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Return lines scored against their own series' history."""
     return models.return_anomaly_scores(Tables(spark, tables_dir)["detalle_dj"])
+
+
+def deaccumulation_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ready lines that de-accumulation leaves pending, with the reason, for follow-up."""
+    t = Tables(spark, tables_dir)
+    return deaccumulation.deaccumulate_returns(t["detalle_dj"], t["cabecera_dj"], t["transacciones_proceso"]).rejects

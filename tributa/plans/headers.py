@@ -284,11 +284,16 @@ def queue_status_report(queue: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def ambiguous_persons(personas: DataFrame) -> DataFrame:
-    """Tax ids with more than one person row, with their person ids in ascending order."""
+    """Tax ids with more than one person row, with their person ids in ascending order.
+
+    Ids are collected only for tax ids already known to repeat, so the common
+    single-row case never builds a list.
+    """
+    repeated = personas.groupBy("cuit").agg(F.count(F.lit(1)).alias("personas")).filter(F.col("personas") > 1)
     return (
-        personas.groupBy("cuit")
+        personas.join(repeated.select("cuit"), "cuit", "left_semi")
+        .groupBy("cuit")
         .agg(F.count(F.lit(1)).alias("personas"), F.sort_array(F.collect_list("sujeto_id")).alias("sujeto_ids"))
-        .filter(F.col("personas") > 1)
     )
 
 
