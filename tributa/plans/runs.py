@@ -26,6 +26,11 @@ from tributa.sources.schemas import schema_of
 from tributa.sources.snapshots import read_latest, write_snapshot
 
 
+# Headers and lines are stored by year: a de-accumulation never leaves a year, and
+# readers filtering on the year skip the other years' files.
+BY_YEAR = ["anio"]
+
+
 def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -50,7 +55,7 @@ def run_header_load(
         load = header_load.load_return_headers(
             records, queue, cabecera, personas, calendar, run_ts, classified=classified, added=added
         )
-        write_snapshot(load.cabecera, state_root, "cabecera_dj")
+        write_snapshot(load.cabecera, state_root, "cabecera_dj", partition_by=BY_YEAR)
         write_snapshot(load.queue, state_root, "transacciones_proceso")
         write_snapshot(load.rejects, state_root, "rechazos_carga")
         path = write_snapshot(load.outcomes, state_root, "resultado_carga")
@@ -74,9 +79,9 @@ def run_deaccumulation(
     cabecera = read_latest(spark, state_root, "cabecera_dj", initial_cabecera)
     queue = read_latest(spark, state_root, "transacciones_proceso", initial_queue)
     result = deaccumulation.deaccumulate_returns(lines, cabecera, queue, ready_states)
-    path = write_snapshot(result.lines, state_root, "detalle_dj")
+    path = write_snapshot(result.lines, state_root, "detalle_dj", partition_by=BY_YEAR)
     write_snapshot(result.rejects, state_root, "rechazos_detalle")
-    return spark.read.schema(schema_of("detalle_dj")).parquet(path)
+    return read_latest(spark, state_root, "detalle_dj")
 
 
 def run_load_then_deaccumulate(

@@ -72,7 +72,10 @@ def read_latest(
         if initial is None:
             raise FileNotFoundError(f"no committed snapshot of {table} under {root}")
         return initial
-    return spark.read.schema(schema_of(table)).parquet(snapshot_path(root, table, version))
+    schema = schema_of(table)
+    df = spark.read.schema(schema).parquet(snapshot_path(root, table, version))
+    # A partitioned snapshot returns its partition columns last; keep the declared order.
+    return df.select(*[f.name for f in schema.fields])
 
 
 def write_snapshot(
