@@ -93,6 +93,41 @@ def test_interrupted_snapshot_is_ignored(spark, scratch_dir):
     assert read_latest(spark, scratch_dir, "transacciones_proceso").count() == 2
 
 
+def _header(cuit, anio, version):
+    return {
+        "transaccion_afip": anio * 1000 + version,
+        "cuit": cuit,
+        "anticipo": f"{anio}01",
+        "anio": anio,
+        "numero_cuota": 1,
+        "numero_rectificativa": version,
+        "tipo_contri": "C",
+    }
+
+
+def test_partial_snapshot_keeps_other_years(spark, scratch_dir):
+    first = frame(spark, "cabecera_dj", [_header("20-1", 2022, 0), _header("20-1", 2023, 0), _header("20-2", 2024, 0)])
+    write_snapshot(first, scratch_dir, "cabecera_dj")
+    # Replace 2023 with two rows and empty 2024; 2022 stays in the first snapshot.
+    second = frame(spark, "cabecera_dj", [_header("20-1", 2023, 0), _header("20-1", 2023, 1)])
+    path = write_snapshot(second, scratch_dir, "cabecera_dj", partitions=[2023, 2024])
+    assert "anio=2022" not in os.listdir(path)
+    got = read_latest(spark, scratch_dir, "cabecera_dj")
+    assert got.columns == frame(spark, "cabecera_dj", []).columns
+    assert sorted((r.anio, r.numero_rectificativa) for r in got.collect()) == [(2022, 0), (2023, 0), (2023, 1)]
+    # A year filter reads only that year's folder.
+    assert got.filter(F.col("anio") == 2022).count() == 1
+    # A snapshot whose data committed but whose layout was never written is ignored.
+    third = snapshot_path(scratch_dir, "cabecera_dj", 3)
+    os.makedirs(third)
+    open(os.path.join(third, "_SUCCESS"), "w").close()
+    assert read_latest(spark, scratch_dir, "cabecera_dj").count() == 3
+    fourth = write_snapshot(frame(spark, "cabecera_dj", [_header("20-3", 2022, 0)]), scratch_dir, "cabecera_dj", partitions=[2022])
+    assert fourth.endswith("v000004")
+    got = read_latest(spark, scratch_dir, "cabecera_dj")
+    assert sorted((r.cuit, r.anio) for r in got.collect()) == [("20-1", 2023), ("20-1", 2023), ("20-3", 2022)]
+
+
 @pytest.fixture(scope="module")
 def sf01():
     folder = sf_dir("sf0.01")

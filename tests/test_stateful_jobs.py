@@ -6,6 +6,7 @@ All taxpayer ids, names, amounts and dates below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -219,3 +220,23 @@ def test_ordered_worklist_positions(spark):
     assert [r.posicion for r in out] == list(range(1, len(out) + 1))
     assert [r.anticipo for r in out] == sorted([r.anticipo for r in out], reverse=True)
     assert out[0].anticipo == "202507"
+
+
+def test_deaccumulation_run_rewrites_only_changed_years(spark, scratch_dir):
+    lines, headers, queue = _p6_tables(spark)
+    done_2024 = frame(spark, "detalle_dj", [{
+        "cuit": "C1", "anticipo": "202412", "anio": 2024, "numero_cuota": 12, "numero_rectificativa": 0,
+        "actividad": "A", "tipo_contrib": "Convenio", "tratamiento": "G", "regimen": "CM",
+        "base_imponible": D(50), "impuesto": D(5), "procesado_art8": "S", "fecha_presentacion": T("2025-01-10")}])
+    lines = lines.unionByName(done_2024)
+    root = f"{scratch_dir}/state"
+    waiting = queue.withColumn("procesado_analitic", queue["procesado_analitic"].substr(0, 0))
+    kwargs = dict(initial_lines=lines, initial_cabecera=headers)
+    first = runs.run_deaccumulation(spark, root, initial_queue=waiting, **kwargs)
+    assert first.filter("procesado_art8 = 'N'").count() == 8
+    second = runs.run_deaccumulation(spark, root, initial_queue=queue, **kwargs)
+    assert sorted(p for p in os.listdir(f"{root}/detalle_dj/v000002") if p.startswith("anio=")) == ["anio=2025"]
+    got = {(r.anticipo, r.numero_rectificativa): (r.base_imponible, r.procesado_art8) for r in second.collect()}
+    assert got[("202412", 0)] == (D("50.00"), "S")
+    assert got[("202503", 1)] == (D("140.00"), "S")
+    assert len(got) == 9 and second.count() == 9

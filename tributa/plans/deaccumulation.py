@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributa.operators.ordering import with_position
@@ -43,6 +43,11 @@ class Deaccumulation:
     rejects: DataFrame  # candidate lines left pending, with the reason
 
 
+def is_pending() -> Column:
+    """Lines still waiting for de-accumulation (``procesado_art8 = 'N'``); the only ones a run can change."""
+    return F.coalesce(F.col("procesado_art8") == "N", F.lit(False))
+
+
 def ready_headers(cabecera: DataFrame, queue: DataFrame, ready_states=("S",)) -> DataFrame:
     """Per return version: the header that makes its lines ready, if any.
 
@@ -94,9 +99,8 @@ def deaccumulate_returns(
     session's checkpoint folder) when this function is called, since every
     lookup starts from them.
     """
-    is_pending = F.coalesce(F.col("procesado_art8") == "N", F.lit(False))
-    pending = lines.filter(is_pending)
-    rest = lines.filter(~is_pending)
+    pending = lines.filter(is_pending())
+    rest = lines.filter(~is_pending())
 
     pending_versions = pending.select(*VERSION_KEY).distinct()
     headers = ready_headers(

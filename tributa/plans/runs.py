@@ -3,7 +3,8 @@
 A state root holds numbered snapshots of the mutable tables (headers, queue,
 return lines) and the run logs (outcomes, rejects). Each run reads the current
 snapshots, or the given initial tables on the first run, and writes new
-snapshots in a fixed order:
+snapshots in a fixed order (headers and lines only for the years the run
+changes):
 
 1. headers, 2. queue, 3. return lines, then the logs.
 
@@ -20,21 +21,30 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributa.plans import deaccumulation, header_load
 from tributa.sources.schemas import schema_of
-from tributa.sources.snapshots import read_latest, write_snapshot
-
-
-# Headers and lines are stored by year: a de-accumulation never leaves a year, and
-# readers filtering on the year skip the other years' files.
-BY_YEAR = ["anio"]
+from tributa.sources.snapshots import latest_version, read_latest, write_snapshot
 
 
 def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _years(df: DataFrame) -> list:
+    """Distinct values of the one-column ``df``: a handful of years, small enough to bring to the driver."""
+    return [r[0] for r in df.distinct().collect()]
+
+
+def _in_years(df: DataFrame, years: list) -> DataFrame:
+    known = [y for y in years if y is not None]
+    keep = F.col("anio").isin(*known) if known else F.lit(False)
+    if len(known) < len(years):
+        keep = keep | F.col("anio").isNull()
+    return df.filter(keep)
+
+
 def run_header_load(
     spark: SparkSession,
     state_root: str,
@@ -47,6 +57,7 @@ def run_header_load(
     run_ts: dt.datetime,
 ) -> DataFrame:
     """Load pending filings into the header snapshot; return the outcome per candidate."""
+    stored = latest_version(spark, state_root, "cabecera_dj") is not None
     cabecera = read_latest(spark, state_root, "cabecera_dj", initial_cabecera)
     queue = read_latest(spark, state_root, "transacciones_proceso", initial_queue)
     classified = _persist(header_load.classify(records, queue, cabecera, personas))
@@ -55,7 +66,17 @@ def run_header_load(
         load = header_load.load_return_headers(
             records, queue, cabecera, personas, calendar, run_ts, classified=classified, added=added
         )
-        write_snapshot(load.cabecera, state_root, "cabecera_dj", partition_by=BY_YEAR)
+        if not stored:
+            write_snapshot(load.cabecera, state_root, "cabecera_dj")
+        else:
+            # New headers, and the headers whose last-filing flag they change
+            # (same taxpayer and period), lie in these years; the rest is kept.
+            periods = added.select("cuit", "anticipo").distinct()
+            years = _years(
+                cabecera.join(periods, ["cuit", "anticipo"], "left_semi").select("anio").unionByName(added.select("anio"))
+            )
+            if years:
+                write_snapshot(_in_years(load.cabecera, years), state_root, "cabecera_dj", partitions=years)
         write_snapshot(load.queue, state_root, "transacciones_proceso")
         write_snapshot(load.rejects, state_root, "rechazos_carga")
         path = write_snapshot(load.outcomes, state_root, "resultado_carga")
@@ -75,11 +96,18 @@ def run_deaccumulation(
     ready_states=("S",),
 ) -> DataFrame:
     """De-accumulate ready lines into a new line snapshot; return the updated lines."""
+    stored = latest_version(spark, state_root, "detalle_dj") is not None
     lines = read_latest(spark, state_root, "detalle_dj", initial_lines)
     cabecera = read_latest(spark, state_root, "cabecera_dj", initial_cabecera)
     queue = read_latest(spark, state_root, "transacciones_proceso", initial_queue)
     result = deaccumulation.deaccumulate_returns(lines, cabecera, queue, ready_states)
-    path = write_snapshot(result.lines, state_root, "detalle_dj", partition_by=BY_YEAR)
+    if not stored:
+        write_snapshot(result.lines, state_root, "detalle_dj")
+    else:
+        # Only pending lines can change, so only their years are rewritten.
+        years = _years(lines.filter(deaccumulation.is_pending()).select("anio"))
+        if years:
+            write_snapshot(_in_years(result.lines, years), state_root, "detalle_dj", partitions=years)
     write_snapshot(result.rejects, state_root, "rechazos_detalle")
     return read_latest(spark, state_root, "detalle_dj")
 

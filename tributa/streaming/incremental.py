@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tributa.plans import deaccumulation, runs
 from tributa.sources.schemas import columns_of, schema_of
-from tributa.sources.snapshots import latest_version, snapshot_path, write_snapshot
+from tributa.sources.snapshots import latest_version, read_latest, snapshot_path, write_snapshot
 from tributa.streaming.common import (
     EPOCH,
     epoch_path,
@@ -137,6 +137,6 @@ def return_lines_stream_deaccumulate(
     if last is None:
         return spark.createDataFrame([], schema)
     closing = deaccumulation.deaccumulate_returns(last, cabecera, queue, ready_states)
-    path = write_snapshot(closing.lines, f"{root}/final", "detalle_dj")
+    write_snapshot(closing.lines, f"{root}/final", "detalle_dj")
     write_snapshot(closing.rejects, f"{root}/final", "rechazos_detalle")
-    return spark.read.schema(schema).parquet(path)
+    return read_latest(spark, f"{root}/final", "detalle_dj")
