@@ -85,3 +85,19 @@ def test_filing_stream_matches_batch(spark, tables, scratch_dir):
         tables["tbl_vencimientos"], RUN_TS,
     ).outcomes
     _same(got, want)
+
+
+def test_line_stream_resumes_after_a_stop(spark, tables, scratch_dir):
+    lines = tables["detalle_dj"]
+    years = sorted(r.anio for r in lines.select("anio").distinct().collect())
+    cut = years[len(years) // 2]
+    lines.filter(F.col("anio") < cut).write.parquet(f"{scratch_dir}/in")
+    kwargs = dict(cabecera=tables["cabecera_dj"], queue=tables["transacciones_proceso"])
+    incremental.return_lines_stream_deaccumulate(spark, f"{scratch_dir}/in", f"{scratch_dir}/run", **kwargs)
+    lines.filter(F.col("anio") >= cut).write.mode("append").parquet(f"{scratch_dir}/in")
+    # The restarted runner applies only the new files and keeps the lines it already has.
+    got = incremental.return_lines_stream_deaccumulate(spark, f"{scratch_dir}/in", f"{scratch_dir}/run", **kwargs)
+    want = deaccumulation.deaccumulate_returns(lines, tables["cabecera_dj"], tables["transacciones_proceso"]).lines
+    _same(got, want)
+    again = incremental.return_lines_stream_deaccumulate(spark, f"{scratch_dir}/in", f"{scratch_dir}/run", **kwargs)
+    _same(again, want)

@@ -32,12 +32,12 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _years(df: DataFrame) -> list:
+def distinct_years(df: DataFrame) -> list:
     """Distinct values of the one-column ``df``: a handful of years, small enough to bring to the driver."""
     return [r[0] for r in df.distinct().collect()]
 
 
-def _in_years(df: DataFrame, years: list) -> DataFrame:
+def in_years(df: DataFrame, years: list) -> DataFrame:
     known = [y for y in years if y is not None]
     keep = F.col("anio").isin(*known) if known else F.lit(False)
     if len(known) < len(years):
@@ -72,11 +72,11 @@ def run_header_load(
             # New headers, and the headers whose last-filing flag they change
             # (same taxpayer and period), lie in these years; the rest is kept.
             periods = added.select("cuit", "anticipo").distinct()
-            years = _years(
+            years = distinct_years(
                 cabecera.join(periods, ["cuit", "anticipo"], "left_semi").select("anio").unionByName(added.select("anio"))
             )
             if years:
-                write_snapshot(_in_years(load.cabecera, years), state_root, "cabecera_dj", partitions=years)
+                write_snapshot(in_years(load.cabecera, years), state_root, "cabecera_dj", partitions=years)
         write_snapshot(load.queue, state_root, "transacciones_proceso")
         write_snapshot(load.rejects, state_root, "rechazos_carga")
         path = write_snapshot(load.outcomes, state_root, "resultado_carga")
@@ -100,14 +100,16 @@ def run_deaccumulation(
     lines = read_latest(spark, state_root, "detalle_dj", initial_lines)
     cabecera = read_latest(spark, state_root, "cabecera_dj", initial_cabecera)
     queue = read_latest(spark, state_root, "transacciones_proceso", initial_queue)
-    result = deaccumulation.deaccumulate_returns(lines, cabecera, queue, ready_states)
     if not stored:
+        result = deaccumulation.deaccumulate_returns(lines, cabecera, queue, ready_states)
         write_snapshot(result.lines, state_root, "detalle_dj")
     else:
-        # Only pending lines can change, so only their years are rewritten.
-        years = _years(lines.filter(deaccumulation.is_pending()).select("anio"))
+        # Only pending lines can change, and a line's previous month lies in its
+        # own year, so the run reads and rewrites only the years with pending lines.
+        years = distinct_years(lines.filter(deaccumulation.is_pending()).select("anio"))
+        result = deaccumulation.deaccumulate_returns(in_years(lines, years), cabecera, queue, ready_states)
         if years:
-            write_snapshot(_in_years(result.lines, years), state_root, "detalle_dj", partitions=years)
+            write_snapshot(result.lines, state_root, "detalle_dj", partitions=years)
     write_snapshot(result.rejects, state_root, "rechazos_detalle")
     return read_latest(spark, state_root, "detalle_dj")
 

@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 
 from tributa.plans import deaccumulation, runs
 from tributa.sources.schemas import columns_of, schema_of
-from tributa.sources.snapshots import latest_version, read_latest, snapshot_path, write_snapshot
+from tributa.sources.snapshots import applied_batch, latest_version, read_latest, snapshot_path, write_snapshot
 from tributa.streaming.common import (
     EPOCH,
-    epoch_path,
-    epochs_written,
     read_epochs,
     run_available,
     stream_table,
@@ -108,35 +106,51 @@ def return_lines_stream_deaccumulate(
 ) -> DataFrame:
     """De-accumulate return lines as they arrive; return every line after a closing pass.
 
-    The line table of epoch ``e`` is the table of the previous epoch plus the
-    lines of ``e``, de-accumulated against freshly read headers and queue; it
-    is written under its epoch, so a replayed batch rewrites the same folder.
+    The lines are kept as year-partitioned snapshots (see
+    :mod:`tributa.sources.snapshots`). Each micro-batch adds its lines to the
+    years they belong to and de-accumulates those years and the years that
+    still hold pending lines, against the given headers and queue; the other
+    years are neither read nor rewritten. The snapshot records the batch id in
+    its commit, so a batch replayed after a failure is recognised and skipped.
     Lines wait (stay pending) while their header is missing or not ready.
     """
     tables = f"{root}/lines"
     rejects = f"{root}/rejects"
-    schema = schema_of("detalle_dj")
 
-    def previous_table(epoch: int) -> DataFrame | None:
-        before = [e for e in epochs_written(spark, tables) if e < epoch]
-        if not before:
-            return None
-        return spark.read.schema(schema).parquet(epoch_path(tables, before[-1]))
+    def advance(arrived: DataFrame | None, batch: int | None) -> None:
+        if latest_version(spark, tables, "detalle_dj") is None:
+            if arrived is None:
+                return
+            result = deaccumulation.deaccumulate_returns(arrived, cabecera, queue, ready_states)
+            write_snapshot(result.lines, tables, "detalle_dj", batch=batch)
+        else:
+            stored = read_latest(spark, tables, "detalle_dj")
+            touched = stored.filter(deaccumulation.is_pending()).select("anio")
+            if arrived is not None:
+                touched = touched.unionByName(arrived.select("anio"))
+            years = runs.distinct_years(touched)
+            if not years:
+                return
+            lines = runs.in_years(stored, years)
+            if arrived is not None:
+                lines = lines.unionByName(arrived)
+            result = deaccumulation.deaccumulate_returns(lines, cabecera, queue, ready_states)
+            write_snapshot(result.lines, tables, "detalle_dj", partitions=years, batch=batch)
+        if arrived is None:
+            write_snapshot(result.rejects, f"{root}/final", "rechazos_detalle")
+        else:
+            write_epoch(result.rejects, rejects, batch)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        base = previous_table(epoch)
-        arrived = batch.select(*columns_of("detalle_dj"))
-        lines = arrived if base is None else base.unionByName(arrived)
-        result = deaccumulation.deaccumulate_returns(lines, cabecera, queue, ready_states)
-        write_epoch(result.rejects, rejects, epoch)
-        write_epoch(result.lines, tables, epoch)
+        done = applied_batch(spark, tables, "detalle_dj")
+        if done is not None and done >= epoch:
+            return
+        advance(batch.select(*columns_of("detalle_dj")), epoch)
 
     stream = stream_table(spark, lines_path, "detalle_dj", max_files_per_trigger=max_files_per_trigger)
     run_available(stream, f"{root}/checkpoint", handle)
-    last = previous_table(1 << 62)
-    if last is None:
-        return spark.createDataFrame([], schema)
-    closing = deaccumulation.deaccumulate_returns(last, cabecera, queue, ready_states)
-    write_snapshot(closing.lines, f"{root}/final", "detalle_dj")
-    write_snapshot(closing.rejects, f"{root}/final", "rechazos_detalle")
-    return read_latest(spark, f"{root}/final", "detalle_dj")
+    if latest_version(spark, tables, "detalle_dj") is None:
+        return spark.createDataFrame([], schema_of("detalle_dj"))
+    # Closing pass over the saved lines; it keeps the id of the last batch applied.
+    advance(None, applied_batch(spark, tables, "detalle_dj"))
+    return read_latest(spark, tables, "detalle_dj")
