@@ -64,6 +64,17 @@ def test_economic_groups_long_chain(spark):
     assert set(out.values()) == {("a00", 21)}
 
 
+def test_connected_components_shuffled_chain(spark):
+    # A 40-member chain whose ids are in random order along it, plus a separate pair.
+    rng = random.Random(11)
+    ids = [f"m{i:02d}" for i in range(40)]
+    rng.shuffle(ids)
+    edges = [(ids[i], i) for i in range(40)] + [(ids[i + 1], i) for i in range(39)] + [("x1", 100), ("x0", 100)]
+    df = spark.createDataFrame(edges, "cuit string, plan_facilidad bigint")
+    got = {r.cuit: r.component for r in connected_components(df, "cuit", "plan_facilidad").collect()}
+    assert got == _brute_components(edges)
+
+
 def test_with_position_numbers_a_global_order(spark):
     rng = random.Random(3)
     rows = [(rng.randint(0, 50), rng.random()) for _ in range(500)]
