@@ -12,19 +12,26 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tributa.plans import deaccumulation, runs
 from tributa.sources.schemas import columns_of, schema_of
 from tributa.sources.snapshots import applied_batch, latest_version, read_latest, snapshot_path, write_snapshot
 from tributa.streaming.common import (
-    EPOCH,
-    read_epochs,
+    epoch_path,
+    epochs_written,
     run_available,
     stream_table,
     write_epoch,
 )
 
 
+# Queue states after which a filing is never loaded again.
+FINAL_STATES = ("C", "S")
+# Batch in which a record arrived.
+ARRIVED = "__arrived"
+
+
 def _all_outcomes(spark: SparkSession, state_root: str) -> DataFrame:
     """The last outcome of every filing over all load runs of ``state_root``."""
     last = latest_version(spark, state_root, "resultado_carga") or 0
@@ -56,15 +63,23 @@ def filing_stream_load(
 ) -> DataFrame:
     """Load headers continuously as filing records arrive; return each filing's last outcome.
 
-    Every micro-batch stores its records under its epoch, then runs the header
-    load over the records received so far, restricted to filings that received
-    nothing in this batch: a filing is handled once its records stopped
-    arriving. The queue and headers are reread for every batch. After the
-    input is drained, a closing run handles every filing.
+    A filing is handled once a micro-batch passes without new records for it.
+    The runner keeps, per batch, the records of every filing that is not yet
+    final (queue status ``C`` or ``S``): the previous batch's open records plus
+    the new ones, so a batch reads open work only, never the whole history of
+    received records. Failed (``X``) and waiting filings stay open and are
+    retried. The queue and headers are reread for every batch. After the input
+    is drained, a closing run handles every open filing.
+
+    A batch first runs the load, then writes its open records under its batch
+    id; a batch replayed after a failure recomputes them from the previous
+    batch's, and the load itself is idempotent (loaded filings are found in the
+    headers).
     """
-    received = f"{root}/records"
+    open_records = f"{root}/open"
     state = f"{root}/state"
-    schema = schema_of("disquete_registros")
+    base = schema_of("disquete_registros")
+    schema = StructType([*base.fields, StructField(ARRIVED, IntegerType())])
 
     def load(records: DataFrame) -> None:
         runs.run_header_load(
@@ -78,19 +93,29 @@ def filing_stream_load(
             run_ts=run_ts or runs.run_timestamp(),
         )
 
+    def still_open(epoch: int | None = None) -> DataFrame | None:
+        done = [e for e in epochs_written(spark, open_records) if epoch is None or e < epoch]
+        if not done:
+            return None
+        return spark.read.schema(schema).parquet(epoch_path(open_records, done[-1]))
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, received, epoch)
-        arrived = read_epochs(spark, received, schema)
-        settled = arrived.groupBy("transaccion_afip").agg(F.max(EPOCH).alias("__last")).filter(
+        new = batch.select(*columns_of("disquete_registros")).withColumn(ARRIVED, F.lit(epoch))
+        before = still_open(epoch)
+        current = new if before is None else before.unionByName(new)
+        settled = current.groupBy("transaccion_afip").agg(F.max(ARRIVED).alias("__last")).filter(
             F.col("__last") < epoch
         )
-        load(arrived.join(settled.select("transaccion_afip"), "transaccion_afip", "left_semi").drop(EPOCH))
+        load(current.join(settled.select("transaccion_afip"), "transaccion_afip", "left_semi").drop(ARRIVED))
+        queue = read_latest(spark, state, "transacciones_proceso", initial_queue)
+        final = queue.filter(F.col("procesado_analitic").isin(*FINAL_STATES)).select("transaccion_afip")
+        write_epoch(current.join(final, "transaccion_afip", "left_anti"), open_records, epoch)
 
     stream = stream_table(spark, records_path, "disquete_registros", max_files_per_trigger=max_files_per_trigger)
     run_available(stream, f"{root}/checkpoint", handle)
-    arrived = read_epochs(spark, received, schema)
-    if arrived is not None:
-        load(arrived.drop(EPOCH))
+    remaining = still_open()
+    if remaining is not None:
+        load(remaining.drop(ARRIVED))
     return _all_outcomes(spark, state)
 
 
