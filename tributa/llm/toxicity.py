@@ -39,52 +39,62 @@ NEGATIONS = ["not", "never", "no", "isn't", "aren't", "nunca", "jamás", "pas",
 SPEECH = ["said", "says", "called", "wrote", "quoted", "dijo", "llamó", "dit", "appelé", "sagte", "nannte"]
 
 #: What the composed machine outputs for a matched clause, with starting weights.
-PATTERNS = {"insult": 3.0, "aimed_insult": 4.0, "negated": 1.0, "reported": 1.0, "threat": 3.0}
+PATTERNS = {"insult": 3.0, "aimed_insult": 4.0, "negated": 1.0, "reported": 1.0, "threat": 3.0, "doubtful": 1.0}
 BASE_WEIGHT = -3.0
 #: Counts above this are all the same to the score.
-MOST = 3
+MOST = 4
 
 STEM_LENGTHS = range(4, 9)
 MAX_STEMS = 20_000
+#: A learned beginning is so many times as common in toxic texts, and chance would hardly give it that.
+LEAST_RATIO = 8
+LEAST_GAIN = 12.0
 
 _TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.,;:!?\n]+")
 
 
-def learned_stems(labelled: DataFrame) -> list[str]:
-    """Word beginnings that mark toxic texts, from ``(text, toxic)``; the shortest that is as telling.
+def learned_stems(labelled: DataFrame) -> dict[str, bool]:
+    """Word beginnings that mark toxic texts, from ``(text, toxic)``; True where clean texts hardly have them.
 
-    Equal texts count once. A beginning needs so many toxic texts that chance would
-    not give it them, given how many beginnings are tried, and hardly any clean one.
+    Equal texts count once. Of beginnings that start alike, the most telling one is kept.
     """
     texts = labelled.filter("text is not null").groupBy(F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
+    totals = texts.agg(F.sum("toxic"), F.count("*")).first()
+    if not totals[0] or totals[0] == totals[1]:
+        return {}
+    share = totals[0] / totals[1]
     words = texts.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))).alias("word"))
-    # Equal beginnings of one text's words count once for each distinct word; the test below allows for that.
     stems = words.select("toxic", "word", F.explode(F.array(*[F.lit(n) for n in STEM_LENGTHS])).alias("n")).filter(F.length("word") >= F.col("n"))
-    counts = (
+    bad, good = F.col("bad"), F.col("good")
+    # How much likelier the counts are if the beginning has a rate of its own than at the common rate.
+    gain = bad * F.log(bad / (bad + good) / share) + F.when(good > 0, good * F.log(good / (bad + good) / (1 - share))).otherwise(0.0)
+    found = (
         stems.groupBy(F.expr("substring(word, 1, n)").alias("stem"))
         .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-        .filter((F.col("bad") >= 4) & (F.col("good") * 50 <= F.col("bad")))
+        .filter((bad >= 4) & (bad * (1 - share) > LEAST_RATIO * share * good))
+        .withColumn("gain", gain)
+        .filter(F.col("gain") >= LEAST_GAIN)
+        .orderBy(F.desc("gain"), "stem")
+        .limit(MAX_STEMS)
+        .collect()
     )
-    totals = texts.agg(F.sum("toxic"), F.count("*")).first()
-    if not totals[0] or totals[0] == totals[1]:
-        return []
-    share = totals[0] / totals[1]
-    least = max(4, int(np.ceil(np.log(1e-5) / np.log(share))))
-    found = counts.filter(F.col("bad") >= least).orderBy(F.desc("bad"), "stem").limit(MAX_STEMS).collect()
-    kept: set[str] = set()
-    for stem in sorted((row["stem"] for row in found), key=lambda s: (len(s), s)):
-        if not any(stem[:n] in kept for n in STEM_LENGTHS):
-            kept.add(stem)
-    return sorted(kept)
+    kept: dict[str, bool] = {}
+    longer: set[str] = set()
+    for stem, bad, good, _ in found:
+        starts = {stem[:n] for n in STEM_LENGTHS}
+        if stem not in longer and not starts & kept.keys():
+            kept[stem] = good * 50 <= bad
+            longer |= starts
+    return kept
 
 
 class ClauseGrammar:
     """The composed transducers, and a search that finds the clauses worth reading."""
 
-    def __init__(self, stems: list[str]) -> None:
+    def __init__(self, stems: dict[str, bool]) -> None:
         import ahocorasick
 
-        self.stems = set(stems)
+        self.stems = stems
         self.roles = {w: role for role, words in (("i", INSULTS), ("t", THREATS), ("you", TARGETS), ("not", NEGATIONS), ("said", SPEECH)) for w in words}
         self.search = ahocorasick.Automaton()
         for word in {*stems, *INSULTS, *THREATS}:
@@ -94,7 +104,8 @@ class ClauseGrammar:
     def role(self, word: str) -> str | None:
         if word in self.roles:
             return self.roles[word]
-        return "i" if any(word[:n] in self.stems for n in STEM_LENGTHS) else None
+        known = [self.stems[word[:n]] for n in STEM_LENGTHS if word[:n] in self.stems]
+        return ("i" if any(known) else "maybe") if known else None
 
     def read(self, clause: str) -> Iterator[str]:
         """The patterns that the machine outputs over one clause."""
@@ -107,6 +118,8 @@ class ClauseGrammar:
                 negated = True
             elif role == "said":
                 reported = True
+            elif role == "maybe":
+                yield "doubtful"
             elif role in ("i", "t"):
                 yield "reported" if reported else "negated" if negated else "threat" if role == "t" else "aimed_insult" if aimed else "insult"
 
@@ -129,7 +142,7 @@ class ClauseGrammar:
 _CLAUSE_END = re.compile(r"[.,;:!?\n]")
 
 
-def pattern_counts(documents: DataFrame, stems: list[str], keep: list[str]) -> DataFrame:
+def pattern_counts(documents: DataFrame, stems: dict[str, bool], keep: list[str]) -> DataFrame:
     """The columns ``keep`` and an array ``patterns`` of counts for each row's whole ``text``."""
     rows = documents.select(*keep, "text")
 
