@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributa.session import new_run_dir
 
@@ -130,3 +131,28 @@ def window_hashes(words: np.ndarray, starts: np.ndarray, length: int | np.ndarra
     """Hashes of the word sequences ``words[start : start + length]``."""
     prefix = running_hash(words, _WORD_MULTIPLIER)
     return span_hash(prefix, starts, starts + length, _WORD_MULTIPLIER)
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``(id, component)`` for every id of the links ``(a, b)``; the component is its smallest id.
+
+    Alternates two steps until nothing changes: larger neighbours of an id move to the
+    id's smallest neighbour, then smaller ones do. A few rounds flatten any shape into
+    stars. Both steps are grouped minima joined back, so no id's neighbours are gathered.
+    """
+    edges = links.filter(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    edges, before = staged(edges, "components"), None
+    while True:
+        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+        if now == before or not now[0]:
+            return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
+                edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
+            )
+        before = now
+        near = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = near.groupBy(F.col("u").alias("v")).agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        moved = staged(edges.join(least, "v").select("u", F.col("m").alias("v")).distinct(), "components")
+        least = moved.groupBy("u").agg(F.min("v").alias("m"))
+        joined = moved.join(least, "u")
+        lifted = joined.filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = staged(joined.select("u", F.col("m").alias("v")).unionByName(lifted).distinct(), "components")
