@@ -144,7 +144,7 @@ _CLAUSE_END = re.compile(r"[.,;:!?\n]")
 
 def pattern_counts(documents: DataFrame, stems: dict[str, bool], keep: list[str]) -> DataFrame:
     """The columns ``keep`` and an array ``patterns`` of counts for each row's whole ``text``."""
-    rows = documents.select(*keep, "text")
+    rows = documents.select(*keep, F.col("text").alias("scanned"))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grammar = ClauseGrammar(stems)
