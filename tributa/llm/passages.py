@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributa.llm.common import WORD_PATTERN, staged, table, text_slices, window_hashes, word_bounds, word_hashes
-from tributa.llm.repeats import Places, lowest_places, numbered_texts, repeated_places
+from tributa.llm.repeats import Places, copies_by_text, keyed_texts, lowest_places, repeated_places
 
 
 def levels(window: int) -> list[int]:
-    """Lengths from a quarter of the window on, each about twice the one before."""
-    return [*(n for n in (-(-window // 4), -(-window // 2)) if n > 2), window]
+    """Half the window's length, if that is a run of words at all, and then the whole."""
+    return [*([-(-window // 2)] if window > 4 else []), window]
 
 
 def _candidates(window: int, length: int, ids: int, column: int, kept: int | None):
@@ -60,25 +60,27 @@ def _candidates(window: int, length: int, ids: int, column: int, kept: int | Non
     return find
 
 
-def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """``key, places``: first words of all windows of ``texts`` (``key, text``) that start at two or more places."""
+def repeated_windows(rows: DataFrame, copies: DataFrame, window: int) -> DataFrame:
+    """``key, places``: first words of the texts' windows that start at two or more places."""
     found = None
     for length in levels(window):
-        if found is None:
-            rows, kept = texts.select("key", "text"), None
+        if found is not None:
+            # Only the first of equal texts goes on.
+            known = found.join(copies, "key").select("key", "places", "first_id")
+            texts = rows.join(known, "key").filter(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("key", "text", "places")
+            places = repeated_places(texts, _candidates(window, length, 0, 1, 2))
         else:
-            rows, kept = texts.join(found, "key").select("key", "text", "places"), 2
-        places = repeated_places(rows, _candidates(window, length, 0, 1, kept))
+            places = repeated_places(rows.select("key", "text"), _candidates(window, length, 0, 1, None))
         found = staged(places.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set("place").alias("places")), "passages_level")
     return found
 
 
 def remove_passages(documents: DataFrame, window: int = 35) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_text`` for each row: words in no repeated window, joined by one space."""
-    keyed = numbered_texts(documents, "passages_texts")
-    distinct = keyed.dropDuplicates(["key"])
-    found = repeated_windows(distinct.select("key", "text"), window)
-    marked = keyed.join(found, "key", "left").select("doc_id", "text", "copies", "places")
+    rows = keyed_texts(documents)
+    copies = copies_by_text(rows, "passages_texts")
+    found = copies.join(repeated_windows(rows, copies, window), "key", "left")
+    marked = rows.join(found, "key").select("doc_id", "text", "copies", "places")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import re

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributa.llm.common import byte_codes, running_hash, span_hash, staged, table, text_slices
-from tributa.llm.repeats import Places, lowest_places, numbered_texts, repeated_places
+from tributa.llm.repeats import Places, copies_by_text, keyed_texts, lowest_places, repeated_places
 
 RUN = 16
 #: Bytes of pieces whose suffixes are sorted together; a run's pieces always are.
@@ -196,15 +196,18 @@ def remove_repeats(documents: DataFrame, least: int = 50, keep: Sequence[str] =
 
     ``kept`` is the text's bytes without the removed ones; a cut may fall inside a character.
     """
-    keyed = numbered_texts(documents, "strings_texts", keep)
-    distinct = keyed.filter("first_id is not null").dropDuplicates(["key"]).select("key", F.col("first_id").alias("doc_id"), "text")
-    found = repeated_places(distinct.select("key", "text"), _standing_runs(least))
-    runs = staged(found.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set("place").alias("places")), "strings_runs")
-    pieces = distinct.join(runs, "key").select("key", "doc_id", "text", "places").mapInArrow(_pieces(least), _PIECES)
+    rows = keyed_texts(documents, keep)
+    copies = copies_by_text(rows, "strings_texts")
+    found = repeated_places(rows.filter("doc_id is not null").select("key", "text"), _standing_runs(least))
+    runs = found.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set("place").alias("places"))
+    runs = staged(runs.join(copies, "key").select("key", "places", "first_id"), "strings_runs")
+    first = rows.join(runs, "key").filter("doc_id = first_id").select("key", "doc_id", "text", "places")
+    pieces = first.mapInArrow(_pieces(least), _PIECES)
     spans = pieces.repartition("run").sortWithinPartitions("run").mapInArrow(_search(least), "key long, start long, end long")
-    by_text = staged(spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "strings_spans")
+    by_text = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    by_text = staged(copies.join(by_text, "key", "left"), "strings_spans")
     copy = F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False))
-    marked = keyed.join(by_text, "key", "left").select(
+    marked = rows.join(by_text, "key").select(
         "doc_id", "text", copy.alias("copy"), F.when(F.col("doc_id").isNotNull(), F.col("spans.start")).alias("start"), F.col("spans.end").alias("end"), *keep
     )
 

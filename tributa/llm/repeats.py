@@ -24,12 +24,18 @@ HELD = 1_000_000
 Places = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def numbered_texts(documents: DataFrame, job: str, keep: Sequence[str] = ()) -> DataFrame:
-    """``doc_id, text, key, copies, first_id`` and the columns ``keep``: equal texts share a key, their number and smallest id."""
-    rows = documents.select("doc_id", "text", *keep, F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
-    texts = rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
-    numbered = staged(texts.withColumn("key", F.monotonically_increasing_id()), job)
-    return rows.join(numbered, "digest").drop("digest")
+def keyed_texts(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``key, doc_id, text`` and the columns ``keep``: equal texts have equal keys.
+
+    A key is a 64-bit hash, so that no text moves for it. Two different texts share one
+    in about one of 30 corpora of a billion texts, and would then be cut alike.
+    """
+    return documents.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"), "doc_id", "text", *keep)
+
+
+def copies_by_text(rows: DataFrame, job: str) -> DataFrame:
+    """``key, copies, first_id``: how many rows have a text, and their smallest id."""
+    return staged(rows.groupBy("key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")), job)
 
 
 def repeated_places(texts: DataFrame, find: Callable[[pa.RecordBatch], Iterator[Places]]) -> DataFrame:
