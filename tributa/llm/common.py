@@ -21,7 +21,7 @@ from tributa.session import new_run_dir
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Texts are hashed in slices of about so many bytes, which bounds a task's memory.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = (1 << 20) - 64
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _WORD_MULTIPLIER = 0xD6E8FEB86659FD93 | 1

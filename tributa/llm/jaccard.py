@@ -33,7 +33,7 @@ FREQUENT = 1 << 18
 #: Share of a task's documents from which a shingle is counted.
 FREQUENT_SHARE = 0.002
 #: Shingles a task counts at a time.
-COUNTED = 4_000_000
+COUNTED = 2_000_000
 
 
 def shingle_rows(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -31,7 +31,7 @@ from tributa.llm.repeats import Places, copies_by_text, keyed_texts, lowest_plac
 
 RUN = 16
 #: Bytes of pieces whose suffixes are sorted together; a run's pieces always are.
-SORTED_BYTES = 8_000_000
+SORTED_BYTES = 1_000_000
 _MULTIPLIER = 0xC2B2AE3D27D4EB4F
 _PIECES = "run long, key long, doc_id long, start int, length int, piece binary"
 

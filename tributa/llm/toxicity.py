@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributa.llm.common import table
+from tributa.llm.common import staged, table
 
 # Words by role, in English, Spanish, French and German.
 INSULTS = ["idiot", "moron", "imbecile", "scumbag", "bastard", "imbécil", "estúpido", "connard", "crétin", "arschloch", "dummkopf"]
@@ -176,7 +176,7 @@ def fit_weights(grouped: list[tuple[list[int], int, int]]) -> list[float]:
 
 def score_toxicity(documents: DataFrame, labelled: DataFrame, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of ``documents`` and ``score``, taught by ``labelled`` (``text, toxic`` 0 or 1)."""
-    labelled = labelled.filter(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic"))
+    labelled = staged(labelled.filter(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic")), "toxicity_labelled")
     stems = learned_stems(labelled)
     seen = pattern_counts(labelled, stems, ["toxic"]).groupBy("patterns", "toxic").count().collect()
     base, *weights = fit_weights([(r["patterns"], r["toxic"], r["count"]) for r in seen])
