@@ -64,7 +64,7 @@ def _opened(parent: Element, tag: str, attributes: str) -> Element:
     names = " ".join(x.strip("\"'") for x in _NAMES.findall(attributes)).lower() if attributes else ""
     skip = parent.skip or tag in SKIPPED or bool(attributes and _HIDDEN.search(attributes))
     if tag in ("aside", "header"):
-        skip = skip or tag == "aside" or not inside
+        skip = skip or tag == "aside" or not parent.rank
     elif names and tag not in ("html", "body", "article", "main", "p"):
         skip = skip or bool(FURNITURE.search(names))
     elif names and tag in ("article", "p"):

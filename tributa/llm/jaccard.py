@@ -136,6 +136,18 @@ def _may_match(n1: Column, at1: Column, n2: Column, at2: Column, percent: int) -
     return (F.least(n1 - at1, n2 - at2) * (100 + percent) >= (n1 + n2) * percent) & (F.least(n1, n2) * 100 >= F.greatest(n1, n2) * percent)
 
 
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that share enough of their prefixes.
+
+    In the common order, whatever two sets share is in both prefixes or after the end of one of them.
+    """
+    a = sets.select(F.col("doc").alias("a"), F.col("n").alias("na"), F.col("prefix").alias("pa"))
+    b = sets.select(F.col("doc").alias("b"), F.col("n").alias("nb"), F.col("prefix").alias("pb"))
+    after = F.greatest(F.col("na") - F.size("pa"), F.col("nb") - F.size("pb"))
+    most = F.size(F.array_intersect("pa", "pb")) + after
+    return pairs.join(a, "a").join(b, "b").filter(most * (100 + percent) >= (F.col("na") + F.col("nb")) * percent).select("a", "b")
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id``: documents linked at ``percent`` similarity or more share a component.
 
@@ -164,8 +176,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     pivot = F.col("pivot")
     star = postings.filter(
         (F.col("grp") != pivot["grp"]) & _may_match(F.col("n"), F.col("place"), pivot["n"], pivot["place"], percent)
-    ).select(pivot["grp"].alias("a"), F.col("grp").alias("b"))
-    star = star.unionByName(members.filter("grp != doc").select(F.col("grp").alias("a"), F.col("doc").alias("b"))).distinct()
+    ).select(pivot["grp"].alias("a"), F.col("grp").alias("b")).distinct()
+    star = _plausible(star, sets, percent)
+    star = star.unionByName(members.filter("grp != doc").select(F.col("grp").alias("a"), F.col("doc").alias("b")))
     links = verified(star, texts, words, percent)
 
     found = components(links)
@@ -185,7 +198,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     left = placed.select(F.col("grp").alias("g"), F.col("doc").alias("a"), F.col("component").alias("ca"))
     right = placed.select(F.col("grp").alias("h"), F.col("doc").alias("b"), F.col("component").alias("cb"))
     rest = pairs.join(left, "g").join(right, "h").filter("ca != cb and (g != h or a < b)").select("a", "b").distinct()
-    more = verified(rest, texts, words, percent)
+    more = verified(_plausible(rest, sets, percent), texts, words, percent)
     final = components(links.unionByName(more))
 
     by_set = sets.select("set_key", F.col("n").alias("n_shingles"), "doc").join(final.withColumnRenamed("id", "doc"), "doc", "left")
