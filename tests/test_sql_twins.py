@@ -11,9 +11,10 @@ import pytest
 
 from tests.helpers import assert_same_rows, duck_for, sf_dir
 from tributa import jobs
-from tributa.plans import deaccumulation, filings, freight, header_load, headers, ledger, payment_plans, returns
+from tributa.plans import deaccumulation, filings, freight, header_load, headers, ledger, payment_plans, returns, withholdings
 
 TWINS = [
+    ("withholding_ids", jobs.withholding_ids, withholdings.WITHHOLDING_IDS_SQL),
     ("return_variation", jobs.return_variation, returns.RETURN_VARIATION_SQL),
     ("return_variation_deltas", jobs.return_variation_deltas, returns.RETURN_VARIATION_DELTAS_SQL),
     ("rate_changes", jobs.rate_changes, returns.RATE_CHANGES_SQL),

@@ -22,6 +22,7 @@ from tributa.plans import (
     payment_plans,
     returns,
     runs,
+    withholdings,
 )
 from tributa.session import new_run_dir
 from tributa.sources.snapshots import write_result, write_snapshot
@@ -434,3 +435,8 @@ def deaccumulation_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ready lines that de-accumulation leaves pending, with the reason, for follow-up."""
     t = Tables(spark, tables_dir)
     return deaccumulation.deaccumulate_returns(t["detalle_dj"], t["cabecera_dj"], t["transacciones_proceso"]).rejects
+
+
+def withholding_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxpayer ids of the withholdings snapshot, repeats kept."""
+    return withholdings.withholding_ids(Tables(spark, tables_dir)["snap_detalle_retenciones"])

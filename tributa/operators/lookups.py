@@ -10,20 +10,6 @@ from pyspark.sql import functions as F
 from tributa.functions.expressions import display_name
 from tributa.operators.joins import join_null_safe
 
-# Largest dictionary that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
-
-    Beyond the bound the side is left to Spark, which plans a shuffled join.
-    Use it for dictionaries whose size does not grow with the facts.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def code_descriptions(codes: DataFrame, domain: str, key_name: str, value_name: str) -> DataFrame:
     """``(key_name, value_name)`` of one domain of the code table, one row per code.
@@ -37,11 +23,9 @@ def code_descriptions(codes: DataFrame, domain: str, key_name: str, value_name:
     )
 
 
-def dictionary_lookup(
-    facts: DataFrame, dictionary: DataFrame, on: str | Sequence[str], *, max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Left-join descriptions; unknown codes get NULL. The dictionary is broadcast when bounded."""
-    return facts.join(bounded_broadcast(dictionary, max_rows), on, "left")
+def dictionary_lookup(facts: DataFrame, dictionary: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Left-join descriptions; unknown codes get NULL. Spark picks the join by the dictionary's size."""
+    return facts.join(dictionary, on, "left")
 
 
 def scalar_lookup(

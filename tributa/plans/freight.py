@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributa.operators.lookups import bounded_broadcast, code_descriptions, resolve_party
+from tributa.operators.lookups import code_descriptions, resolve_party
 
 DEFAULT_CUTOFF = dt.datetime(2014, 12, 31, 0, 0, 0)
 
@@ -47,7 +47,7 @@ def kpi_totals(inspections: DataFrame, codes: DataFrame, cutoff: dt.datetime = D
     The product dictionary is small and bounded, so it is broadcast after a size
     check; the aggregation combines partial sums before the shuffle.
     """
-    products = bounded_broadcast(product_descriptions(codes))
+    products = product_descriptions(codes)
     rows = after_cutoff(inspections, cutoff)
     rows = rows.join(products, rows["producto"].cast("string") == products["producto_codigo"], "left")
     return rows.groupBy(
@@ -172,7 +172,7 @@ def inspection_duplicates(inspections: DataFrame) -> DataFrame:
 
 def unknown_products(inspections: DataFrame, codes: DataFrame) -> DataFrame:
     """Product codes on inspections that the product dictionary does not know."""
-    products = bounded_broadcast(product_descriptions(codes))
+    products = product_descriptions(codes)
     rows = inspections.filter(F.col("producto").isNotNull())
     unknown = rows.join(products, rows["producto"].cast("string") == products["producto_codigo"], "left_anti")
     return unknown.groupBy("producto").agg(

@@ -6,5 +6,8 @@ from pyspark.sql import DataFrame
 
 
 def withholding_ids(snapshot: DataFrame) -> DataFrame:
-    """The ``cuit_a`` column of a withholdings snapshot, one row per snapshot row."""
+    """The taxpayer of every certificate in a withholdings snapshot, one row per snapshot row."""
     return snapshot.select("cuit_a")
+
+
+WITHHOLDING_IDS_SQL = "SELECT cuit_a FROM snap_detalle_retenciones"

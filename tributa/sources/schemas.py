@@ -110,6 +110,9 @@ _DDL = {
         "fecha_relevamiento timestamp_ntz, fecha_ticket timestamp_ntz"
     ),
     "tbl_codigos": "dominio string, codigo string, descripcion string",
+    "snap_detalle_retenciones": (
+        "cuit_a string, numero_constancia bigint, anticipo string, fecha_retencion timestamp_ntz, importe_retenido decimal(15,2)"
+    ),
     "snap_detalle_retenciones": "cuit_a string",
     # Tables written by the jobs.
     "resultado_carga": "transaccion_afip bigint, estado string, motivo string",
@@ -126,6 +129,7 @@ INPUT_TABLES = (
     "disquete_registros", "transacciones_proceso", "cabecera_dj", "detalle_dj", "personas", "tbl_vencimientos",
     "cuentas_corrientes_detalle", "detalle_planes_vencimientos", "detalle_planes_facilidades",
     "cabecera_planes_facilidades", "tbl_relevamiento_pesado", "tbl_codigos",
+    "snap_detalle_retenciones",
 )
 TABLES = INPUT_TABLES
 

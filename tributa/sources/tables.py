@@ -27,6 +27,7 @@ def read_jdbc(
     url: str,
     table: str,
     *,
+    schema: str | None = None,
     partition_column: str | None = None,
     lower_bound: int | None = None,
     upper_bound: int | None = None,
@@ -35,6 +36,9 @@ def read_jdbc(
 ) -> DataFrame:
     """Read ``table`` from another database, cast to its declared schema.
 
+    ``table`` is the remote name, which may be qualified; ``schema`` names the
+    declared table if that is not the name's last part.
+
     Give ``partition_column`` with bounds and ``num_partitions`` so that the
     read is split into parallel range queries instead of one connection;
     filters applied afterwards are pushed into the remote query.
@@ -50,10 +54,10 @@ def read_jdbc(
             .option("numPartitions", str(num_partitions))
         )
     raw = reader.load()
-    schema = schema_of(table)
+    declared = schema_of(schema or table.rpartition(".")[2].strip('"`').lower())
     lowered = {c.lower(): c for c in raw.columns}
     return raw.select(
-        [raw[lowered[f.name.lower()]].cast(f.dataType).alias(f.name) for f in schema.fields]
+        [raw[lowered[f.name.lower()]].cast(f.dataType).alias(f.name) for f in declared.fields]
     )
 
 
