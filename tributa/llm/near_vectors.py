@@ -10,7 +10,8 @@ better. Blocks of queries take these steps together, as array operations.
 Before it answers, each graph is audited: the links of some of its own vectors are
 counted exactly, and the beam is widened until the search finds nearly all of them.
 A query whose beam is filled with links is searched again with a wider one, so large
-groups are counted in full. Every shard answers every vector. It reports how many links a
+groups are counted in full. Every two shards meet: the graph of one answers the vectors
+of the other, and a link counts for both its ends. A shard reports how many links each
 vector has there, and of the links themselves only what joins groups not yet joined,
 which is at most one for each vector. Connected groups come from those.
 
@@ -35,7 +36,7 @@ ROWS_PER_SHARD = 8192
 LINKS = 16
 #: Each layer holds one in so many of the vectors of the layer below.
 THINNING = 16
-FIRST_BEAM = 32
+FIRST_BEAM = 16
 AUDITED = 256
 LEAST_RECALL = 0.99
 
@@ -185,6 +186,8 @@ def link_search(least: float) -> Callable:
         def answer(query_ids: np.ndarray, queries: np.ndarray) -> Iterator[pa.RecordBatch]:
             sizes = np.sqrt((queries * queries).sum(axis=1))
             links = np.zeros(len(queries), dtype=np.int64)
+            back = np.zeros(len(ids), dtype=np.int64)
+            guest = ~np.isin(query_ids, ids)  # this shard's own vectors do not ask where a guest lives
             joins: list[tuple[int, int]] = []
             for q, v in linked((queries / sizes[:, None]).astype(np.float32), beam):
                 for part in range(0, len(q), 1 << 18):
@@ -192,14 +195,15 @@ def link_search(least: float) -> Callable:
                     cosine = (queries[a] * original[b]).sum(axis=1) / (sizes[a] * norms[b])
                     good = (cosine >= least) & (query_ids[a] != ids[b])
                     links += np.bincount(a[good], minlength=len(links))
+                    back += np.bincount(b[good & guest[a]], minlength=len(back))
                     for x, y in zip(query_ids[a[good]].tolist(), ids[b[good]].tolist(), strict=True):
                         if _joined(parent, x, y):
                             joins.append((x, y))
-            some = np.flatnonzero(links)
+            linked_ids = np.concatenate([query_ids[links > 0], ids[back > 0]])
             a, b = zip(*joins, strict=True) if joins else ((), ())
-            count = pa.array(np.concatenate([links[some], np.zeros(len(a), dtype=np.int64)]))
-            first = pa.array([*query_ids[some].tolist(), *a], pa.int64())
-            yield pa.record_batch([first, pa.array([None] * len(some) + list(b), pa.int64()), count], ["vec_id", "joined", "links"])
+            count = pa.array(np.concatenate([links[links > 0], back[back > 0], np.zeros(len(a), dtype=np.int64)]))
+            first = pa.array([*linked_ids.tolist(), *a], pa.int64())
+            yield pa.record_batch([first, pa.array([None] * len(linked_ids) + list(b), pa.int64()), count], ["vec_id", "joined", "links"])
 
         return answer
 

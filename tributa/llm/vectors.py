@@ -22,9 +22,14 @@ def search_shards(
     rows_per_shard: int,
     search: Callable[[np.ndarray, np.ndarray], Callable[[np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]],
     schema: str,
+    both_ways: bool = False,
 ) -> DataFrame:
     """Index the ``vectors`` (``vec_id, embedding``) in shards and show every query to every shard.
 
+    With ``both_ways`` the queries are the vectors themselves and a found pair counts for
+    both its ends: then two shards meet once, with the queries of one of them. Every
+    shard gets the same share of these meetings.
+
     ``search(ids, matrix)`` indexes one shard; what it returns is called with blocks of
     queries. A task holds one shard and one block, whatever the number of queries.
     Vectors of different lengths are never in one shard.
@@ -33,7 +38,11 @@ def search_shards(
     kind = F.size("embedding").cast("long") * (1 << 32)
     home = F.pmod(F.xxhash64("vec_id", F.lit("shard")), F.lit(shards))
     rows = vectors.select((kind + home).alias("shard"), F.lit(0).alias("asks"), "vec_id", "embedding")
-    asked = queries.select(F.explode(F.sequence(kind, kind + shards - 1)).alias("shard"), F.lit(1).alias("asks"), "vec_id", "embedding")
+    steps = F.lit(shards - 1)
+    if both_ways:
+        steps = F.when(home * 2 < shards, shards // 2).otherwise((shards - 1) // 2)
+    visited = F.transform(F.sequence(F.lit(0), steps), lambda step: kind + F.pmod(home + step, F.lit(shards)))
+    asked = queries.select(F.explode(visited).alias("shard"), F.lit(1).alias("asks"), "vec_id", "embedding")
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, ids, parts, answer = None, [], [], None
