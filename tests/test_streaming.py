@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_multiset, sf_dir
 from tributa.plans import deaccumulation, freight, header_load, ledger
+from tributa.sources.snapshots import read_latest
 from tributa.sources.tables import Tables
 from tributa.streaming import aggregates, incremental
 
@@ -61,30 +62,66 @@ def test_freight_stream_matches_batch(spark, tables, scratch_dir):
     _same(got, freight.freight_kpis(inspections, tables["tbl_codigos"]))
 
 
-def test_line_stream_matches_batch(spark, tables, scratch_dir):
-    lines = tables["detalle_dj"]
-    src = _split(lines, f"{scratch_dir}/in", "anticipo")
+@pytest.mark.parametrize("order", ["anticipo", "-try_cast(anticipo as int)", "hash(actividad, anticipo)"])
+def test_line_stream_matches_batch(spark, tables, scratch_dir, order):
+    # One line is repeated, so that the two meet only across batches.
+    lines = tables["detalle_dj"].unionByName(tables["detalle_dj"].filter("procesado_art8 = 'N' and numero_cuota > 1").limit(1))
+    src = _split(lines, f"{scratch_dir}/in", F.expr(order))
+    lines = spark.read.parquet(src)
     got = incremental.return_lines_stream_deaccumulate(
-        spark, src, f"{scratch_dir}/run", cabecera=tables["cabecera_dj"], queue=tables["transacciones_proceso"],
+        spark, src, f"{scratch_dir}/run", read=tables.__getitem__,
         max_files_per_trigger=1,
     )
     want = deaccumulation.deaccumulate_returns(lines, tables["cabecera_dj"], tables["transacciones_proceso"]).lines
     _same(got, want)
 
 
-def test_filing_stream_matches_batch(spark, tables, scratch_dir):
-    records = tables["disquete_registros"]
-    src = _split(records, f"{scratch_dir}/in", "transaccion_afip")
-    got = incremental.filing_stream_load(
-        spark, src, f"{scratch_dir}/run", personas=tables["personas"], calendar=tables["tbl_vencimientos"],
-        initial_cabecera=tables["cabecera_dj"], initial_queue=tables["transacciones_proceso"], run_ts=RUN_TS,
-        max_files_per_trigger=1,
-    )
-    want = header_load.load_return_headers(
-        records, tables["transacciones_proceso"], tables["cabecera_dj"], tables["personas"],
+def _batch_load(tables):
+    return header_load.load_return_headers(
+        tables["disquete_registros"], tables["transacciones_proceso"], tables["cabecera_dj"], tables["personas"],
         tables["tbl_vencimientos"], RUN_TS,
-    ).outcomes
-    _same(got, want)
+    )
+
+
+def test_filing_stream_matches_batch_with_scattered_records_and_late_queue_rows(spark, tables, scratch_dir):
+    src = _split(tables["disquete_registros"], f"{scratch_dir}/in", F.rand(3), parts=3)
+    reads = []
+
+    def read(name):
+        rows = tables[name]
+        if name == "transacciones_proceso":
+            reads.append(name)
+            # The first batch finds only half of the queue.
+            return rows.filter("transaccion_afip % 2 = 0") if len(reads) == 1 else rows
+        return rows
+
+    got = incremental.filing_stream_load(spark, src, f"{scratch_dir}/run", read=read, run_ts=RUN_TS, max_files_per_trigger=1)
+    want = _batch_load(tables)
+    _same(got, want.outcomes)
+    _same(read_latest(spark, f"{scratch_dir}/run/state", "cabecera_dj"), want.cabecera)
+    _same(read_latest(spark, f"{scratch_dir}/run/state", "transacciones_proceso"), want.queue)
+
+
+@pytest.mark.parametrize("stop_at", ["resultado_carga", "transacciones_proceso"])
+def test_filing_stream_resumes_after_a_stop_between_writes(spark, tables, scratch_dir, monkeypatch, stop_at):
+    src = _split(tables["disquete_registros"], f"{scratch_dir}/in", F.rand(3), parts=1)
+    write = incremental.write_snapshot
+
+    def stopping(df, root, table, **options):
+        if table == stop_at:
+            raise RuntimeError("stopped for the test")
+        return write(df, root, table, **options)
+
+    def run():
+        return incremental.filing_stream_load(spark, src, f"{scratch_dir}/run", read=tables.__getitem__, run_ts=RUN_TS)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "write_snapshot", stopping)
+        with pytest.raises(Exception, match="stopped for the test"):
+            run()
+    want = _batch_load(tables)
+    _same(run(), want.outcomes)
+    _same(read_latest(spark, f"{scratch_dir}/run/state", "cabecera_dj"), want.cabecera)
 
 
 def test_line_stream_resumes_after_a_stop(spark, tables, scratch_dir):
@@ -92,7 +129,7 @@ def test_line_stream_resumes_after_a_stop(spark, tables, scratch_dir):
     years = sorted(r.anio for r in lines.select("anio").distinct().collect())
     cut = years[len(years) // 2]
     lines.filter(F.col("anio") < cut).write.parquet(f"{scratch_dir}/in")
-    kwargs = dict(cabecera=tables["cabecera_dj"], queue=tables["transacciones_proceso"])
+    kwargs = dict(read=tables.__getitem__)
     incremental.return_lines_stream_deaccumulate(spark, f"{scratch_dir}/in", f"{scratch_dir}/run", **kwargs)
     lines.filter(F.col("anio") >= cut).write.mode("append").parquet(f"{scratch_dir}/in")
     # The restarted runner applies only the new files and keeps the lines it already has.

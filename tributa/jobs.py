@@ -385,27 +385,21 @@ def freight_stream_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filing_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header load run as filing records arrive; the last outcome of every filing."""
-    t = Tables(spark, tables_dir)
     return incremental.filing_stream_load(
         spark,
         table_path(tables_dir, "disquete_registros"),
         new_run_dir(spark, "filing_stream_load"),
-        personas=t["personas"],
-        calendar=t["tbl_vencimientos"],
-        initial_cabecera=t["cabecera_dj"],
-        initial_queue=t["transacciones_proceso"],
+        read=lambda name: Tables(spark, tables_dir)[name],
     )
 
 
 def return_lines_stream_deaccumulate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """De-accumulation run as return lines arrive; every line after the closing pass."""
-    t = Tables(spark, tables_dir)
     return incremental.return_lines_stream_deaccumulate(
         spark,
         table_path(tables_dir, "detalle_dj"),
         new_run_dir(spark, "return_lines_stream_deaccumulate"),
-        cabecera=t["cabecera_dj"],
-        queue=t["transacciones_proceso"],
+        read=lambda name: Tables(spark, tables_dir)[name],
     )
 
 

@@ -63,17 +63,26 @@ def kpi_totals(inspections: DataFrame, codes: DataFrame, cutoff: dt.datetime = D
 def finish_kpis(totals: DataFrame) -> DataFrame:
     """KPI columns and the recency rank per checkpoint from aggregated totals.
 
-    The rank runs over aggregated groups only (one row per group), partitioned
-    by checkpoint.
+    Groups are ranked within each checkpoint and day; the groups of later days,
+    counted per day, come before them. So no task orders a whole checkpoint.
     """
     ratio = F.round(F.try_divide(F.col("__kg"), F.col("__km")), 2)
-    recency = Window.partitionBy("puesto_control").orderBy(F.col("__latest").desc_nulls_last())
-    return totals.select(
+    totals = totals.withColumn("__day", F.to_date("__latest"))
+    recency = Window.partitionBy("puesto_control", "__day").orderBy(F.col("__latest").desc())
+    later = Window.partitionBy("__checkpoint").orderBy(F.col("__day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = totals.groupBy(F.col("puesto_control").alias("__checkpoint"), "__day").agg(F.count("*").alias("__groups"))
+    days = days.select(
+        "__checkpoint",
+        F.col("__day").alias("__counted_day"),
+        F.coalesce(F.sum("__groups").over(later), F.lit(0)).alias("__later"),
+    )
+    same_day = F.col("puesto_control").eqNullSafe(F.col("__checkpoint")) & (F.col("__day") == F.col("__counted_day"))
+    return totals.withColumn("__rank", F.rank().over(recency)).join(days, same_day).select(
         *KPI_KEYS,
         F.col("__km").cast("decimal(25,2)").alias("total_km_recorridos"),
         F.col("__kgkm").cast("decimal(38,4)").alias("total_monto_imponible"),
         F.when(F.col("__km") != 0, ratio).cast("decimal(20,2)").alias("eficiencia_kg_por_km"),
-        F.rank().over(recency).cast("int").alias("ranking_fecha_relevamiento"),
+        (F.col("__rank") + F.col("__later")).cast("int").alias("ranking_fecha_relevamiento"),
     )
 
 

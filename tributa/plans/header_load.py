@@ -115,14 +115,12 @@ def load_candidates(records: DataFrame, queue: DataFrame) -> DataFrame:
     """Facts of the filings the run must decide on.
 
     A loadable form and period on an identity record, a record of the loaded
-    jurisdiction, and a queue row that is ready and not in a final state.
+    jurisdiction, and a queue row that is ready and not in a final state. The
+    queue is applied first, so only records of waiting filings are shuffled.
     """
     ready = pending(queue.filter(F.col("procesado") == "S"), "procesado_analitic", FINAL_STATES)
-    return (
-        filing_facts(records)
-        .filter((F.col("__loadable") == 1) & (F.col("n_jurisdiction") > 0))
-        .join(ready.select("transaccion_afip"), "transaccion_afip", "left_semi")
-    )
+    waiting = records.join(ready.select("transaccion_afip"), "transaccion_afip", "left_semi")
+    return filing_facts(waiting).filter((F.col("__loadable") == 1) & (F.col("n_jurisdiction") > 0))
 
 
 def person_names(personas: DataFrame) -> DataFrame:

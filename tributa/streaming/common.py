@@ -51,24 +51,9 @@ def epoch_path(root: str, epoch: int) -> str:
     return f"{root.rstrip('/')}/{EPOCH}={epoch}"
 
 
-def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
+def write_epoch(df: DataFrame, root: str, epoch: int, partition: str | None = None) -> None:
     """Write one micro-batch's rows under its epoch, replacing a half-written earlier attempt."""
-    df.write.mode("overwrite").parquet(epoch_path(root, epoch))
-
-
-def epochs_written(spark: SparkSession, root: str) -> list[int]:
-    """Epochs whose output under ``root`` is complete, ascending."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for s in fs.listStatus(p):
-        name = s.getPath().getName()
-        if name.startswith(f"{EPOCH}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    df.write.mode("overwrite").parquet(epoch_path(root, epoch), partitionBy=partition)
 
 
 def read_epochs(spark: SparkSession, root: str, schema) -> DataFrame | None:

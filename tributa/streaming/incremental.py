@@ -1,122 +1,115 @@
 """Streaming runners of the stateful jobs: header load and de-accumulation.
 
-Both keep their tables as snapshots (see :mod:`tributa.plans.runs`) and run the
-batch job on every micro-batch against freshly read state, so work that failed
-(``X`` filings) is retried and work that waits (lines whose header is not ready)
-is picked up once it can be done.
+Both keep what arrives, and their tables as snapshots (see
+:mod:`tributa.sources.snapshots`). Every micro-batch works out the filings or years
+it touches from all their rows so far, so one batch or many give the same result.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tributa.plans import deaccumulation, runs
+from tributa.operators.incremental import keyed_update
+from tributa.plans import deaccumulation, header_load, runs
 from tributa.sources.schemas import columns_of, schema_of
-from tributa.sources.snapshots import applied_batch, latest_version, read_latest, snapshot_path, write_snapshot
+from tributa.sources.snapshots import latest_version, read_latest, write_snapshot
 from tributa.streaming.common import (
+    EPOCH,
     epoch_path,
-    epochs_written,
+    read_epochs,
     run_available,
     stream_table,
     write_epoch,
 )
 
 
-# Queue states after which a filing is never loaded again.
-FINAL_STATES = ("C", "S")
-# Batch in which a record arrived.
-ARRIVED = "__arrived"
-
-
-def _all_outcomes(spark: SparkSession, state_root: str) -> DataFrame:
-    """The last outcome of every filing over all load runs of ``state_root``."""
-    last = latest_version(spark, state_root, "resultado_carga") or 0
-    paths = [snapshot_path(state_root, "resultado_carga", v) for v in range(1, last + 1)]
-    runs_read = [
-        spark.read.schema(schema_of("resultado_carga")).parquet(p).withColumn("__run", F.lit(v))
-        for v, p in zip(range(1, last + 1), paths)
-    ]
-    if not runs_read:
-        return spark.createDataFrame([], schema_of("resultado_carga"))
-    union = runs_read[0]
-    for r in runs_read[1:]:
-        union = union.unionByName(r)
-    best = union.groupBy("transaccion_afip").agg(F.max(F.struct("__run", "estado", "motivo")).alias("__b"))
-    return best.select("transaccion_afip", "__b.estado", "__b.motivo")
-
-
 def filing_stream_load(
     spark: SparkSession,
     records_path: str,
     root: str,
     *,
-    personas: DataFrame,
-    calendar: DataFrame,
-    initial_cabecera: DataFrame,
-    initial_queue: DataFrame,
+    read: Callable[[str], DataFrame],
     run_ts: dt.datetime | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Load headers continuously as filing records arrive; return each filing's last outcome.
 
-    A filing is handled once a micro-batch passes without new records for it.
-    The runner keeps, per batch, the records of every filing that is not yet
-    final (queue status ``C`` or ``S``): the previous batch's open records plus
-    the new ones, so a batch reads open work only, never the whole history of
-    received records. Failed (``X``) and waiting filings stay open and are
-    retried. The queue and headers are reread for every batch. After the input
-    is drained, a closing run handles every open filing.
-
-    A batch first runs the load, then writes its open records under its batch
-    id; a batch replayed after a failure recomputes them from the previous
-    batch's, and the load itself is idempotent (loaded filings are found in the
-    headers).
+    ``read(table)`` gives the current rows of headers, queue, persons and due
+    dates; it is called anew for every batch, so filings queued later are seen.
+
+    All received records are kept. A batch decides the filings it brings
+    records for, and those in the queue without a good outcome yet, from all
+    their records so far. A record that arrives for a filing already loaded
+    therefore decides that filing again and replaces its header, status and
+    outcome. After the input is drained, a closing pass retries what is left.
+
+    Decisions depend only on the received records and the tables read, so a
+    batch replayed after a stop between any two writes ends in the same state.
     """
-    open_records = f"{root}/open"
-    state = f"{root}/state"
-    base = schema_of("disquete_registros")
-    schema = StructType([*base.fields, StructField(ARRIVED, IntegerType())])
-
-    def load(records: DataFrame) -> None:
-        runs.run_header_load(
-            spark,
-            state,
-            records=records,
-            personas=personas,
-            calendar=calendar,
-            initial_cabecera=initial_cabecera,
-            initial_queue=initial_queue,
-            run_ts=run_ts or runs.run_timestamp(),
-        )
-
-    def still_open(epoch: int | None = None) -> DataFrame | None:
-        done = [e for e in epochs_written(spark, open_records) if epoch is None or e < epoch]
-        if not done:
-            return None
-        return spark.read.schema(schema).parquet(epoch_path(open_records, done[-1]))
+    received, state = f"{root}/received", f"{root}/state"
+    key = "transaccion_afip"
+
+    def decide(arrived: DataFrame | None) -> None:
+        records = read_epochs(spark, received, schema_of("disquete_registros"))
+        if records is None:
+            return
+        source, queue, personas = read("cabecera_dj"), read("transacciones_proceso"), read("personas")
+        stamp = F.lit(run_ts or runs.run_timestamp()).cast("timestamp_ntz")
+        outcomes = read_latest(spark, state, "resultado_carga", spark.createDataFrame([], schema_of("resultado_carga")))
+        open_ids = queue.select(key).join(outcomes.filter("estado != 'X'"), key, "left_anti")
+        if arrived is not None:
+            open_ids = open_ids.unionByName(arrived.select(key))
+        decided = header_load.classify(records.join(open_ids, key, "left_semi"), queue, source, personas).persist()
+        added = header_load.new_headers(decided, personas, read("tbl_vencimientos")).persist()
+        try:
+            _replace_headers(spark, state, source, decided.select(key), added)
+            news = decided.select(key, "estado", "motivo")
+            every = outcomes.join(news, key, "left_anti").unionByName(news)
+            write_snapshot(every, state, "resultado_carga")
+            rejects = news.filter("estado = 'X'").select(key, "motivo", stamp.alias("fecha_proceso"))
+            write_snapshot(rejects, state, "rechazos_carga")
+            # Filings decided by earlier batches keep the time of their status.
+            earlier = read_latest(spark, state, "transacciones_proceso", queue.limit(0)).join(news, key, "left_anti")
+            times = earlier.groupBy(key).agg(F.max("fecha_proceso_analitic").alias("__before"))
+            statuses = every.join(times, key, "left").select(
+                key, F.col("estado").alias("procesado_analitic"), F.coalesce("__before", stamp).alias("fecha_proceso_analitic")
+            )
+            write_snapshot(keyed_update(queue, statuses, [key]), state, "transacciones_proceso")
+        finally:
+            added.unpersist()
+            decided.unpersist()
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        new = batch.select(*columns_of("disquete_registros")).withColumn(ARRIVED, F.lit(epoch))
-        before = still_open(epoch)
-        current = new if before is None else before.unionByName(new)
-        settled = current.groupBy("transaccion_afip").agg(F.max(ARRIVED).alias("__last")).filter(
-            F.col("__last") < epoch
-        )
-        load(current.join(settled.select("transaccion_afip"), "transaccion_afip", "left_semi").drop(ARRIVED))
-        queue = read_latest(spark, state, "transacciones_proceso", initial_queue)
-        final = queue.filter(F.col("procesado_analitic").isin(*FINAL_STATES)).select("transaccion_afip")
-        write_epoch(current.join(final, "transaccion_afip", "left_anti"), open_records, epoch)
+        write_epoch(batch.select(*columns_of("disquete_registros")), received, epoch)
+        decide(spark.read.schema(schema_of("disquete_registros")).parquet(epoch_path(received, epoch)))
 
     stream = stream_table(spark, records_path, "disquete_registros", max_files_per_trigger=max_files_per_trigger)
     run_available(stream, f"{root}/checkpoint", handle)
-    remaining = still_open()
-    if remaining is not None:
-        load(remaining.drop(ARRIVED))
-    return _all_outcomes(spark, state)
+    decide(None)
+    return read_latest(spark, state, "resultado_carga", spark.createDataFrame([], schema_of("resultado_carga")))
+
+
+def _replace_headers(spark: SparkSession, state: str, source: DataFrame, decided: DataFrame, added: DataFrame) -> None:
+    """Put the ``added`` headers in place of those that earlier batches wrote for the ``decided`` filings."""
+    key, period = "transaccion_afip", ["cuit", "anticipo"]
+    current = read_latest(spark, state, "cabecera_dj", source)
+    own = decided.join(source, key, "left_anti")
+    replaced = current.join(own, key, "left_semi")
+    periods = replaced.select(*period).unionByName(added.select(*period)).distinct()
+    merged = current.join(own, key, "left_anti").select(*columns_of("cabecera_dj")).unionByName(added)
+    headers = header_load.recompute_last_filing(merged, periods)
+    if latest_version(spark, state, "cabecera_dj") is None:
+        write_snapshot(headers, state, "cabecera_dj")
+        return
+    changed = current.join(periods, period, "left_semi").select("anio")
+    years = runs.distinct_years(changed.unionByName(replaced.select("anio")).unionByName(added.select("anio")))
+    if years:
+        write_snapshot(runs.in_years(headers, years), state, "cabecera_dj", partitions=years)
 
 
 def return_lines_stream_deaccumulate(
@@ -124,58 +117,44 @@ def return_lines_stream_deaccumulate(
     lines_path: str,
     root: str,
     *,
-    cabecera: DataFrame,
-    queue: DataFrame,
+    read: Callable[[str], DataFrame],
     ready_states=("S",),
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """De-accumulate return lines as they arrive; return every line after a closing pass.
 
-    The lines are kept as year-partitioned snapshots (see
-    :mod:`tributa.sources.snapshots`). Each micro-batch adds its lines to the
-    years they belong to and de-accumulates those years and the years that
-    still hold pending lines, against the given headers and queue; the other
-    years are neither read nor rewritten. The snapshot records the batch id in
-    its commit, so a batch replayed after a failure is recognised and skipped.
-    Lines wait (stay pending) while their header is missing or not ready.
+    The lines are kept as they arrived, by year. A batch works out anew the
+    years it brings lines for and the years that still hold pending lines, from
+    all their lines so far, and writes these years as a new snapshot. So the
+    order of arrival does not matter, and neither does a batch replayed after a
+    stop. ``read(table)`` gives the current headers and queue for every batch;
+    lines wait (stay pending) while their header is missing or not ready.
     """
-    tables = f"{root}/lines"
-    rejects = f"{root}/rejects"
-
-    def advance(arrived: DataFrame | None, batch: int | None) -> None:
-        if latest_version(spark, tables, "detalle_dj") is None:
-            if arrived is None:
-                return
-            result = deaccumulation.deaccumulate_returns(arrived, cabecera, queue, ready_states)
-            write_snapshot(result.lines, tables, "detalle_dj", batch=batch)
-        else:
-            stored = read_latest(spark, tables, "detalle_dj")
-            touched = stored.filter(deaccumulation.is_pending()).select("anio")
-            if arrived is not None:
-                touched = touched.unionByName(arrived.select("anio"))
-            years = runs.distinct_years(touched)
-            if not years:
-                return
-            lines = runs.in_years(stored, years)
-            if arrived is not None:
-                lines = lines.unionByName(arrived)
-            result = deaccumulation.deaccumulate_returns(lines, cabecera, queue, ready_states)
-            write_snapshot(result.lines, tables, "detalle_dj", partitions=years, batch=batch)
-        if arrived is None:
-            write_snapshot(result.rejects, f"{root}/final", "rechazos_detalle")
-        else:
-            write_epoch(result.rejects, rejects, batch)
+    received, tables = f"{root}/received", f"{root}/lines"
+
+    def advance(arrived: DataFrame | None) -> DataFrame | None:
+        """Bring the touched years up to date; return the rejected lines."""
+        first = latest_version(spark, tables, "detalle_dj") is None
+        touched = [] if first else [read_latest(spark, tables, "detalle_dj").filter(deaccumulation.is_pending()).select("anio")]
+        if arrived is not None:
+            touched.append(arrived.select("anio"))
+        years = runs.distinct_years(reduce(DataFrame.unionByName, touched)) if touched else []
+        if not years:
+            return None
+        lines = runs.in_years(read_epochs(spark, received, schema_of("detalle_dj")), years).select(*columns_of("detalle_dj"))
+        result = deaccumulation.deaccumulate_returns(lines, read("cabecera_dj"), read("transacciones_proceso"), ready_states)
+        write_snapshot(result.lines, tables, "detalle_dj", partitions=None if first else years)
+        return result.rejects
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        done = applied_batch(spark, tables, "detalle_dj")
-        if done is not None and done >= epoch:
-            return
-        advance(batch.select(*columns_of("detalle_dj")), epoch)
+        write_epoch(batch.select(*columns_of("detalle_dj")), received, epoch, partition="anio")
+        rejects = advance(read_epochs(spark, received, schema_of("detalle_dj")).filter(F.col(EPOCH) == epoch))
+        if rejects is not None:
+            write_epoch(rejects, f"{root}/rejects", epoch)
 
     stream = stream_table(spark, lines_path, "detalle_dj", max_files_per_trigger=max_files_per_trigger)
     run_available(stream, f"{root}/checkpoint", handle)
-    if latest_version(spark, tables, "detalle_dj") is None:
-        return spark.createDataFrame([], schema_of("detalle_dj"))
-    # Closing pass over the saved lines; it keeps the id of the last batch applied.
-    advance(None, applied_batch(spark, tables, "detalle_dj"))
-    return read_latest(spark, tables, "detalle_dj")
+    rejects = advance(None)
+    if rejects is not None:
+        write_snapshot(rejects, f"{root}/final", "rechazos_detalle")
+    return read_latest(spark, tables, "detalle_dj", spark.createDataFrame([], schema_of("detalle_dj")))
