@@ -181,7 +181,7 @@ def vectors():
     return matrix.astype(np.float32)
 
 
-def test_vector_searches(spark, vectors):
+def test_vector_searches(spark, vectors, monkeypatch):
     odd = [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16)]
     frame = spark.createDataFrame([*((i, v.tolist()) for i, v in enumerate(vectors)), *odd], "vec_id long, embedding array<float>")
     exact = vectors.astype(np.float64)
@@ -198,8 +198,10 @@ def test_vector_searches(spark, vectors):
     linked = unit @ unit.T >= 0.95
     np.fill_diagonal(linked, False)
     component = groups(range(904), np.argwhere(linked).tolist())
-    rows = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors.near_duplicate_vectors(frame).collect()}
-    assert rows == {i: (int(linked[i].sum()) if i < 900 else 0, component[i]) for i in range(904)}
+    for rows_per_shard in (1000, 300, 225):  # one, three and four shards
+        monkeypatch.setattr(near_vectors, "ROWS_PER_SHARD", rows_per_shard)
+        rows = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors.near_duplicate_vectors(frame).collect()}
+        assert rows == {i: (int(linked[i].sum()) if i < 900 else 0, component[i]) for i in range(904)}
 
 
 def test_empty_tables(spark):

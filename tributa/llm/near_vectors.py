@@ -215,7 +215,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
     known = vectors.groupBy("vec_id").agg(F.min(F.when(usable(), F.col("embedding"))).alias("embedding"))
     known = staged(known, "near_vectors")
     searched = known.filter("vec_id is not null and embedding is not null")
-    found = staged(search_shards(searched, searched, ROWS_PER_SHARD, link_search(least), "vec_id long, joined long, links long"), "near_vectors")
+    found = search_shards(searched, searched, ROWS_PER_SHARD, link_search(least), "vec_id long, joined long, links long", both_ways=True)
+    found = staged(found, "near_vectors")
     groups = components(found.filter("joined is not null").select(F.col("vec_id").alias("a"), F.col("joined").alias("b")))
     links = found.filter("joined is null").groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     component = F.coalesce("component", "vec_id")
