@@ -21,8 +21,7 @@ holds it::
     anio=2023	v000002
     anio=2022	v000001
 
-A snapshot written by a stream batch also records the batch id there. The
-layout is written after the data job has committed, and a snapshot without one
+The layout is written after the data job has committed, and a snapshot without one
 is ignored, so the rule above (an interrupted write leaves the previous
 snapshot current) holds for partial writes too.
 """
@@ -35,7 +34,6 @@ from tributa.sources.schemas import schema_of
 
 _PREFIX = "v"
 _LAYOUT = ".parts"
-_BATCH = "@batch"
 
 # Tables stored by year, and their partition column. A de-accumulation or a
 # header load never moves a row to another year, so runs rewrite only the years
@@ -99,7 +97,7 @@ def _read_layout(spark: SparkSession, root: str, table: str, version: int) -> di
         while line is not None:
             if line.strip():
                 part, folder = line.split("\t")
-                layout[part] = int(folder) if part == _BATCH else folder
+                layout[part] = folder
             line = stream.readLine()
     finally:
         stream.close()
@@ -125,14 +123,6 @@ def _partition_folders(spark: SparkSession, path: str, column: str) -> list[str]
     )
 
 
-def applied_batch(spark: SparkSession, root: str, table: str) -> int | None:
-    """The last stream batch included in the current snapshot of ``table``, if any."""
-    version = latest_version(spark, root, table)
-    if version is None:
-        return None
-    return _read_layout(spark, root, table, version).get(_BATCH)
-
-
 def partition_folder(column: str, value) -> str:
     """Folder name Spark gives the partition holding ``value`` of ``column`` (NULL has its own name)."""
     return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
@@ -157,8 +147,6 @@ def read_latest(
         return spark.read.schema(schema).parquet(snapshot_path(root, table, version))
     by_folder: dict[str, list[str]] = {}
     for part, folder in _read_layout(spark, root, table, version).items():
-        if part == _BATCH:
-            continue
         by_folder.setdefault(folder, []).append(part)
     base = f"{root.rstrip('/')}/{table}"
     # One scan per snapshot folder still in use (at most one per year); each
@@ -177,7 +165,7 @@ def read_latest(
 
 
 def write_snapshot(
-    df: DataFrame, root: str, table: str, *, partitions: list | None = None, batch: int | None = None
+    df: DataFrame, root: str, table: str, *, partitions: list | None = None
 ) -> str:
     """Write ``df`` as the next snapshot of ``table`` and return its path.
 
@@ -188,16 +176,11 @@ def write_snapshot(
     replaces; ``df`` then holds the whole new content of those years and
     nothing else, and every other year is kept from the current snapshot.
     Without ``partitions`` the snapshot replaces the whole table.
-
-    ``batch`` records, in the same commit, the id of the stream batch the
-    snapshot includes, so that a replayed batch can tell it was already applied.
     """
     spark = df.sparkSession
     existing = _all_versions(spark, root, table)
     version = (existing[-1] + 1) if existing else 1
     path = snapshot_path(root, table, version)
-    if batch is not None and table not in PARTITION_COLUMN:
-        raise ValueError(f"{table} records no batch id")
     ordered = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema_of(table).fields])
     writer = ordered.write.mode("errorifexists")
     column = PARTITION_COLUMN.get(table)
@@ -213,13 +196,11 @@ def write_snapshot(
             raise ValueError(f"no snapshot of {table} under {root} to keep the other partitions from")
         replaced = {partition_folder(column, v) for v in partitions}
         layout = {
-            p: f for p, f in _read_layout(spark, root, table, current).items() if p not in replaced and p != _BATCH
+            p: f for p, f in _read_layout(spark, root, table, current).items() if p not in replaced
         }
     writer.partitionBy(column).parquet(path)
     name = path.rsplit("/", 1)[1]
     layout.update({part: name for part in _partition_folders(spark, path, column)})
-    if batch is not None:
-        layout[_BATCH] = batch
     _write_layout(spark, root, table, version, layout)
     return path
 
