@@ -7,6 +7,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tributa.llm import html_text, jaccard, mixing, near_vectors, neighbours, packing, passages, repeated_strings, sharding, toxicity
@@ -204,6 +205,26 @@ def test_vector_searches(spark, vectors, monkeypatch):
         assert rows == {i: (int(linked[i].sum()) if i < 900 else 0, component[i]) for i in range(904)}
 
 
+def test_nearest_of_many_equal_vectors():
+    rng = np.random.default_rng(4)
+    matrix = rng.normal(size=(3000, 16))
+    equal = rng.permutation(3000)[:1000]
+    matrix[equal] = matrix[equal[0]]
+    ids = np.arange(3000)
+    asked = np.concatenate([np.sort(equal)[::50], np.setdiff1d(ids, equal)[::50]])
+    search = neighbours.permutation_search(np.unique(matrix[:250], axis=0)[:128], 20)(ids, matrix)
+    found: dict[int, list] = {}
+    for r in pa.Table.from_batches(search(asked, matrix[asked])).to_pylist():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    shares = []
+    for q in asked:
+        scores = (matrix * matrix[q]).sum(axis=1)
+        scores[q] = -np.inf
+        shares.append(len(set(found[q]) & set(np.lexsort((ids, -scores))[:20].tolist())) / 20)
+    assert min(shares[:20]) == 1
+    assert np.mean(shares[20:]) >= 0.9
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert mixing.mix_sources(none)[1].count() == sharding.shard_documents(none).count() == packing.pack_documents(none).count() == 0
