@@ -146,6 +146,16 @@ def test_packing_round_trip(documents, texts):
     assert sum(sorted(sum(n for _, n in sequence) for sequence in places.values())[:2]) > 256
 
 
+def test_added_tokens_and_long_runs(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(packing.default_vocabulary().replace(".tiktoken", ".json"))
+    odd = ["one<|endoftext|>two", "a" + " " * 1_200_000 + "b"]  # made up for the test
+    rows = packing.token_pieces(spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string"), 1 << 21, packing.default_vocabulary()).collect()
+    ids = [np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 0], dtype="<u4") for t in odd]
+    assert {r["doc_id"]: (r["length"], r["ids_crc32"]) for r in rows} == {i: (len(x), crc32(x.tobytes())) for i, x in enumerate(ids)}
+
+
 def test_toxicity_learns_inflected_words(spark):
     # Made-up insults: words that begin with "grobl".
     rng = np.random.default_rng(5)

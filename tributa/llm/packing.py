@@ -12,15 +12,21 @@ nothing is dropped and no task grows with the input.
 
 Defined cases: a NULL or empty text is a document of the end mark alone; repeated
 rows are packed as separate documents; an empty table gives no rows.
+
+Texts are tokenized as the JSON tokenizer file beside the vocabulary says. A plain byte
+pair encoder with the same ranks gives the same ids in less time, but it knows no added
+tokens and fails on very long blank runs, so texts with either go to the JSON tokenizer.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +41,9 @@ CARRY = 4096
 #: How byte-level BPE splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Texts of more characters go to the JSON tokenizer: they may hold a run that the plain encoder cannot split.
+LONG_TEXT = 100_000
+
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 BINS = "sequence_id long, fill int, final boolean, items array<long>, offsets array<int>"
 
@@ -43,16 +52,33 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def text_encoder(ranks_file: bytes, tokenizer_json: str) -> Callable[[str], list[int]]:
+    """The token ids of a text, those of added tokens included."""
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
+    plain = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    added = [token["content"] for token in json.loads(tokenizer_json)["added_tokens"]]
+    whole = cache(lambda: Tokenizer.from_str(tokenizer_json))
+
+    def encode(text: str) -> list[int]:
+        if len(text) > LONG_TEXT or any(token in text for token in added):
+            return whole().encode(text, add_special_tokens=False).ids
+        return plain(text)
+
+    return encode
+
+
 def token_pieces(documents: DataFrame, length: int, vocabulary: str, end_id: int = 0) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` for the pieces of every document, end mark included."""
     with open(vocabulary, "rb") as file:
         ranks_file = file.read()
+    with open(os.path.splitext(vocabulary)[0] + ".json", encoding="utf-8") as file:
+        tokenizer_json = file.read()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-        encode = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encode = text_encoder(ranks_file, tokenizer_json)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
