@@ -184,6 +184,36 @@ def test_page_text(spark):
     assert found == {i: f"Head & line {i}\n\nFirst bold part {i}.\n\nSecond {i} {filler.strip()}" for i in range(8)} | {8: "", 9: ""}
 
 
+def test_page_text_keeps_whole_articles(spark):
+    def words(*seed):
+        return " ".join(np.random.default_rng(seed).choice(["salt", "flour", "oven", "stir", "rest", "serve"], 60))
+
+    rows, expected = [], []
+
+    def add(host, html, *parts):
+        rows.append((len(rows), f"https://{host}.example/{len(rows)}", f"<html><body>{html}</body></html>"))
+        expected.append("\n\n".join(parts))
+
+    menu, legal = '<ul><li><a href="/">Home</a><li><a href="/a">All</a></ul>', "<div class=low><p>All rights are with the cooks.</p></div>"
+    for n in range(12):
+        # Subheadings that recur on every page, in a marked article and in an unmarked one.
+        text = words(1, n)
+        add("marked", f"{menu}<article><h1>Dish {n}</h1><h2>Ingredients</h2><p>{text}</p></article>{legal}", f"Dish {n}", "Ingredients", text)
+        add("plain", f"{menu}<div class=text><h2>Ingredients</h2><p>{text}</p></div>{legal}", "Ingredients", text)
+        # A headline and a lead beside the block of text.
+        parts = f"Dish {n}", f"Lead {n} of it", text, words(2, n)
+        add("lead", "{}<div id=page><h1>{}</h1><p>{}</p><div class=text><p>{}</p><p>{}</p></div></div>{}".format(menu, *parts, legal), *parts)
+        # An article in two blocks side by side.
+        add("halves", f"{menu}<div class=one><p>{text}</p></div><div class=two><p>{words(2, n)}</p></div>{legal}", text, words(2, n))
+    for n in range(16):
+        # One article on 15 of 16 pages, with different menus.
+        text = words(3, n // 15)
+        add("again", f"<ul><li><a href='/{n}'>Page {n}</a></ul><article><p>{text}</p></article>", text)
+        add("bare", f"<ul><li><a href='/{n}'>Page {n}</a></ul><div class=text><p>{text}</p></div>", text)
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == dict(enumerate(expected))
+
+
 @pytest.fixture(scope="module")
 def vectors():
     rng = np.random.default_rng(9)

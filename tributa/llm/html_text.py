@@ -5,9 +5,10 @@ tags, classes and ids. Tokens that occur equally often on the same pages have th
 same occurrence vector and form an equivalence class; a class that most pages of the
 host share belongs to the host's template, and classes nest as their paths do. What
 the template leaves open are slots. The slot that holds the article is the template
-element with the article's own markup, or else the deepest one with most of the
-host's running text. Elements whose text hardly changes from page to page are part
-of the template, not of the article.
+element with the article's own markup, or else the smallest one with nearly all of the
+host's running text. Everything in the slot belongs to the article, also what recurs on
+every page, such as subheadings. Where nothing marks the article, text beside the slot
+(a headline, a lead) belongs to it too, unless it is a menu or the same on all pages.
 
 A vector is kept as a sum of hashes, one for each page and count, so tokens are
 compared by plain grouped sums and a host with a third of all pages is summed in
@@ -47,6 +48,11 @@ FURNITURE = re.compile(
 )
 ARTICLE_NAMES = re.compile(r"(?:^|[-_ ])(?:article|articlebody|content|entry|post|story)(?:$|[-_ ])")
 
+#: Share of a host's running text that an unmarked slot holds at least.
+NEARLY_ALL = 0.9
+#: Elements that are parts of an article, never all of it.
+_LEAF = re.compile(r"/(?:p|h\d|li|td)(?:\.[^/]*)?$")
+
 _TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -70,7 +76,7 @@ def _opened(parent: Element, tag: str, attributes: str) -> Element:
     elif names and tag in ("article", "p"):
         skip = skip or bool(re.search(r"\b(?:comments?|reply|advert|ads?|teaser|related)\b", names))
     own = 3 if tag == "article" else 2 if tag == "main" or "main" in names.split() else 1 if ARTICLE_NAMES.search(names) else 0
-    path = f"{parent.path}/{tag}" + ("." + re.sub(r"\d+", "0", names).replace(" ", ".") if names else "")
+    path = f"{parent.path}/{tag}" + ("." + re.sub(r"\d+", "0", names).replace(" ", ".").replace("/", "-") if names else "")
     return Element(tag, path, skip, parent.linked or tag == "a", max(parent.rank, own))
 
 
@@ -153,58 +159,92 @@ def element_tokens(pages: DataFrame) -> DataFrame:
     return pages.select("host", "html").mapInArrow(read, kinds)
 
 
+def article_slots(members: list) -> tuple[list[str], list[str]]:
+    """The paths of the article's slot, and those of template text, from one host's template elements.
+
+    A member has ``path, rank, chars`` and ``same``, which is true if different pages have the same text there.
+    """
+    chars = {m["path"]: m["chars"] for m in members}
+    most = max(chars.values(), default=0)
+    wide = [m for m in members if not _LEAF.search(m["path"])]
+    fixed = {m["path"] for m in members if m["same"]}
+    left = dict(chars)
+    still = 0
+    for path in fixed:
+        above = _ancestors(path)
+        if fixed.isdisjoint(above):
+            still += chars[path]
+            for outer in (path, *above):
+                left[outer] = left.get(outer, 0) - chars[path]
+    if still * 2 >= most:
+        # Mostly the same text: one article on several pages, not a template around different ones.
+        fixed, left, still = set(), chars, 0
+    marked = [m for m in wide if m["rank"] and m["chars"] * 2 > most]
+    if marked:
+        return [max(marked, key=lambda m: (m["rank"], -m["path"].count("/"), m["path"]))["path"]], sorted(fixed)
+    full = [m["path"] for m in wide if left[m["path"]] >= NEARLY_ALL * (most - still) > 0]
+    if not full:
+        return [], sorted(fixed)
+    slot = max(full, key=lambda path: (path.count("/"), path))
+    inside = [path for path in chars if path.rpartition("/")[0] == slot]
+    if any(_LEAF.search(path) and left[path] > 0 for path in inside):
+        return [slot], sorted(fixed)
+    # The article lies in several blocks; menus and template text may lie between them.
+    return [path for path in inside if left[path] > 0 or _LEAF.search(path)] or [slot], sorted(fixed)
+
+
+def _ancestors(path: str) -> list[str]:
+    return [path[:at] for at, c in enumerate(path) if c == "/" and at]
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host, slot, fixed``: the path of the host's article slot, and paths whose text stays the same."""
+    """``host, slots, fixed``: the paths of the host's article slot, and paths of text that belongs to the template."""
     tokens = element_tokens(pages).groupBy("host", "path").agg(
         F.max("rank").alias("rank"),
         F.count("*").alias("pages"),
         F.sum("chars").alias("chars"),
         F.sum(F.xxhash64("page", "occurs").cast("decimal(20,0)")).alias("vector"),
-        F.approx_count_distinct("page").alias("kinds"),
-        F.approx_count_distinct("text_key").alias("texts"),
+        ((F.min("page") != F.max("page")) & (F.min("text_key") == F.max("text_key"))).alias("same"),
     )
     # A class is valid if most pages of the host have it; then each of its elements is part of the template.
-    classes = tokens.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.max("chars").alias("chars"), F.collect_list(F.struct("path", "rank", "chars", "kinds", "texts")).alias("members"))
-    host = Window.partitionBy("host")
-    nested = (
-        classes.withColumn("most", F.max("pages").over(host))
-        .withColumn("all_chars", F.max("chars").over(host))
-        .filter(F.col("pages") * 2 > F.col("most"))
-        .select("host", "all_chars", F.explode("members").alias("m"))
-        .select("host", "all_chars", "m.*")
-    )
-    depth = F.size(F.split("path", "/"))
-    # The article's own markup first, its outermost element; without any, the deepest with most of the text.
-    order = F.struct("rank", F.when(F.col("rank") > 0, -depth).otherwise(depth), "path")
-    fits = (F.col("chars") * 2 > F.col("all_chars")) & ~F.col("path").rlike(r"/(?:p|h\d|li|td)(?:\.[^/]*)?$")
-    fixed = (F.col("kinds") >= 8) & (F.col("texts") * 8 <= F.col("kinds"))
-    return nested.groupBy("host").agg(F.max(F.when(fits, order))["path"].alias("slot"), F.collect_set(F.when(fixed, F.col("path"))).alias("fixed"))
+    classes = tokens.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.collect_list(F.struct("path", "rank", "chars", "same")).alias("members"))
+    valid = classes.withColumn("most", F.max("pages").over(Window.partitionBy("host"))).filter(F.col("pages") * 2 > F.col("most"))
+    chosen = F.udf(lambda members: article_slots(members), "slots array<string>, fixed array<string>")
+    return valid.groupBy("host").agg(F.flatten(F.collect_list("members")).alias("members")).select("host", chosen("members").alias("t")).select("host", "t.*")
 
 
-def main_text(html: str | None, slot: str | None, fixed: set[str]) -> str:
+def main_text(html: str | None, slots: set[str], fixed: set[str]) -> str:
     """The blocks of the article, joined by an empty line."""
     by_rank: dict[int, list[str]] = {}
     in_slot: list[str] = []
+    with_slot: list[str] = []
+    marked = False
     for stack, text, links in blocks(html or ""):
-        if any(e.path in fixed for e in stack):
-            continue
-        if slot and any(e.path == slot for e in stack):
+        holder = next((e for e in stack if e.path in slots), None)
+        if holder:
             in_slot.append(text)
+            marked = marked or holder.rank > 0
+        elif not stack[-1].rank and any(e.path in fixed for e in stack):
+            continue
+        if holder or links * 2 <= len(text) or any(e.tag == "h1" for e in stack):
+            with_slot.append(text)
         for rank in range(stack[-1].rank + 1):
             by_rank.setdefault(rank, []).append(text)
-    return "\n\n".join(in_slot or by_rank.get(max(by_rank, default=0), []))
+    if in_slot:
+        return "\n\n".join(in_slot if marked else with_slot)
+    return "\n\n".join(by_rank.get(max(by_rank, default=0), []))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id, url, html``)."""
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    rows = pages.join(host_templates(pages), "host", "left").select("page_id", "url", "html", "slot", "fixed")
+    rows = pages.join(host_templates(pages), "host", "left").select("page_id", "url", "html", "slots", "fixed")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slots, fixed = batch.column(3).to_pylist(), batch.column(4).to_pylist()
-            texts = [main_text(h.as_py(), s, set(f or ())) for h, s, f in zip(batch.column(2), slots, fixed, strict=True)]
+            texts = [main_text(h.as_py(), set(s or ()), set(f or ())) for h, s, f in zip(batch.column(2), slots, fixed, strict=True)]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kinds = dict(rows.dtypes)
