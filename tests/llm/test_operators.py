@@ -265,6 +265,21 @@ def test_nearest_of_many_equal_vectors():
     assert np.mean(shares[20:]) >= 0.9
 
 
+def test_links_beside_many_equal_vectors():
+    rng = np.random.default_rng(6)
+    matrix = rng.normal(size=(3000, 16))
+    equal = rng.permutation(3000)[:1000]
+    matrix[equal] = matrix[equal[0]]
+    pairs = np.setdiff1d(np.arange(3000), equal)[:200]
+    matrix[pairs[::2]] = matrix[pairs[1::2]] + 0.01
+    unit = matrix / np.linalg.norm(matrix, axis=1)[:, None]
+    ids = np.arange(3000)
+    found = np.zeros(3000, dtype=int)
+    for r in pa.Table.from_batches(near_vectors.link_search(0.95)(ids, matrix)(ids, matrix)).to_pylist():
+        found[r["vec_id"]] += r["links"]
+    assert found.tolist() == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert mixing.mix_sources(none)[1].count() == sharding.shard_documents(none).count() == packing.pack_documents(none).count() == 0

@@ -7,10 +7,12 @@ and out. A search enters at the top, walks to the nearest vector of each layer,
 the bottom keeps a beam of the best vectors seen, following their links until none is
 better. Blocks of queries take these steps together, as array operations.
 
-Before it answers, each graph is audited: the links of some of its own vectors are
-counted exactly, and the beam is widened until the search finds nearly all of them.
-A query whose beam is filled with links is searched again with a wider one, so large
-groups are counted in full. Every two shards meet: the graph of one answers the vectors
+Before it answers, each graph is audited: the links of its own vectors are counted
+exactly, and the beam is widened until the search finds nearly all links of a vector,
+on average over vectors with few links and over those with many. A query whose beam is
+filled with links is searched again with a wider one. Where a beam would hold a good part
+of the shard, the query is compared with every vector of it instead, so large groups are
+counted in full, and so are links that the graph does not lead to. Every two shards meet: the graph of one answers the vectors
 of the other, and a link counts for both its ends. A shard reports how many links each
 vector has there, and of the links themselves only what joins groups not yet joined,
 which is at most one for each vector. Connected groups come from those.
@@ -39,6 +41,8 @@ THINNING = 16
 FIRST_BEAM = 16
 AUDITED = 256
 LEAST_RECALL = 0.99
+#: A beam holds at most one in so many of a shard's vectors; beyond that, comparing all of them is less work.
+WIDEST_BEAM = 16
 
 
 def _layer_links(matrix: np.ndarray, members: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -164,23 +168,34 @@ def link_search(least: float) -> Callable:
         def linked(queries: np.ndarray, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             """``(query numbers, vector numbers)`` of likely links, with wider beams where one was full of links."""
             left = np.arange(len(queries))
-            while len(left):
-                beam = min(beam, len(ids))
+            while len(left) and beam * WIDEST_BEAM <= len(ids):
                 block = max(1, min(384, 2_000_000 // (beam * 12)))
                 again = []
                 for at in range(0, len(left), block):
                     some = left[at : at + block]
                     found, scores = graph.search(queries[some], beam)
-                    full = (scores.min(axis=1) >= margin) & (beam < len(ids))
+                    full = scores.min(axis=1) >= margin
                     again.append(some[full])
                     q, p = np.nonzero((scores >= margin) & ~full[:, None])
                     yield some[q], found[q, p]
                 left, beam = np.concatenate(again), beam * 4
-
-        sample = np.random.default_rng(1).permutation(len(ids))[:AUDITED]
-        true = int((graph.matrix[sample] @ graph.matrix.T >= margin).sum())
+            for at in range(0, len(left), 256):
+                some = left[at : at + 256]
+                q, v = np.nonzero(queries[some] @ graph.matrix.T >= margin)
+                yield some[q], v
+
+        def recall(sample: np.ndarray, beam: int) -> float:
+            """The share of its links that a vector of the sample finds, on average; itself does not count."""
+            found = np.zeros(len(sample))
+            for q, v in linked(graph.matrix[sample], beam):
+                found += np.bincount(q[v != sample[q]], minlength=len(sample))
+            return float((found / true[sample]).mean()) if len(sample) else 1.0
+
+        true = np.concatenate([(graph.matrix[at : at + 256] @ graph.matrix.T >= margin).sum(axis=1) for at in range(0, len(ids), 256)]) - 1
+        order = np.random.default_rng(1).permutation(len(ids))
+        samples = [order[(true[order] > 0) & (true[order] < FIRST_BEAM)][:AUDITED], order[true[order] >= FIRST_BEAM][:AUDITED]]
         beam = FIRST_BEAM
-        while beam < len(ids) and sum(len(q) for q, _ in linked(graph.matrix[sample], beam)) < LEAST_RECALL * true:
+        while beam * WIDEST_BEAM <= len(ids) and min(recall(sample, beam) for sample in samples) < LEAST_RECALL:
             beam *= 2
 
         def answer(query_ids: np.ndarray, queries: np.ndarray) -> Iterator[pa.RecordBatch]:
