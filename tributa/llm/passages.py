@@ -1,9 +1,8 @@
-"""Removing repeated passages, by level-wise doubling of window lengths.
+"""Removing repeated passages, by doubling the length of the windows compared.
 
 A passage is a window of consecutive words whose sequence also starts somewhere else.
-Short windows are tested first, and only where they repeat are they extended to twice
-the length, until the passage's own length is reached or no candidate is left. On a
-short level one word run stands for many windows: the one with the smallest hash in
+Windows of half the length are tested first, and only where they repeat is the whole
+length compared. On the short level one word run stands for many windows: the one with the smallest hash in
 each full window. Equal windows choose equal runs, so a window whose run occurs once
 in the corpus cannot repeat, and about one run in ten words is compared.
 
