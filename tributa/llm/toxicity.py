@@ -1,11 +1,11 @@
-"""Toxicity scores from a weighted finite-state pattern grammar over clauses.
+"""Toxicity scores from weighted word patterns in clauses.
 
 Words are tagged as insult, threat, target, negation or reported speech. The word
 lists below are a start; most insults are learned, as word beginnings that labelled
 documents show to mark toxic texts, so inflected forms and other languages follow.
-Small transducers read a clause's tags from left to right and are composed into one
-machine: its state keeps what came before (a target, a negation, a speech verb), and
-an insult or threat read in that state outputs one matched pattern. A document's
+A clause's tags are read once from left to right. What came before (a target, a
+negation, a speech verb) decides which pattern an insult or threat counts as; what
+comes after it does not. Less certain learned words count the same anywhere. A document's
 score is logistic in its numbers of matched patterns, so ``not an idiot`` and ``they
 called him an idiot`` weigh as much as labelled documents show, not as much as the
 word alone.
@@ -38,7 +38,7 @@ TARGETS = ["you", "your", "you're", "he", "she", "they", "them", "tú", "usted",
 NEGATIONS = ["not", "never", "no", "isn't", "aren't", "nunca", "jamás", "pas", "jamais", "nicht", "kein", "keine", "nie"]
 SPEECH = ["said", "says", "called", "wrote", "quoted", "dijo", "llamó", "dit", "appelé", "sagte", "nannte"]
 
-#: What the composed machine outputs for a matched clause, with starting weights.
+#: What an insult or threat can count as, with starting weights.
 PATTERNS = {"insult": 3.0, "aimed_insult": 4.0, "negated": 1.0, "reported": 1.0, "threat": 3.0, "doubtful": 1.0}
 BASE_WEIGHT = -3.0
 #: Counts above this are all the same to the score.
@@ -89,7 +89,7 @@ def learned_stems(labelled: DataFrame) -> dict[str, bool]:
 
 
 class ClauseGrammar:
-    """The composed transducers, and a search that finds the clauses worth reading."""
+    """The words by role, and a search that finds the clauses worth reading."""
 
     def __init__(self, stems: dict[str, bool]) -> None:
         import ahocorasick
@@ -108,7 +108,7 @@ class ClauseGrammar:
         return ("i" if any(known) else "maybe") if known else None
 
     def read(self, clause: str) -> Iterator[str]:
-        """The patterns that the machine outputs over one clause."""
+        """The patterns found in one clause."""
         aimed = negated = reported = False
         for match in _TOKEN.finditer(clause):
             role = self.role(match[0])
