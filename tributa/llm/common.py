@@ -43,6 +43,16 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def labelled_texts(documents: DataFrame, known: DataFrame, most: int) -> DataFrame:
+    """``text, label`` of at most ``most`` labelled documents, from ``known`` (``doc_id, label`` 0 or 1, unique ids).
+
+    The ids are chosen first, by a hash, and are few enough to send to every task, so no
+    text moves but those of the chosen documents.
+    """
+    chosen = known.filter(F.col("label").isin(0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", F.col("label").cast("int").alias("label"))), "doc_id").select("text", "label")
+
+
 @lru_cache(maxsize=4)
 def _powers(multiplier: int, size: int) -> np.ndarray:
     out = np.full(size, multiplier, dtype=np.uint64)
