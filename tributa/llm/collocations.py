@@ -2,10 +2,11 @@
 
 A phrase is a few consecutive words with no punctuation or line end between them. One that
 is frequent in the corpus is frequent in at least one of its shards, if the support is
-lowered in proportion to their number. So each shard is mined completely, on hashes: first
-its words, then the phrases made of frequent words only. The union of what the shards found
-frequent is a bitmap of fixed size. A second pass counts the phrases in it over the whole
-corpus, now as text, which is exact: whatever the bitmap holds by chance drops out.
+lowered in proportion to their number. So each shard is mined completely, for phrases made
+of frequent words only. The union of what the shards found frequent is counted over the
+whole corpus. Up to here phrases are hashes and the results bitmaps of fixed size. What is
+frequent is then counted as text, which is exact: whatever a bitmap holds by chance drops
+out.
 
 A shard has a tenth of the tasks and any number of buckets by hash, so it never has to fit
 one task, and tasks add up equal phrases before they send them.
@@ -25,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributa.llm.common import mixed, staged, table, text_slices, window_hashes, word_bounds, word_hashes
+from tributa.llm.common import discard, mixed, staged, table, text_slices, window_hashes, word_bounds, word_hashes
 
 SHARDS = 10
 #: Size of the bitmap of phrases to count: 2**27 bits are 16 MB. A fuller one only lets more phrases be counted.
@@ -94,19 +95,22 @@ def summed(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return values[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def locally_frequent(texts: DataFrame, lengths: range, support: int, words: np.ndarray | None = None) -> np.ndarray:
+def frequent_phrases(
+    texts: DataFrame, lengths: range, support: int, shards: int = 1, words: np.ndarray | None = None, candidates: np.ndarray | None = None
+) -> np.ndarray:
     """A bitmap of the phrases of these lengths that are frequent in at least one shard.
 
-    ``words`` is the bitmap for single words; phrases with others are not counted.
+    ``words`` and ``candidates`` are bitmaps too: phrases with other words, and other phrases, are not counted.
     """
     spark = texts.sparkSession
-    least = -(-support // SHARDS)
+    least = -(-support // shards)
     # A power of two, so that each bucket has its own part of the bitmap.
     depth = min(BITS - 10, (4 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
-    known = spark.sparkContext.broadcast(words)
+    known = spark.sparkContext.broadcast((words, candidates))
+    by_words, by_phrase = words is not None, candidates is not None
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() % SHARDS
+        shard = TaskContext.get().partitionId() % shards
         held: list[np.ndarray] = []
 
         def flush() -> pa.RecordBatch:
@@ -121,14 +125,17 @@ def locally_frequent(texts: DataFrame, lengths: range, support: int, words: np.n
             for bucket, (a, b) in enumerate(zip([0, *bounds], [*bounds, len(hashes)], strict=True)):
                 if a < b:
                     often = counts[a:b] > 1
-                    rows.append((bucket * SHARDS + shard, short[a:b][~often].tobytes(), short[a:b][often].tobytes(), counts[a:b][often].tobytes()))
+                    rows.append((bucket * shards + shard, short[a:b][~often].tobytes(), short[a:b][often].tobytes(), counts[a:b][often].tobytes()))
             types = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
             return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["part", "once", "often", "counts"])
 
         for phrases, _ in read_phrases(batches):
-            if known.value is not None:
-                phrases.leave_out_rare_words(known.value)
-            held += [found for _, found in map(phrases.of, lengths) if len(found)]
+            if by_words:
+                phrases.leave_out_rare_words(known.value[0])
+            found = [hashes for _, hashes in map(phrases.of, lengths)]
+            if by_phrase:
+                found = [hashes[listed(hashes, known.value[1])] for hashes in found]
+            held += [hashes for hashes in found if len(hashes)]
             if sum(map(len, held)) >= HELD:
                 yield flush()
                 held = []
@@ -142,7 +149,7 @@ def locally_frequent(texts: DataFrame, lengths: range, support: int, words: np.n
             phrases, times = summed(np.concatenate(values), np.concatenate(counts))
             bits = np.zeros(1 << (BITS - depth), dtype=bool)
             bits[phrases[times >= least] >> np.uint32(32 - BITS + depth)] = True
-            return pa.record_batch([pa.array([part // SHARDS], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["bucket", "bits"])
+            return pa.record_batch([pa.array([part // shards], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], ["bucket", "bits"])
 
         for batch in batches:
             for own, once, often, times in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -165,8 +172,10 @@ def locally_frequent(texts: DataFrame, lengths: range, support: int, words: np.n
     sent = texts.mapInArrow(mine, "part int, once binary, often binary, counts binary")
     by_shard = sent.repartition("part").sortWithinPartitions("part").mapInArrow(frequent, "bucket int, bits binary")
     out = np.zeros((1 << depth, (1 << (BITS - depth)) // 8), dtype=np.uint8)
-    for row in by_shard.repartition("bucket").mapInArrow(union, "bucket int, bits binary").toLocalIterator():
+    found = staged(by_shard.repartition("bucket").mapInArrow(union, "bucket int, bits binary"), "collocations_bits")
+    for row in found.toLocalIterator():
         out[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
+    discard(found)
     return out.ravel()
 
 
@@ -246,9 +255,11 @@ def collocations(documents: DataFrame, longest: int = 4, support: int = 30, cont
     """
     language = F.coalesce("lang", F.lit("und"))
     texts = documents.select(language.alias("lang"), F.xxhash64(language).alias("code"), "text")
-    words = locally_frequent(texts, range(1, 2), support)
-    candidates = locally_frequent(texts, range(2, longest + 1), support, words)
-    counted = staged(phrase_counts(texts, longest, words, candidates).filter(f"words = 0 or n >= {support}"), "collocations")
+    lengths = range(2, longest + 1)
+    words = frequent_phrases(texts, range(1, 2), support)
+    candidates = frequent_phrases(texts, lengths, support, SHARDS, words)
+    frequent = frequent_phrases(texts, lengths, support, 1, words, candidates)
+    counted = staged(phrase_counts(texts, longest, words, frequent).filter(f"words = 0 or n >= {support}"), "collocations")
     ranked = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = score_phrases(counted, longest, contained).withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= most)
     totals = counted.filter("words = 0").select("lang", "n")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,10 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Texts are hashed in slices of about so many bytes, which bounds a task's memory.
 SLICE_BYTES = (1 << 20) - 64
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Where the tables lie that this process staged.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _WORD_MULTIPLIER = 0xD6E8FEB86659FD93 | 1
 
@@ -36,11 +41,27 @@ def staged(df: DataFrame, job: str) -> DataFrame:
 
     Later steps then start from files that every executor sees: a lost executor
     never repeats the work before this point, and rows whose order or numbering
-    came from one run of a task stay as they were.
+    came from one run of a task stay as they were. The step's shuffle files go once
+    its table is written, as nothing reads them again.
     """
-    path = f"{new_run_dir(df.sparkSession, job)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, job)}/rows"
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``staged`` returned and that no later step reads."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def labelled_texts(documents: DataFrame, known: DataFrame, most: int) -> DataFrame:
@@ -162,7 +183,9 @@ def components(links: DataFrame) -> DataFrame:
         near = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = near.groupBy(F.col("u").alias("v")).agg(F.least(F.min("v"), F.first("u")).alias("m"))
         moved = staged(edges.join(least, "v").select("u", F.col("m").alias("v")).distinct(), "components")
+        discard(edges)
         least = moved.groupBy("u").agg(F.min("v").alias("m"))
         joined = moved.join(least, "u")
         lifted = joined.filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = staged(joined.select("u", F.col("m").alias("v")).unionByName(lifted).distinct(), "components")
+        discard(moved)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributa.llm.common import components, staged, table, text_slices, window_hashes, word_bounds, word_hashes
+from tributa.llm.common import components, discard, staged, table, text_slices, window_hashes, word_bounds, word_hashes
 
 #: Shingles that come last in the order: at most so many, chosen by their count.
 FREQUENT = 1 << 18
@@ -161,6 +161,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         .select("doc", F.col("set_key"), F.col("n_shingles").alias("n"), F.xxhash64("prefix").alias("prefix_key"), "prefix")
     )
     sets = staged(sets, "jaccard_sets")
+    slim = staged(signed.drop("prefix"), "jaccard_keys")
+    discard(signed)
+    signed = slim
     groups = sets.groupBy("prefix_key", "n").agg(F.min("doc").alias("grp"), F.first("prefix").alias("prefix"))
     postings = groups.select("grp", "n", F.posexplode("prefix").alias("place", "shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("lists"), F.min(F.struct("place", "grp", "n")).alias("pivot")).filter("lists > 1")
@@ -199,6 +202,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     right = placed.select(F.col("grp").alias("h"), F.col("doc").alias("b"), F.col("component").alias("cb"))
     rest = pairs.join(left, "g").join(right, "h").filter("ca != cb and (g != h or a < b)").select("a", "b").distinct()
     more = verified(_plausible(rest, sets, percent), texts, words, percent)
+    discard(texts, postings, placed)
     final = components(links.unionByName(more))
 
     by_set = sets.select("set_key", F.col("n").alias("n_shingles"), "doc").join(final.withColumnRenamed("id", "doc"), "doc", "left")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributa.llm.common import byte_codes, running_hash, span_hash, staged, table, text_slices
+from tributa.llm.common import byte_codes, discard, running_hash, span_hash, staged, table, text_slices
 from tributa.llm.repeats import Places, copies_by_text, keyed_texts, lowest_places, repeated_places
 
 RUN = 16
@@ -206,6 +206,7 @@ def remove_repeats(documents: DataFrame, least: int = 50, keep: Sequence[str] =
     spans = pieces.repartition("run").sortWithinPartitions("run").mapInArrow(_search(least), "key long, start long, end long")
     by_text = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     by_text = staged(copies.join(by_text, "key", "left"), "strings_spans")
+    discard(runs, copies)
     copy = F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False))
     marked = rows.join(by_text, "key").select(
         "doc_id", "text", copy.alias("copy"), F.when(F.col("doc_id").isNotNull(), F.col("spans.start")).alias("start"), F.col("spans.end").alias("end"), *keep
