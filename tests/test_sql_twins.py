@@ -11,7 +11,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, duck_for, sf_dir
 from tributa import jobs
-from tributa.plans import deaccumulation, filings, freight, header_load, headers, ledger, payment_plans, returns, withholdings
+from tributa.plans import deaccumulation, filings, freight, header_load, headers, ledger, payment_plans, reconciliation, returns, revenue, withholdings
 
 TWINS = [
     ("withholding_ids", jobs.withholding_ids, withholdings.WITHHOLDING_IDS_SQL),
@@ -66,7 +66,16 @@ TWINS = [
     ("ledger_stream_balance", jobs.ledger_stream_balance, ledger.LEDGER_BALANCE_SQL),
     ("freight_stream_kpis", jobs.freight_stream_kpis, freight.FREIGHT_KPIS_SQL),
     ("filing_stream_load", jobs.filing_stream_load, header_load.LOAD_RETURN_HEADERS_SQL),
-    ("return_lines_stream_deaccumulate", jobs.return_lines_stream_deaccumulate, deaccumulation.DEACCUMULATE_RETURNS_SQL),]
+    ("return_lines_stream_deaccumulate", jobs.return_lines_stream_deaccumulate, deaccumulation.DEACCUMULATE_RETURNS_SQL),
+    ("accrued_interest", jobs.accrued_interest, ledger.ACCRUED_INTEREST_SQL),
+    ("revenue_development", jobs.revenue_development, revenue.REVENUE_DEVELOPMENT_SQL),
+    ("ledger_plan_reconciliation", jobs.ledger_plan_reconciliation, payment_plans.LEDGER_PLAN_RECONCILIATION_SQL),
+    ("taxpayer_period_status", jobs.taxpayer_period_status, reconciliation.TAXPAYER_PERIOD_STATUS_SQL),
+    ("withholding_claims", jobs.withholding_claims, reconciliation.WITHHOLDING_CLAIMS_SQL),
+    ("declared_vs_posted_tax", jobs.declared_vs_posted_tax, reconciliation.DECLARED_VS_POSTED_TAX_SQL),
+    ("inspected_without_return", jobs.inspected_without_return, reconciliation.INSPECTED_WITHOUT_RETURN_SQL),
+    ("cumulative_base_variation", jobs.cumulative_base_variation, returns.CUMULATIVE_BASE_VARIATION_SQL),
+]
 
 DATASETS = ["odd", "sf0.01"]
 

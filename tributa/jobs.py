@@ -20,7 +20,9 @@ from tributa.plans import (
     ledger,
     models,
     payment_plans,
+    reconciliation,
     returns,
+    revenue,
     runs,
     withholdings,
 )
@@ -308,6 +310,22 @@ def load_then_deaccumulate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def monthly_revenue_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly close: load filings, de-accumulate lines, then total base and tax per month and activity group."""
+    t = Tables(spark, tables_dir)
+    return runs.run_monthly_close(
+        spark,
+        _state_root(spark, "monthly_revenue_close"),
+        records=t["disquete_registros"],
+        personas=t["personas"],
+        calendar=t["tbl_vencimientos"],
+        initial_cabecera=t["cabecera_dj"],
+        initial_queue=t["transacciones_proceso"],
+        initial_lines=t["detalle_dj"],
+        run_ts=runs.run_timestamp(),
+    )
+
+
 def ordered_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending cumulative-regime lines in de-accumulation work order."""
     t = Tables(spark, tables_dir)
@@ -434,3 +452,50 @@ def deaccumulation_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def withholding_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Taxpayer ids of the withholdings snapshot, repeats kept."""
     return withholdings.withholding_ids(Tables(spark, tables_dir)["snap_detalle_retenciones"])
+
+
+def accrued_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interest on overdue obligations, with payments lowering the balance from their own day."""
+    return ledger.accrued_interest(Tables(spark, tables_dir)["cuentas_corrientes_detalle"])
+
+
+def revenue_development(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each period's determined tax builds up, month by month."""
+    return revenue.revenue_development(Tables(spark, tables_dir)["cabecera_dj"])
+
+
+def ledger_plan_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger debt that each plan obligation refinances, beside the plans' amounts."""
+    t = Tables(spark, tables_dir)
+    return payment_plans.ledger_plan_reconciliation(
+        t["detalle_planes_vencimientos"], t["detalle_planes_origen"], t["cuentas_corrientes_detalle"]
+    )
+
+
+def taxpayer_period_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State of the latest amendment of every taxpayer period."""
+    t = Tables(spark, tables_dir)
+    return reconciliation.taxpayer_period_status(t["cabecera_dj"], t["transacciones_proceso"], t["detalle_dj"])
+
+
+def withholding_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Withholdings deducted in returns beside the withholdings snapshot."""
+    t = Tables(spark, tables_dir)
+    return reconciliation.withholding_claims(t["cabecera_dj"], t["snap_detalle_retenciones"])
+
+
+def declared_vs_posted_tax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxpayer periods whose declared tax is not the debt posted in the ledger."""
+    t = Tables(spark, tables_dir)
+    return reconciliation.declared_vs_posted_tax(t["cabecera_dj"], t["cuentas_corrientes_detalle"])
+
+
+def inspected_without_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carriers inspected in months for which they filed no return."""
+    t = Tables(spark, tables_dir)
+    return reconciliation.inspected_without_return(t["tbl_relevamiento_pesado"], t["cabecera_dj"])
+
+
+def cumulative_base_variation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-to-date base of every line beside the previous period's."""
+    return returns.cumulative_base_variation(Tables(spark, tables_dir)["detalle_dj"])

@@ -324,3 +324,68 @@ SELECT cuit, clave_imponible, anio,
   count(*) AS movimientos
 FROM cuentas_corrientes_detalle GROUP BY cuit, clave_imponible, anio
 """
+
+
+def accrued_interest(ledger: DataFrame, cutoff: dt.date = dt.date(2027, 1, 1), daily_rate: str = "0.001") -> DataFrame:
+    """Simple interest on every obligation's positive balances, day by day up to ``cutoff``.
+
+    A debt counts from the day after it falls due, a payment from its own day. The
+    balance is a step function, so it is kept as dated changes: their running sum
+    holds until the next change, and each step is multiplied by its days. No row
+    per day is made. Changes are added up per day first, so an obligation has at
+    most one row a day in its window, however many movements it has.
+    """
+    rows = ledger.filter(F.col("numero_obligacion_impuesto").isNotNull() & F.col("concepto_cta_cte").isin(DEBT, PAYMENT))
+    is_debt = F.col("concepto_cta_cte") == DEBT
+    due = F.date_add(F.coalesce("fecha_vencimiento", "fecha_movimiento").cast("date"), 1)
+    paid = F.coalesce("fecha_movimiento_pago", "fecha_movimiento").cast("date")
+    changes = (
+        rows.select(
+            "numero_obligacion_impuesto",
+            F.when(is_debt, due).otherwise(paid).alias("dia"),
+            F.coalesce(F.when(is_debt, F.col("debitos")).otherwise(F.col("creditos")), F.lit(0)).alias("cambio"),
+        )
+        .filter(F.col("dia") < F.lit(cutoff))
+        .groupBy("numero_obligacion_impuesto", "dia")
+        .agg(F.sum("cambio").alias("cambio"))
+    )
+    in_order = Window.partitionBy("numero_obligacion_impuesto").orderBy("dia")
+    steps = changes.select(
+        "numero_obligacion_impuesto",
+        F.sum("cambio").over(in_order).cast("decimal(26,2)").alias("saldo"),
+        F.date_diff(F.lead("dia", 1, cutoff).over(in_order), "dia").alias("dias"),
+        "cambio",
+    )
+    owed = F.col("saldo") > 0
+    balance_days = F.sum(F.when(owed, F.col("saldo") * F.col("dias")).cast("decimal(30,2)"))
+    return (
+        steps.groupBy("numero_obligacion_impuesto")
+        .agg(
+            F.sum(F.when(owed, F.col("dias"))).cast("int").alias("dias"),
+            F.round(balance_days.cast("decimal(30,2)") * F.lit(daily_rate).cast("decimal(7,6)"), 2).cast("decimal(28,2)").alias("interes"),
+            F.sum("cambio").cast("decimal(26,2)").alias("saldo"),
+        )
+        .filter(F.col("dias") > 0)
+    )
+
+
+ACCRUED_INTEREST_SQL = """
+WITH movements AS (
+  SELECT numero_obligacion_impuesto AS o,
+    CASE WHEN concepto_cta_cte = 100 THEN coalesce(fecha_vencimiento, fecha_movimiento)::DATE + 1
+         ELSE coalesce(fecha_movimiento_pago, fecha_movimiento)::DATE END AS d,
+    coalesce(CASE WHEN concepto_cta_cte = 100 THEN debitos ELSE creditos END, 0) AS amount
+  FROM cuentas_corrientes_detalle
+  WHERE numero_obligacion_impuesto IS NOT NULL AND concepto_cta_cte IN (100, 200)
+), days AS (
+  SELECT o, unnest(generate_series(min(d)::TIMESTAMP, TIMESTAMP '2026-12-31', INTERVAL 1 DAY))::DATE AS d
+  FROM movements GROUP BY o
+), changes AS (
+  SELECT o, d, sum(amount) AS amount FROM movements GROUP BY o, d
+), balances AS (
+  SELECT days.o, days.d, sum(coalesce(amount, 0)) OVER (PARTITION BY days.o ORDER BY days.d)::DECIMAL(26,2) AS saldo
+  FROM days LEFT JOIN changes USING (o, d)
+)
+SELECT o, count(*) FILTER (saldo > 0), round(sum(saldo) FILTER (saldo > 0) * 0.001, 2), arg_max(saldo, d)
+FROM balances GROUP BY o HAVING count(*) FILTER (saldo > 0) > 0
+"""

@@ -87,6 +87,103 @@ def payment_plan_credits(
     )
 
 
+#: Debt sets up to this size are compared through their subsets, of which there are at most 255.
+SMALL_SET = 8
+
+
+def amounts_sharing_a_member(sets: DataFrame) -> DataFrame:
+    """For each set of ``(deudas, importe)``: the amounts of all sets that share a member with it, itself included.
+
+    Sets that share several members must count once, and one member may be in very
+    many sets, so pairs of sets are not made. Instead every set adds its amount to
+    each of its subsets. A set then adds up what its own subsets received, those of
+    odd size counting for it and those of even size against it, which leaves each
+    sharing set exactly once (inclusion and exclusion). Sets over ``SMALL_SET``
+    members have too many subsets; they are rare, and are paired with the sets they meet.
+    """
+    small, large = sets.filter(F.size("deudas") <= SMALL_SET), sets.filter(F.size("deudas") > SMALL_SET)
+    subsets = F.expr(
+        "filter(aggregate(deudas, array(cast(array() as array<bigint>)), (found, d) -> concat(found, transform(found, s -> concat(s, array(d))))),"
+        " s -> size(s) > 0)"
+    )
+    parts = small.select("deudas", "importe", F.explode(subsets).alias("parte"))
+    received = parts.groupBy("parte").agg(F.sum("importe").alias("recibido"))
+    sign = F.when(F.size("parte") % 2 == 1, F.col("recibido")).otherwise(-F.col("recibido"))
+    among_small = parts.join(received, "parte").groupBy("deudas").agg(F.sum(sign).alias("creditos"))
+
+    wide = large.select(F.col("deudas").alias("grandes"), F.col("importe").alias("importe_grandes"), F.explode("deudas").alias("deuda"))
+    met = wide.join(sets.select("deudas", "importe", F.explode("deudas").alias("deuda")), "deuda").drop("deuda").distinct()
+    with_large = met.select("deudas", F.col("importe_grandes").alias("creditos")).unionByName(
+        met.filter(F.size("deudas") <= SMALL_SET).select(F.col("grandes").alias("deudas"), F.col("importe").alias("creditos"))
+    )
+    return among_small.unionByName(with_large).groupBy("deudas").agg(F.sum("creditos").alias("creditos"))
+
+
+def ledger_plan_reconciliation(snapshots: DataFrame, origins: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ledger debt that each plan obligation refinances beside the plan's amount and that of all plans on the same debt.
+
+    Plan obligations that refinance the same debts are grouped before anything is
+    compared. ``excede`` is ``S`` where the plan alone exceeds the debt, ``C`` where
+    only all plans on it together do.
+    """
+    kept = latest_snapshots(snapshots).select(*OBLIGATION_KEY, F.col("importe_plan_facilidad").alias("importe"))
+    plan_obligation = ["plan_facilidad", "numero_obligacion_impuesto"]
+    debts_of = (
+        origins.filter(F.col("numero_obligacion_origen").isNotNull())
+        .groupBy(*plan_obligation)
+        .agg(F.sort_array(F.collect_set("numero_obligacion_origen")).alias("deudas"))
+    )
+    rows = kept.join(debts_of, plan_obligation, "left")
+    sets = rows.filter(F.col("deudas").isNotNull()).groupBy("deudas").agg(F.sum(F.coalesce("importe", F.lit(0))).alias("importe"))
+    balances = (
+        ledger.filter(F.col("numero_obligacion_impuesto").isNotNull() & F.col("concepto_cta_cte").isin(ledger_jobs.DEBT, ledger_jobs.PAYMENT))
+        .groupBy(F.col("numero_obligacion_impuesto").alias("deuda"))
+        .agg(F.sum(F.coalesce(F.when(F.col("concepto_cta_cte") == ledger_jobs.DEBT, F.col("debitos")).otherwise(F.col("creditos")), F.lit(0))).alias("saldo"))
+    )
+    owed = sets.select("deudas", F.explode("deudas").alias("deuda")).join(balances, "deuda").groupBy("deudas").agg(F.sum("saldo").alias("saldo"))
+    compared = rows.join(owed, "deudas", "left").join(amounts_sharing_a_member(sets), "deudas", "left")
+    saldo, creditos = F.col("saldo").cast("decimal(26,2)"), F.col("creditos").cast("decimal(25,2)")
+    return compared.select(
+        *OBLIGATION_KEY,
+        "importe",
+        F.coalesce(F.array_size("deudas"), F.lit(0)).cast("bigint").alias("deudas"),
+        saldo.alias("saldo"),
+        creditos.alias("creditos"),
+        F.when(F.col("importe").isNull() | saldo.isNull(), None)
+        .when(F.col("importe") > saldo, "S")
+        .when(creditos > saldo, "C")
+        .otherwise("N")
+        .alias("excede"),
+    )
+
+
+LEDGER_PLAN_RECONCILIATION_SQL = """
+WITH kept AS (
+  SELECT plan_facilidad, anio, concepto_obligacion, impuesto, numero_cuota, numero_obligacion_impuesto, numero_rectificativa,
+    importe_plan_facilidad AS importe, row_number() OVER () AS id
+  FROM detalle_planes_vencimientos
+  QUALIFY row_number() OVER (
+    PARTITION BY plan_facilidad, anio, concepto_obligacion, impuesto, numero_cuota, numero_obligacion_impuesto, numero_rectificativa
+    ORDER BY fecha_corte DESC NULLS FIRST, importe_plan_facilidad DESC NULLS LAST) = 1
+), debts AS (
+  SELECT DISTINCT id, importe, numero_obligacion_origen AS d
+  FROM kept JOIN detalle_planes_origen o USING (plan_facilidad, numero_obligacion_impuesto)
+  WHERE numero_obligacion_origen IS NOT NULL
+), owed AS (
+  SELECT id, sum(CASE WHEN concepto_cta_cte = 100 THEN coalesce(debitos, 0) ELSE coalesce(creditos, 0) END) AS saldo
+  FROM debts JOIN cuentas_corrientes_detalle l ON l.numero_obligacion_impuesto = d
+  WHERE concepto_cta_cte IN (100, 200) GROUP BY id
+), together AS (
+  SELECT id, sum(coalesce(importe, 0)) AS creditos
+  FROM (SELECT DISTINCT a.id, b.id AS other, b.importe FROM debts a JOIN debts b USING (d)) GROUP BY id
+)
+SELECT plan_facilidad, anio, concepto_obligacion, impuesto, numero_cuota, numero_obligacion_impuesto, numero_rectificativa,
+  importe, (SELECT count(*) FROM debts WHERE debts.id = kept.id), saldo, creditos,
+  CASE WHEN importe IS NULL OR saldo IS NULL THEN NULL WHEN importe > saldo THEN 'S' WHEN creditos > saldo THEN 'C' ELSE 'N' END
+FROM kept LEFT JOIN owed USING (id) LEFT JOIN together USING (id)
+"""
+
+
 def plan_coverage(ledger: DataFrame, credits: DataFrame) -> DataFrame:
     """Ledger balance beside plan credits per account key and year (full outer join).
 

@@ -8,7 +8,7 @@ line still stands.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributa.operators.versions import latest_per_key, previous_values
@@ -25,17 +25,18 @@ RETURN_VARIATION_COLUMNS = [
 ]
 
 
-def latest_lines(detalle: DataFrame) -> DataFrame:
+def latest_lines(detalle: DataFrame, *then: str | Column) -> DataFrame:
     """One row per return line: its highest amendment (NULL lowest).
 
     Ties are broken by the latest filing time, then the largest base, tax and
-    rate, then the remaining columns, so the choice is deterministic.
+    rate, then the largest values of ``then``, then the remaining columns, so the
+    choice is deterministic.
     """
     order = [
-        F.col(c).desc_nulls_last()
+        (F.col(c) if isinstance(c, str) else c).desc_nulls_last()
         for c in [
             "numero_rectificativa", "fecha_presentacion", "base_imponible", "impuesto",
-            "alicuota_declarada", "anticipo_fecha", "anio", "numero_cuota", "cod_grupo",
+            "alicuota_declarada", *then, "anticipo_fecha", "anio", "numero_cuota", "cod_grupo",
             "desc_grupo", "cod_subgrupo", "desc_subgrupo",
         ]
     ]
@@ -65,6 +66,35 @@ def return_variation(detalle: DataFrame) -> DataFrame:
     return with_prev.select(*RETURN_VARIATION_COLUMNS)
 
 
+def cumulative_base_variation(detalle: DataFrame) -> DataFrame:
+    """Year-to-date base of every line beside that of the previous period in its series.
+
+    Previous means the previous row, across missing months and year ends; a NULL
+    base is passed on as NULL, not skipped for an older one.
+    """
+    kept = latest_lines(detalle.repartition(*SERIES_KEY), "base_imponible_art8")
+    order = [F.col("anticipo").asc_nulls_last()]
+    with_prev = previous_values(kept, SERIES_KEY, order, {"base_imponible_art8": "base_imponible_art8_anterior"})
+    return with_prev.select(*LINE_KEY, "base_imponible_art8", "base_imponible_art8_anterior")
+
+
+CUMULATIVE_BASE_VARIATION_SQL = """
+WITH kept AS (
+  SELECT cuit, anticipo, actividad, tipo_contrib, tratamiento, regimen,
+    first(base_imponible_art8 ORDER BY numero_rectificativa DESC NULLS LAST, fecha_presentacion DESC NULLS LAST,
+      base_imponible DESC NULLS LAST, impuesto DESC NULLS LAST, alicuota_declarada DESC NULLS LAST,
+      base_imponible_art8 DESC NULLS LAST) AS art8
+  FROM detalle_dj GROUP BY ALL
+)
+SELECT k.cuit, k.anticipo, k.actividad, k.tipo_contrib, k.tratamiento, k.regimen, k.art8,
+  (SELECT p.art8 FROM kept p
+   WHERE p.cuit = k.cuit AND p.actividad = k.actividad AND p.tipo_contrib = k.tipo_contrib
+     AND p.tratamiento = k.tratamiento AND p.regimen = k.regimen AND p.anticipo < k.anticipo
+   ORDER BY p.anticipo DESC LIMIT 1)
+FROM kept k
+"""
+
+
 def return_variation_deltas(variation: DataFrame) -> DataFrame:
     """Change in base, rate and tax from the previous period, exactly in decimal.
 

@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributa.plans import deaccumulation, header_load
+from tributa.plans import deaccumulation, header_load, revenue
 from tributa.sources.schemas import schema_of
 from tributa.sources.snapshots import latest_version, read_latest, write_snapshot
 
@@ -151,6 +151,18 @@ def run_load_then_deaccumulate(
     )
 
 
+def run_monthly_close(spark: SparkSession, state_root: str, **inputs) -> DataFrame:
+    """Load pending filings, de-accumulate ready lines and total every month; return the totals.
+
+    ``inputs`` are those of ``run_load_then_deaccumulate``. Headers, queue, lines, rejects
+    and totals are all written to ``state_root``, and a further run starts from what is
+    written there. Without new filings it finds nothing to do and gives the same totals.
+    """
+    lines = run_load_then_deaccumulate(spark, state_root, **inputs)
+    totals = revenue.monthly_totals(lines, read_latest(spark, state_root, "cabecera_dj"))
+    return spark.read.schema(schema_of("cierre_mensual")).parquet(write_snapshot(totals, state_root, "cierre_mensual"))
+
+
 def current(spark: SparkSession, state_root: str, table: str, initial: DataFrame | None = None) -> DataFrame:
     """The current snapshot of ``table`` in ``state_root``."""
     return read_latest(spark, state_root, table, initial)

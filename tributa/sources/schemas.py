@@ -113,9 +113,13 @@ _DDL = {
     "snap_detalle_retenciones": (
         "cuit_a string, numero_constancia bigint, anticipo string, fecha_retencion timestamp_ntz, importe_retenido decimal(15,2)"
     ),
-    "snap_detalle_retenciones": "cuit_a string",
+    "detalle_planes_origen": "plan_facilidad bigint, numero_obligacion_impuesto bigint, numero_obligacion_origen bigint",
     # Tables written by the jobs.
     "resultado_carga": "transaccion_afip bigint, estado string, motivo string",
+    "cierre_mensual": (
+        "anio int, numero_cuota int, cod_grupo string, contribuyentes bigint, base_imponible decimal(25,2), "
+        "impuesto decimal(25,2), pendientes bigint"
+    ),
     "rechazos_carga": "transaccion_afip bigint, motivo string, fecha_proceso timestamp_ntz",
     "rechazos_detalle": (
         "cuit string, anticipo string, numero_rectificativa int, actividad string, tipo_contrib string, "
@@ -129,7 +133,7 @@ INPUT_TABLES = (
     "disquete_registros", "transacciones_proceso", "cabecera_dj", "detalle_dj", "personas", "tbl_vencimientos",
     "cuentas_corrientes_detalle", "detalle_planes_vencimientos", "detalle_planes_facilidades",
     "cabecera_planes_facilidades", "tbl_relevamiento_pesado", "tbl_codigos",
-    "snap_detalle_retenciones",
+    "snap_detalle_retenciones", "detalle_planes_origen",
 )
 TABLES = INPUT_TABLES
 
