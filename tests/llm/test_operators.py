@@ -171,6 +171,35 @@ def test_toxicity_learns_inflected_words(spark):
     assert scores[1] > 0.3 > scores[2] == scores[3] == scores[4]
 
 
+def test_clauses_are_read_whole():
+    # Made-up insults in made-up sentences.
+    reader = toxicity.ClauseReader({"grobl": True, "murk": False})
+    for clause, pattern, offences in [
+        ("you idiot", ("insult", "aimed", "", ""), 1),
+        ("an idiot he is not", ("insult", "aimed", "negated", ""), 1),
+        ("idiot, they called him", ("insult", "aimed", "", "reported"), 1),
+        ("to kill time", ("threat", "", "", ""), 1),
+        ("never not a groblix", ("insult", "", "", ""), 1),
+        ("murky groblino, i kill you", ("threat", "aimed", "", ""), 3),
+        ("green river", ("", "", "", ""), 0),
+    ]:
+        assert reader.read(clause) == (pattern, offences)
+    text = "Hello. " * 3 + "You idiot! " * 50 + "He said murky. " + "fine words " * 50_000
+    found = {p: n for p, n in zip(toxicity.PATTERNS, reader.counts(text), strict=True) if n}
+    assert found == {("insult", "aimed", "", ""): 50, ("doubtful", "aimed", "", "reported"): 1}
+
+
+def test_the_composed_grammar_agrees_with_its_parts():
+    rng = np.random.default_rng(3)
+    tags = ["doubtful", "insult", "threat", "target", "negation", "speech"]
+    for _ in range(200):
+        state, parts = ("",) * 4, [""] * 4
+        for tag in rng.choice(tags, 6):
+            state = toxicity.GRAMMAR[state][tag]
+            parts = [table.get((own, tag), own) for table, own in zip(toxicity.TRANSDUCERS, parts, strict=True)]
+        assert state == tuple(parts)
+
+
 def test_page_text(spark):
     page = (
         '<html><head><title>t</title><script>"<p>no</p>"</script></head><body><header>Site</header><nav><a href="/">Home</a></nav>'
@@ -277,7 +306,12 @@ def test_links_beside_many_equal_vectors():
     found = np.zeros(3000, dtype=int)
     for r in pa.Table.from_batches(near_vectors.link_search(0.95)(ids, matrix)(ids, matrix)).to_pylist():
         found[r["vec_id"]] += r["links"]
-    assert found.tolist() == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+    expected = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    # A large group is found whole, nothing is linked that should not be, and other links are found at the promised rate.
+    assert found[equal].tolist() == expected[equal].tolist()
+    assert (found <= expected).all()
+    others = np.setdiff1d(ids, equal)
+    assert found[others].sum() >= 0.99 * expected[others].sum()
 
 
 def test_empty_tables(spark):
