@@ -213,6 +213,16 @@ def test_page_text(spark):
     assert found == {i: f"Head & line {i}\n\nFirst bold part {i}.\n\nSecond {i} {filler.strip()}" for i in range(8)} | {8: "", 9: ""}
 
 
+def test_page_text_keeps_sections_with_telling_names(spark):
+    kept = (
+        "<article><h1>Shares</h1><div class='market-share'><p>One third.</p></div><section id='related-work'><p>Others.</p></section>"
+        "<div class='article-header'><p>By hand.</p></div><p data-x=it's>It's one.</p><p title='a > b'>Two.</p><p data-y=o'clock>Three.</p>"
+    )
+    gone = "<div class='share-buttons'>Send</div><div class='related'><p>More</p></div><div class='post-comments'><p>Nice</p></div><div id=newsletter-signup>Join</div></article>"
+    page = spark.createDataFrame([(1, "https://h.example/1", f"<html><body>{kept}{gone}<p>Imprint</p></body></html>")], "page_id long, url string, html string")
+    assert html_text.extract_text(page).first()["text"].split("\n\n") == ["Shares", "One third.", "Others.", "By hand.", "It's one.", "Two.", "Three."]
+
+
 def test_page_text_keeps_whole_articles(spark):
     def words(*seed):
         return " ".join(np.random.default_rng(seed).choice(["salt", "flour", "oven", "stir", "rest", "serve"], 60))

@@ -46,6 +46,13 @@ FURNITURE = re.compile(
     r"modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo|promoted|recommended|related|replies|reply|respond|search|share|sharing|sidebar|sidebars|signup|"
     r"site-header|skip-link|social|sponsor|sponsored|subscribe|subscription|teaser|toolbar|topbar|widget|widgets|header|alert)(?:$|[-_ \d])"
 )
+#: Inside an article only a whole name counts, such as "share-buttons" or "related posts": "market-share" names a subject.
+INNER_FURNITURE = re.compile(
+    r"(?:^| )(?:(?:article|post|story|box|list|section|links|buttons|bar|block|area|form|wrap|wrapper|container|posts|articles|stories|items|icons|\d+)[-_])*"
+    r"(?:ads?|adverts?|advertisement|breadcrumbs?|comments?|commentlist|cookies?|disqus|newsletter|pagination|promo|promoted|recommended|related|replies|reply|respond|share|"
+    r"sharing|sidebar|signup|social|sponsor|sponsored|subscribe|subscription|widgets?)"
+    r"(?:[-_](?:box|list|section|links|buttons|bar|block|area|form|wrap|wrapper|container|posts|articles|stories|items|icons|signup|media|sharing|\d+))*(?: |$)"
+)
 ARTICLE_NAMES = re.compile(r"(?:^|[-_ ])(?:article|articlebody|content|entry|post|story)(?:$|[-_ ])")
 
 #: Share of a host's running text that an unmarked slot holds at least.
@@ -53,7 +60,8 @@ NEARLY_ALL = 0.9
 #: Elements that are parts of an article, never all of it.
 _LEAF = re.compile(r"/(?:p|h\d|li|td)(?:\.[^/]*)?$")
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<""", re.S)
+# A quote opens a value only right after the equals sign.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?][^>]*>|[^<]+|<""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _RAW = ("script", "style", "textarea", "title", "noscript", "iframe", "template")
@@ -72,9 +80,9 @@ def _opened(parent: Element, tag: str, attributes: str) -> Element:
     if tag in ("aside", "header"):
         skip = skip or tag == "aside" or not parent.rank
     elif names and tag not in ("html", "body", "article", "main", "p"):
-        skip = skip or bool(FURNITURE.search(names))
+        skip = skip or bool((INNER_FURNITURE if parent.rank else FURNITURE).search(names))
     elif names and tag in ("article", "p"):
-        skip = skip or bool(re.search(r"\b(?:comments?|reply|advert|ads?|teaser|related)\b", names))
+        skip = skip or bool(INNER_FURNITURE.search(names) or re.search(r"(?:^| )teaser(?: |$)", names))
     own = 3 if tag == "article" else 2 if tag == "main" or "main" in names.split() else 1 if ARTICLE_NAMES.search(names) else 0
     path = f"{parent.path}/{tag}" + ("." + re.sub(r"\d+", "0", names).replace(" ", ".").replace("/", "-") if names else "")
     return Element(tag, path, skip, parent.linked or tag == "a", max(parent.rank, own))
