@@ -95,6 +95,17 @@ def summed(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return values[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def bucket_bits(spark: SparkSession) -> int:
+    """The first bits of a hash that name its bucket. There are four buckets a task or more, each with its own part of the bitmap."""
+    return min(BITS - 10, (4 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+
+
+def bucket_bounds(hashes: np.ndarray, depth: int) -> np.ndarray:
+    """Where each bucket begins in ordered hashes, and where the last one ends."""
+    inner = np.searchsorted(hashes, np.arange(1, 1 << depth, dtype=np.uint64) << np.uint64(64 - depth))
+    return np.concatenate([[0], inner, [len(hashes)]])
+
+
 def frequent_phrases(
     texts: DataFrame, lengths: range, support: int, shards: int = 1, words: np.ndarray | None = None, candidates: np.ndarray | None = None
 ) -> np.ndarray:
@@ -104,8 +115,7 @@ def frequent_phrases(
     """
     spark = texts.sparkSession
     least = -(-support // shards)
-    # A power of two, so that each bucket has its own part of the bitmap.
-    depth = min(BITS - 10, (4 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    depth = bucket_bits(spark)
     known = spark.sparkContext.broadcast((words, candidates))
     by_words, by_phrase = words is not None, candidates is not None
 
@@ -118,11 +128,11 @@ def frequent_phrases(
             first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
             counts = np.diff(np.append(first, len(hashes))).astype(np.uint32)
             hashes = hashes[first]
-            bounds = np.searchsorted(hashes, np.arange(1, 1 << depth, dtype=np.uint64) << np.uint64(64 - depth))
+            bounds = bucket_bounds(hashes, depth)
             # Within a bucket 32 more bits tell phrases apart well enough for a list of candidates.
             short = (hashes << np.uint64(depth) >> np.uint64(32)).astype(np.uint32)
             rows = []
-            for bucket, (a, b) in enumerate(zip([0, *bounds], [*bounds, len(hashes)], strict=True)):
+            for bucket, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
                 if a < b:
                     often = counts[a:b] > 1
                     rows.append((bucket * shards + shard, short[a:b][~often].tobytes(), short[a:b][often].tobytes(), counts[a:b][often].tobytes()))
@@ -180,8 +190,18 @@ def frequent_phrases(
 
 
 def phrase_counts(texts: DataFrame, longest: int, words: np.ndarray, candidates: np.ndarray) -> DataFrame:
-    """``lang, phrase, words, n`` of every phrase in the bitmaps; a row without a phrase counts all words of its language."""
+    """``lang, phrase, words, n`` of every phrase in the bitmaps; a row without a phrase counts all words of its language.
+
+    Tasks send one row of lists to each bucket, not one for each phrase.
+    """
     known = texts.sparkSession.sparkContext.broadcast((words, candidates))
+    depth = bucket_bits(texts.sparkSession)
+    columns = {"lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "n": pa.int64()}
+
+    def lists(buckets: np.ndarray, bounds: np.ndarray, rows: list[tuple]) -> pa.RecordBatch:
+        values = zip(zip(*rows, strict=True), columns.values(), strict=True)
+        found = [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(column, kind)) for column, kind in values]
+        return pa.record_batch([pa.array(buckets.astype(np.int32)), *found], ["bucket", *columns])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: dict[int, tuple[str, str, int]] = {}
@@ -191,11 +211,7 @@ def phrase_counts(texts: DataFrame, longest: int, words: np.ndarray, candidates:
         def flush() -> pa.RecordBatch:
             hashes, times = summed(*(np.concatenate(x) for x in zip(*held, strict=True)))
             rows = [(*names[h], n) for h, n in zip(hashes.tolist(), times.tolist(), strict=True)]
-            return batch_of(rows)
-
-        def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            types = (pa.string(), pa.string(), pa.int32(), pa.int64())
-            return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["lang", "phrase", "words", "n"])
+            return lists(np.arange(1 << depth), bucket_bounds(hashes, depth), rows)
 
         for phrases, languages in read_phrases(batches):
             text = phrases.data.tobytes()
@@ -214,14 +230,36 @@ def phrase_counts(texts: DataFrame, longest: int, words: np.ndarray, candidates:
                     if h not in names:
                         names[h] = languages[row], b" ".join(text[a:b].split()).decode(), length
             if len(names) >= HELD // 4 or len(held) >= 500:
-                yield flush()
+                if names:
+                    yield flush()
                 names, held = {}, []
         if names:
             yield flush()
         if totals:
-            yield batch_of([(name, None, 0, n) for name, n in totals.items()])
+            yield lists(np.zeros(1), np.array([0, len(totals)]), [(name, None, 0, n) for name, n in totals.items()])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, held = None, []
+
+        def added() -> pa.RecordBatch:
+            sums = pa.concat_tables(held).group_by(["lang", "phrase", "words"]).aggregate([("n", "sum")])
+            return sums.rename_columns(list(columns)).combine_chunks().to_batches()[0]
+
+        for batch in batches:
+            for row in range(batch.num_rows):
+                own = batch.column(0)[row].as_py()
+                if own != bucket and held:
+                    yield added()
+                    held = []
+                bucket = own
+                found = [column[row].values for column in batch.columns[1:]]
+                if len(found[0]):
+                    held.append(pa.table(found, list(columns)))
+        if held:
+            yield added()
 
-    return texts.mapInArrow(count, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    sent = texts.mapInArrow(count, "bucket int, lang array<string>, phrase array<string>, words array<int>, n array<long>")
+    return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(add_up, "lang string, phrase string, words int, n long")
 
 
 def _parts(longest: int) -> Column:

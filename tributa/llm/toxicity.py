@@ -199,7 +199,7 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame, keep: list[str]) -
     """The columns ``keep`` of ``documents`` and ``score``, taught by ``labelled`` (``text, toxic`` 0 or 1)."""
     labelled = staged(labelled.filter(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic")), "toxicity_labelled")
     stems = learned_stems(labelled)
-    seen = pattern_counts(labelled, stems, ["toxic"]).orderBy("toxic", "patterns").toPandas()
+    seen = pattern_counts(labelled, stems, ["toxic"]).toPandas()
     discard(labelled)
     counts = np.array(seen["patterns"].tolist(), dtype=float).reshape(len(seen), len(PATTERNS))
     base, *weights = fit_weights(counts, seen["toxic"].to_numpy(dtype=float))
