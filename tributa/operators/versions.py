@@ -83,3 +83,16 @@ def asof_max_version(
         F.max("__ver").alias(final_name),
     )
     return df.join(matched.withColumnRenamed("__id", id_column), id_column, "left")
+
+
+def totals_before(events: DataFrame, moments: DataFrame, key: str, time: str, totals: Sequence[str]) -> DataFrame:
+    """For each ``(key, time)`` of ``moments``, the sums of ``totals`` over the key's events strictly before that time.
+
+    Events are added up per key and time first, so a window holds one row for each
+    time at which something happened, not one for each event. Rows without a time are left out.
+    """
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals]
+    asked = moments.select(key, time, *[F.lit(None).cast("bigint").alias(name) for name in totals])
+    timeline = events.select(key, time, *totals).unionByName(asked).filter(F.col(time).isNotNull()).groupBy(key, time).agg(*sums)
+    before = Window.partitionBy(key).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    return timeline.select(key, time, *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in totals])

@@ -4,7 +4,7 @@ Features are built with DataFrame aggregations and windows; models are Spark
 ML estimators, trained distributedly (gradients and cluster statistics are
 aggregated across partitions), so neither training nor scoring moves data to
 the driver. Every feature of a row uses only information available when the
-row happened: history windows end before the row's own period or due date.
+row happened: amendments and payments count from the day they were made.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributa.functions.expressions import days_between_dates, month_index, period_month, period_year
+from tributa.functions.expressions import days_between_dates
+from tributa.operators.versions import totals_before
 from tributa.plans.headers import convenio
 from tributa.plans.ledger import DEBT, PAYMENT
 from tributa.plans.returns import LINE_KEY, SERIES_KEY, latest_lines
@@ -60,8 +61,8 @@ AMENDMENT_FEATURES = [
 def amendment_features(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per original Convenio return with its features and whether it was amended.
 
-    * ``tasa_rect_previa``: share of the taxpayer's earlier periods that were amended;
-    * ``declaraciones_previas``: number of those earlier periods;
+    * ``declaraciones_previas``: the taxpayer's periods declared before this return was filed;
+    * ``tasa_rect_previa``: share of them that had been amended by then;
     * ``lineas``, ``log_base``: lines and total base of the original version;
     * ``log_impuesto``: determined tax; ``dias_presentacion``: days from the
       period's first day to filing; ``mes``: month of the period.
@@ -71,28 +72,29 @@ def amendment_features(headers: DataFrame, lines: DataFrame) -> DataFrame:
         (F.max("numero_rectificativa") > 0).cast("int").alias("rectificada")
     )
     originals = conv.filter(F.col("numero_rectificativa") == 0).join(per_period, ["cuit", "anticipo"])
-    history = Window.partitionBy("cuit").orderBy("__m").rowsBetween(Window.unboundedPreceding, -1)
-    periods = per_period.withColumn("__m", month_index(period_year("anticipo"), period_month("anticipo"))).select(
-        "cuit",
-        "anticipo",
-        F.coalesce(F.avg("rectificada").over(history), F.lit(0.0)).alias("tasa_rect_previa"),
-        F.count(F.lit(1)).over(history).cast("double").alias("declaraciones_previas"),
+    filed = conv.groupBy("cuit", "anticipo").agg(
+        F.min("fecha_presentacion").alias("__filed"), F.min(F.when(F.col("numero_rectificativa") > 0, F.col("fecha_presentacion"))).alias("__amended")
+    )
+    # A period counts as declared from its first filing on, and as amended from its first amendment on.
+    events = filed.select("cuit", F.col("__filed").alias("fecha_presentacion"), F.lit(1).alias("declaradas"), F.lit(0).alias("rectificadas")).unionByName(
+        filed.select("cuit", F.col("__amended").alias("fecha_presentacion"), F.lit(0).alias("declaradas"), F.lit(1).alias("rectificadas"))
     )
+    history = totals_before(events, originals, "cuit", "fecha_presentacion", ["declaradas", "rectificadas"])
     line_stats = (
         lines.filter(F.col("numero_rectificativa") == 0)
         .groupBy("cuit", "anio", "numero_cuota")
         .agg(F.count(F.lit(1)).alias("lineas"), F.sum("base_imponible").alias("__base"))
     )
     feats = (
-        originals.join(periods, ["cuit", "anticipo"], "left")
+        originals.join(history, ["cuit", "fecha_presentacion"], "left")
         .join(line_stats, ["cuit", "anio", "numero_cuota"], "left")
         .select(
             "transaccion_afip",
             "cuit",
             "anticipo",
             "rectificada",
-            F.coalesce("tasa_rect_previa", F.lit(0.0)).alias("tasa_rect_previa"),
-            F.coalesce("declaraciones_previas", F.lit(0.0)).alias("declaraciones_previas"),
+            F.coalesce(F.try_divide("rectificadas", "declaradas"), F.lit(0.0)).alias("tasa_rect_previa"),
+            F.coalesce(F.col("declaradas").cast("double"), F.lit(0.0)).alias("declaraciones_previas"),
             F.coalesce(F.col("lineas").cast("double"), F.lit(0.0)).alias("lineas"),
             _log1p_abs(F.col("__base")).alias("log_base"),
             _log1p_abs(F.col("impuesto_determinado")).alias("log_impuesto"),
@@ -130,7 +132,7 @@ def payment_features(ledger: DataFrame) -> DataFrame:
 
     Late means first paid after the due date's calendar day. Unpaid
     obligations have no known outcome (``pagada_tarde`` NULL). History
-    features use the taxpayer's obligations due earlier.
+    features use the taxpayer's obligations that were paid before this one's due day.
     """
     rows = ledger.filter(F.col("concepto_cta_cte").isin(DEBT, PAYMENT))
     is_debt = F.col("concepto_cta_cte") == DEBT
@@ -144,9 +146,9 @@ def payment_features(ledger: DataFrame) -> DataFrame:
     ob = ob.filter(F.col("vencimiento").isNotNull() & F.col("numero_obligacion_impuesto").isNotNull())
     late = F.when(F.col("primer_pago").isNotNull(), (days_between_dates("primer_pago", "vencimiento") > 0).cast("int"))
     ob = ob.withColumn("pagada_tarde", late)
-    history = Window.partitionBy("cuit").orderBy("vencimiento", "numero_obligacion_impuesto").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    paid = ob.select("cuit", F.col("primer_pago").cast("date").alias("dia"), F.lit(1).alias("pagadas"), F.col("pagada_tarde").alias("tarde"))
+    ob = ob.withColumn("dia", F.col("vencimiento").cast("date"))
+    ob = ob.join(totals_before(paid, ob, "cuit", "dia", ["pagadas", "tarde"]), ["cuit", "dia"], "left")
     return ob.select(
         "numero_obligacion_impuesto",
         "cuit",
@@ -155,8 +157,8 @@ def payment_features(ledger: DataFrame) -> DataFrame:
         _log1p_abs(F.col("__deuda")).alias("log_deuda"),
         F.coalesce(F.col("__cuota").cast("double"), F.lit(0.0)).alias("numero_cuota"),
         F.month("vencimiento").cast("double").alias("mes_vencimiento"),
-        F.coalesce(F.avg("pagada_tarde").over(history), F.lit(0.0)).alias("tasa_tarde_previa"),
-        F.count("pagada_tarde").over(history).cast("double").alias("obligaciones_previas"),
+        F.coalesce(F.try_divide("tarde", "pagadas"), F.lit(0.0)).alias("tasa_tarde_previa"),
+        F.coalesce(F.col("pagadas").cast("double"), F.lit(0.0)).alias("obligaciones_previas"),
     )
 
 
