@@ -214,3 +214,16 @@ def test_all_orders_of_arrival_end_in_the_same_revenue(spark):
         rows = [header(A, i, version, f"2026-0{i + 2}-01", tax) for i, (version, tax) in enumerate(order)]
         last = revenue.revenue_development(frame(spark, "cabecera_dj", rows)).orderBy("mes").collect()[-1]
         assert last["impuesto"] == D("5.00")
+
+
+def test_credits_pay_the_oldest_debts(spark):
+    def owed(obligation, amount, due, cuit=A):
+        # A debt of 1,000, paid so that ``amount`` is left.
+        return [movement(obligation, 100, 1000, due, cuit=cuit), movement(obligation, 200, amount - 1000, due, cuit=cuit)]
+
+    rows = [
+        *owed(1, 50, "2026-03-01"), *owed(2, 30, "2026-01-01"), *owed(3, 20, None), *owed(4, 0, "2026-01-01"),
+        *owed(11, -40, "2026-02-01"), *owed(12, -40, "2026-01-01"), *owed(20, -5, "2026-01-01", B), movement(None, 100, 9, "2026-01-01"),
+    ]
+    found = ledger.credit_offset(frame(spark, "cuentas_corrientes_detalle", rows)).collect()
+    assert {tuple(r)[1:] for r in found} == {(12, 2, D("30.00"), D("0.00")), (12, 1, D("10.00"), D("40.00")), (11, 1, D("40.00"), D("0.00"))}

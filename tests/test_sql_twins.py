@@ -67,6 +67,9 @@ TWINS = [
     ("freight_stream_kpis", jobs.freight_stream_kpis, freight.FREIGHT_KPIS_SQL),
     ("filing_stream_load", jobs.filing_stream_load, header_load.LOAD_RETURN_HEADERS_SQL),
     ("return_lines_stream_deaccumulate", jobs.return_lines_stream_deaccumulate, deaccumulation.DEACCUMULATE_RETURNS_SQL),
+    ("valid_account_balance", jobs.valid_account_balance, ledger.VALID_ACCOUNT_BALANCE_SQL),
+    ("credit_offset", jobs.credit_offset, ledger.CREDIT_OFFSET_SQL),
+    ("audit_case_file", jobs.audit_case_file, reconciliation.AUDIT_CASE_FILE_SQL),
     ("accrued_interest", jobs.accrued_interest, ledger.ACCRUED_INTEREST_SQL),
     ("revenue_development", jobs.revenue_development, revenue.REVENUE_DEVELOPMENT_SQL),
     ("ledger_plan_reconciliation", jobs.ledger_plan_reconciliation, payment_plans.LEDGER_PLAN_RECONCILIATION_SQL),

@@ -499,3 +499,25 @@ def inspected_without_return(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cumulative_base_variation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-to-date base of every line beside the previous period's."""
     return returns.cumulative_base_variation(Tables(spark, tables_dir)["detalle_dj"])
+
+
+def valid_account_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account balances without the instalment-zero rows that should not count.
+
+    The audited rows are written first, those that count and those discarded in folders of their own.
+    """
+    audited = ledger.instalment_audit(Tables(spark, tables_dir)["cuentas_corrientes_detalle"])
+    path = f"{new_run_dir(spark, 'valid_account_balance')}/movimientos_auditados"
+    audited.write.partitionBy("corresponde").parquet(path)
+    return ledger.valid_account_balance(spark.read.schema(audited.schema).parquet(path))
+
+
+def credit_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overpaid obligations set against the taxpayer's oldest unpaid ones."""
+    return ledger.credit_offset(Tables(spark, tables_dir)["cuentas_corrientes_detalle"])
+
+
+def audit_case_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debt, late and missing returns, excess withholdings and undeclared freight months per taxpayer."""
+    reports = (unpaid_obligations, late_filings, missing_periods, withholding_claims, inspected_without_return)
+    return reconciliation.audit_case_file(*(report(spark, tables_dir) for report in reports))

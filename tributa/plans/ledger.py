@@ -389,3 +389,80 @@ WITH movements AS (
 SELECT o, count(*) FILTER (saldo > 0), round(sum(saldo) FILTER (saldo > 0) * 0.001, 2), arg_max(saldo, d)
 FROM balances GROUP BY o HAVING count(*) FILTER (saldo > 0) > 0
 """
+
+
+def valid_account_balance(audited: DataFrame) -> DataFrame:
+    """Balance per taxpayer, account and year over the audited rows that count, and what the discarded ones add up to.
+
+    ``audited`` are rows of the instalment audit; each is in exactly one of the two.
+    """
+    counts = F.col("corresponde") == "S"
+
+    def total(which: F.Column, *amounts: str) -> F.Column:
+        return F.sum(F.when(which, sum((F.coalesce(a, F.lit(0)) for a in amounts), F.lit(0))).otherwise(0)).cast("decimal(25,2)")
+
+    totals = audited.groupBy("cuit", "clave_imponible", "anio").agg(
+        total(counts, "debitos").alias("debitos"),
+        total(counts, "creditos").alias("creditos"),
+        F.count(F.when(~counts, 1)).alias("descartadas"),
+        total(~counts, "debitos", "creditos").cast("decimal(26,2)").alias("saldo_descartado"),
+    )
+    balance = (F.col("debitos") + F.col("creditos")).cast("decimal(26,2)").alias("saldo")
+    return totals.select("cuit", "clave_imponible", "anio", "debitos", "creditos", balance, "descartadas", "saldo_descartado")
+
+
+VALID_ACCOUNT_BALANCE_SQL = f"""
+SELECT cuit, clave_imponible, anio, sum(d * s), sum(c * s), sum((d + c) * s), sum(1 - s), sum((d + c) * (1 - s))
+FROM (SELECT *, coalesce(debitos, 0) AS d, coalesce(creditos, 0) AS c, (corresponde = 'S')::INTEGER AS s FROM ({INSTALMENT_AUDIT_SQL}))
+GROUP BY cuit, clave_imponible, anio
+"""
+
+
+def credit_offset(ledger: DataFrame) -> DataFrame:
+    """Overpaid obligations of each taxpayer set against their unpaid ones, oldest first.
+
+    Laid end to end in order, a taxpayer's debts cover a line from 0 on, and so do the
+    credits. Where a debt or a credit ends, the next one follows; between two such points
+    one credit pays one debt. So the points are put in order once, and each takes the
+    first debt and the first credit that end there or later. No pairs are tried.
+    """
+    balances = obligation_balances(ledger.filter(F.col("numero_obligacion_impuesto").isNotNull())).filter(F.col("saldo") != 0)
+    sides = balances.select("cuit", "numero_obligacion_impuesto", "vencimiento", F.abs("saldo").alias("importe"), (F.col("saldo") > 0).alias("es_deuda"))
+    oldest = Window.partitionBy("cuit", "es_deuda").orderBy(F.col("vencimiento").asc_nulls_last(), "numero_obligacion_impuesto")
+    ends = sides.withColumn("fin", F.sum("importe").over(oldest).cast("decimal(30,2)"))
+
+    def of(kind: F.Column) -> F.Column:
+        return F.max(F.when(kind, F.struct("numero_obligacion_impuesto", "fin")))
+
+    points = ends.groupBy("cuit", "fin").agg(of(F.col("es_deuda")).alias("deuda"), of(~F.col("es_deuda")).alias("credito"))
+    in_order = Window.partitionBy("cuit").orderBy("fin")
+    following = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    met = points.select(
+        "cuit",
+        (F.col("fin") - F.lag("fin", 1, 0).over(in_order)).cast("decimal(26,2)").alias("importe"),
+        F.first("deuda", ignorenulls=True).over(following).alias("deuda"),
+        F.first("credito", ignorenulls=True).over(following).alias("credito"),
+        "fin",
+    ).filter(F.col("deuda").isNotNull() & F.col("credito").isNotNull())
+    return met.select(
+        "cuit",
+        F.col("credito.numero_obligacion_impuesto").alias("obligacion_credito"),
+        F.col("deuda.numero_obligacion_impuesto").alias("obligacion_deuda"),
+        "importe",
+        (F.col("deuda.fin") - F.col("fin")).cast("decimal(26,2)").alias("deuda_restante"),
+    )
+
+
+CREDIT_OFFSET_SQL = """
+WITH b AS (
+  SELECT numero_obligacion_impuesto AS o, min(cuit) AS cuit,
+    max(CASE WHEN concepto_cta_cte = 100 THEN fecha_vencimiento END) AS v,
+    sum(CASE WHEN concepto_cta_cte = 100 THEN coalesce(debitos, 0) ELSE coalesce(creditos, 0) END) AS saldo
+  FROM cuentas_corrientes_detalle WHERE concepto_cta_cte IN (100, 200) AND numero_obligacion_impuesto IS NOT NULL GROUP BY ALL
+), spans AS (
+  SELECT *, sum(abs(saldo)) OVER (PARTITION BY cuit, saldo > 0 ORDER BY v NULLS LAST, o) AS hi FROM b WHERE saldo <> 0
+)
+SELECT d.cuit, c.o, d.o, least(d.hi, c.hi) - greatest(d.hi - d.saldo, c.hi + c.saldo), d.hi - least(d.hi, c.hi)
+FROM spans d JOIN spans c ON d.cuit = c.cuit AND d.saldo > 0 AND c.saldo < 0
+WHERE least(d.hi, c.hi) > greatest(d.hi - d.saldo, c.hi + c.saldo)
+"""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributa.plans.headers import CONVENIO, DUE_CONCEPT, DUE_TAX, convenio
-from tributa.plans.ledger import DEBT
+from tributa.plans.headers import CONVENIO, DUE_CONCEPT, DUE_TAX, LATE_FILINGS_SQL, MISSING_PERIODS_SQL, convenio
+from tributa.plans.ledger import DEBT, UNPAID_OBLIGATIONS_SQL
 
 
 def latest_declared(headers: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
@@ -187,3 +188,39 @@ WHERE strftime(fecha_relevamiento, '%Y%m') BETWEEN (SELECT min(anio * 100 + nume
     AND c.anio = year(r.fecha_relevamiento) AND c.numero_cuota = month(r.fecha_relevamiento))
 GROUP BY ALL
 """
+
+
+def audit_case_file(unpaid: DataFrame, late: DataFrame, missing: DataFrame, claims: DataFrame, undeclared: DataFrame) -> DataFrame:
+    """Five findings side by side per taxpayer: debt, late and missing returns, excess withholdings, undeclared freight months.
+
+    Each finding is a report of its own. Their rows are put below one another and added
+    up once, so no taxpayer is lost for want of a match and none is counted twice.
+    """
+    amount = "decimal(28,2)"
+    found = {
+        "deuda": unpaid.select("cuit", F.col("saldo").cast(amount).alias("deuda")),
+        "atrasos": late.select("cuit", F.lit(1).alias("atrasos")),
+        "faltantes": missing.select("cuit", F.lit(1).alias("faltantes")),
+        "retenciones_exceso": claims.filter(F.col("diferencia") > 0).select("cuit", F.col("diferencia").cast(amount).alias("retenciones_exceso")),
+        "meses_sin_declarar": undeclared.select(F.col("cuit_transportista").alias("cuit"), F.lit(1).alias("meses_sin_declarar")),
+    }
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found.values())
+    kinds = {name: amount if name in ("deuda", "retenciones_exceso") else "bigint" for name in found}
+    totals = rows.groupBy("cuit").agg(*[F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name) for name, kind in kinds.items()])
+    findings = sum(((F.col(name) > 0).cast("int") for name in found), F.lit(0))
+    return totals.withColumn("hallazgos", findings).filter(F.col("hallazgos") > 0)
+
+
+AUDIT_CASE_FILE_SQL = f"""
+WITH owed AS (SELECT cuit, sum(saldo) AS n FROM ({UNPAID_OBLIGATIONS_SQL}) GROUP BY cuit),
+late AS (SELECT cuit, count(*) AS n FROM ({LATE_FILINGS_SQL}) GROUP BY cuit),
+missing AS (SELECT cuit, count(*) AS n FROM ({MISSING_PERIODS_SQL}) GROUP BY cuit),
+claims AS (SELECT cuit, sum(diferencia) AS n FROM ({WITHHOLDING_CLAIMS_SQL}) t(cuit, anticipo, declarado, constancias, informado, diferencia)
+  WHERE diferencia > 0 GROUP BY cuit),
+undeclared AS (SELECT cuit_transportista AS cuit, count(*) AS n FROM ({INSPECTED_WITHOUT_RETURN_SQL}) GROUP BY ALL),
+everyone AS (SELECT cuit FROM owed UNION SELECT cuit FROM late UNION SELECT cuit FROM missing UNION SELECT cuit FROM claims UNION SELECT cuit FROM undeclared)
+SELECT e.cuit, coalesce(o.n, 0), coalesce(l.n, 0), coalesce(m.n, 0), coalesce(c.n, 0), coalesce(u.n, 0),
+  (o.n IS NOT NULL)::INTEGER + (l.n IS NOT NULL)::INTEGER + (m.n IS NOT NULL)::INTEGER + (c.n IS NOT NULL)::INTEGER + (u.n IS NOT NULL)::INTEGER
+FROM everyone e LEFT JOIN owed o USING (cuit) LEFT JOIN late l USING (cuit) LEFT JOIN missing m USING (cuit)
+LEFT JOIN claims c USING (cuit) LEFT JOIN undeclared u USING (cuit)
+"""
