@@ -17,7 +17,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below 0.3; the labelled documents teach the score."""
+    """Documents that score below 0.3; the labelled documents teach the score.
+
+    Documents without text or id are judged like others, and repeated rows each.
+    """
     taught = toxicity.teaching_rows(docs, table(spark, sf_dir, "labels"))
     return toxicity.score_toxicity(docs, taught, COLUMNS).filter("score < 0.3").select(COLUMNS)
 
@@ -35,7 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without strings of 50 bytes or more that earlier ones hold; documents of which nothing is left go."""
+    """Texts without strings of 50 bytes or more that earlier ones hold; documents of which nothing is left go.
+
+    Documents that lose nothing stay as they are, empty ones included; a NULL text becomes an empty one.
+    """
     left = repeated_strings.remove_repeats(docs, keep=["lang", "source", "n_chars"])
     # Half a character at a cut becomes a replacement mark, which is dropped.
     cut = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
@@ -58,7 +64,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the sequences of 2048 tokens."""
+    """Where each piece of each document lies in the sequences of 2048 tokens.
+
+    A document that the mix took twice is packed twice; one without text is a single end mark.
+    """
     return packing.pack_documents(docs)
 
 
