@@ -9,6 +9,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tributa.llm import html_text, jaccard, mixing, near_vectors, neighbours, packing, passages, repeated_strings, sharding, toxicity
 
@@ -70,6 +71,41 @@ def test_mix_reaches_its_targets(documents, texts):
     assert mix.groupBy().sum("length").first()[0] == sum(taken.values())
 
 
+def plain_targets(sizes):
+    """Sources in order weigh 5, 2, 1, repeating, and share 150 percent of all words, each up to twice its own."""
+    weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s)), [5, 2, 1] * len(sizes), strict=False))
+    targets, rest = {}, 1.5 * sum(sizes.values())
+    while open_sources := [s for s in sizes if s not in targets]:
+        share = rest / sum(weights[s] for s in open_sources)
+        full = [s for s in open_sources if weights[s] * share > 2 * sizes[s]]
+        for s in full or open_sources:
+            targets[s] = 2 * sizes[s] if full else weights[s] * share
+        rest -= sum(2 * sizes[s] for s in full)
+    return targets
+
+
+def test_targets_follow_the_weights(spark):
+    sizes = {"b": 700, "a": 300, "é": 2000, "c": 900, "Z": 1500, None: 400}
+    rows = [(k, "w " * 50, source) for source, n in sizes.items() for k in range(n // 50)]
+    _, taken = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("doc_id", F.monotonically_increasing_id()))
+    found = {r["source"]: r["target"] for r in taken.collect()}
+    assert found == pytest.approx(plain_targets(sizes))
+
+
+def test_shards_are_near_equal(spark):
+    rng = np.random.default_rng(12)
+    # Three large groups of equal texts among many small ones.
+    texts = ["x" * int(n) for n in rng.integers(1, 900, 1500)] + ["y" * 400] * 60 + ["z" * 20_000] * 2 + ["w" * 30_000]
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
+    filled, groups_of = Counter(), Counter()
+    for r in rows:
+        filled[r["shard"]] += r["size"]
+        groups_of[texts[r["doc_id"]]] += r["size"]
+    assert len(filled) == 8
+    assert max(filled.values()) <= sum(filled.values()) / 8 + max(groups_of.values())
+    assert min(filled.values()) > 0.5 * sum(filled.values()) / 8
+
+
 def test_shards_keep_equal_texts_together(documents, texts):
     rows = sharding.shard_documents(documents, 4).collect()
     assert sorted(r["doc_id"] for r in rows) == [i for i, *_ in texts]
