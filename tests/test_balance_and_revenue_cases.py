@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from tests.builders import D, T, frame
-from tributa.plans import ledger, payment_plans, reconciliation, returns, revenue, runs
+from tributa.plans import header_load, ledger, payment_plans, reconciliation, returns, revenue, runs
 
 A, B = "20000000001", "20000000002"
 
@@ -227,3 +227,77 @@ def test_credits_pay_the_oldest_debts(spark):
     ]
     found = ledger.credit_offset(frame(spark, "cuentas_corrientes_detalle", rows)).collect()
     assert {tuple(r)[1:] for r in found} == {(12, 2, D("30.00"), D("0.00")), (12, 1, D("10.00"), D("40.00")), (11, 1, D("40.00"), D("0.00"))}
+
+
+def test_expected_revenue_grows_like_older_periods(spark):
+    rows = [
+        # 100 in the month after the period, 150 from the third month on; another taxpayer's return comes before the period ends.
+        header(A, 1, 0, "2026-02-10", 60), header(A, 2, 1, "2026-04-10", 110), header(B, 3, 0, "2026-01-20", 40),
+        header(A, 4, 0, "2026-04-05", 200, "202603"),
+        # Filed too late to count, a later period, no calendar month, no filing date.
+        header(B, 5, 0, "2026-05-01", 999, "202603"), header(A, 6, 0, "2026-04-20", 999, "202605"),
+        {**header(A, 7, 0, "2026-04-20", 999), "anticipo": "202600"}, header(B, 8, 5, None, 999),
+    ]
+    found = {r[0]: tuple(r)[1:] for r in revenue.expected_final_revenue(frame(spark, "cabecera_dj", rows), "202604").collect()}
+    # From month 1 to 2 nothing grows, from 2 to 3 the first period grows by half.
+    assert found == {"202601": (D("150.00"), 1.0, 150.0), "202603": (D("200.00"), 1.5, 300.0)}
+    assert revenue.expected_final_revenue(frame(spark, "cabecera_dj", [])).count() == 0
+
+
+def line(month, version, base, cumulative, *, activity="A1", state="S", **kw):
+    return {
+        "cuit": A, "anio": 2026, "numero_cuota": month, "anticipo": f"2026{month:02}", "numero_rectificativa": version, "actividad": activity,
+        "regimen": "R", "tratamiento": "T", "tipo_contrib": "Convenio", "procesado_art8": state, "base_imponible": D(base), "base_imponible_art8": D(cumulative), **kw,
+    }
+
+
+def test_monthly_amounts_follow_the_latest_amendments(spark, scratch_dir):
+    headers = frame(spark, "cabecera_dj", [header(A, m * 10 + v, v, "2026-09-01", 0, f"2026{m:02}") for m, v in ((1, 0), (1, 1), (2, 0), (3, 0), (4, 0))])
+    lines = frame(spark, "detalle_dj", [
+        # January was amended from 100 to 130 after February was worked out; March is right as it is.
+        line(1, 0, 100, None), line(1, 1, 130, None, state="N"), line(2, 0, 150, 250), line(3, 0, 50, 300),
+        # No line in the month before; a line without year-to-date amount; an old version; one not finished.
+        line(3, 0, 5, 70, activity="A2"), line(4, 0, 9, None, activity="A2"), line(1, 0, 1, 2, activity="A3"), line(4, 0, 1, 2, activity="A3", state="N"),
+        # Identical copies, and what follows them.
+        line(2, 0, 1, 10, activity="A4"), line(2, 0, 1, 10, activity="A4"), line(3, 0, 1, 20, activity="A4"),
+        # More than the column holds.
+        line(2, 0, 1, "-9999999999999.99", activity="A5"), line(3, 0, 1, "9999999999999.99", activity="A5"),
+    ])
+    run = {"initial_lines": lines, "initial_cabecera": headers}
+    found = runs.run_restatement(spark, scratch_dir, **run).collect()
+    assert {(r["actividad"], r["numero_cuota"]): (r["base_imponible"], r["base_imponible_corregido"]) for r in found} == {
+        ("A1", 2): (D("150.00"), D("120.00")), ("A2", 3): (D("5.00"), D("70.00")), ("A5", 2): (D("1.00"), D("-9999999999999.99")),
+    }
+    rejects = runs.current(spark, scratch_dir, "rechazos_detalle").collect()
+    assert sorted((r["actividad"], r["anticipo"], r["motivo"]) for r in rejects) == [
+        ("A4", "202602", "duplicate_key"), ("A4", "202602", "duplicate_key"), ("A4", "202603", "ambiguous_previous"), ("A5", "202603", "overflow"),
+    ]
+    written = runs.current(spark, scratch_dir, "detalle_dj")
+    changed = {(r["actividad"], r["numero_cuota"]): r["base_imponible"] for r in written.exceptAll(lines).collect()}
+    assert written.count() == lines.count() and changed == {("A1", 2): D("120.00"), ("A2", 3): D("70.00"), ("A5", 2): D("-9999999999999.99")}
+    assert runs.run_restatement(spark, scratch_dir, **run).count() == 0
+
+
+def test_headers_rebuilt_from_their_records(spark):
+    def record(filing, kind=15, **kw):
+        return {"transaccion_afip": filing, "tipo_registro": kind, **({"jurisdiccion": 905} if kind == 15 else {}), **kw}
+
+    records = [
+        # A negative amount as stored, an amount that differs, and the same record twice.
+        *[record(1, signo_impuesto="1", impuesto_determinado=D(10), saldo_favor=D(7))] * 2,
+        # Negative sign on a negative amount; country totals over two activities.
+        record(2, signo_retenciones="1", retenciones=D(-3)), record(2, 6, base_imponible_total=D(4)), record(2, 6, base_imponible_total=D(1), signo_base_imponible_total="1"),
+        # Another jurisdiction only; two differing records; a header of another kind.
+        record(3, jurisdiccion=901), record(4, saldo_favor=D(1)), record(4, saldo_favor=D(2)), record(5, saldo_favor=D(1)),
+        # A filing of which only an unknown record is left.
+        record(6, 99),
+    ]
+    headers = [
+        header(A, 1, 0, None, -10, saldo_favor=D(8)), header(A, 2, 0, None, None, retenciones=D(3), base_imponible_pais=D(3)), header(A, 3, 0, None, 1),
+        header(A, 4, 0, None, 1, impuesto_pais=D(2)), header(A, 5, 0, None, 1, tipo_contri="Local"), header(A, 6, 0, None, None), header(A, 7, 0, None, 1),
+    ]
+    found = header_load.header_rebuild_audit(frame(spark, "cabecera_dj", headers), frame(spark, "disquete_registros", records))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, "saldo_favor", D("8.00"), D("7.00")), (2, "retenciones", D("3.00"), None), (3, "sin_registro", None, None),
+        (4, "ambiguo", None, None), (4, "impuesto_pais", D("2.00"), None), (6, "sin_registro", None, None),
+    ]

@@ -11,7 +11,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, duck_for, sf_dir
 from tributa import jobs
-from tributa.plans import deaccumulation, filings, freight, header_load, headers, ledger, payment_plans, reconciliation, returns, revenue, withholdings
+from tributa.plans import deaccumulation, filings, freight, header_load, headers, ledger, payment_plans, reconciliation, restatement, returns, revenue, withholdings
 
 TWINS = [
     ("withholding_ids", jobs.withholding_ids, withholdings.WITHHOLDING_IDS_SQL),
@@ -78,6 +78,9 @@ TWINS = [
     ("declared_vs_posted_tax", jobs.declared_vs_posted_tax, reconciliation.DECLARED_VS_POSTED_TAX_SQL),
     ("inspected_without_return", jobs.inspected_without_return, reconciliation.INSPECTED_WITHOUT_RETURN_SQL),
     ("cumulative_base_variation", jobs.cumulative_base_variation, returns.CUMULATIVE_BASE_VARIATION_SQL),
+    ("monthly_amount_restatement", jobs.monthly_amount_restatement, restatement.MONTHLY_AMOUNT_RESTATEMENT_SQL),
+    ("header_rebuild_audit", jobs.header_rebuild_audit, header_load.HEADER_REBUILD_AUDIT_SQL),
+    ("expected_final_revenue", jobs.expected_final_revenue, revenue.EXPECTED_FINAL_REVENUE_SQL),
 ]
 
 DATASETS = ["odd", "sf0.01"]

@@ -501,6 +501,24 @@ def cumulative_base_variation(spark: SparkSession, tables_dir: str) -> DataFrame
     return returns.cumulative_base_variation(Tables(spark, tables_dir)["detalle_dj"])
 
 
+def expected_final_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tax to expect of every period once late returns and amendments are in."""
+    return revenue.expected_final_revenue(Tables(spark, tables_dir)["cabecera_dj"])
+
+
+def header_rebuild_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amounts of loaded headers that differ from their raw filing records."""
+    t = Tables(spark, tables_dir)
+    return header_load.header_rebuild_audit(t["cabecera_dj"], t["disquete_registros"])
+
+
+def monthly_amount_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct monthly amounts that later amendments left out of date; write lines and rejects; return the corrections."""
+    t = Tables(spark, tables_dir)
+    root = _state_root(spark, "monthly_amount_restatement")
+    return runs.run_restatement(spark, root, initial_lines=t["detalle_dj"], initial_cabecera=t["cabecera_dj"])
+
+
 def valid_account_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account balances without the instalment-zero rows that should not count.
 

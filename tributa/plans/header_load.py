@@ -38,6 +38,7 @@ from tributa.operators.incremental import keyed_update, pending
 from tributa.plans.filings import (
     ACTIVITY,
     ART8,
+    COUNTRY_TOTALS_PER_FILING_SQL,
     HEADER,
     JURISDICTION,
     TYPE1_COLUMNS,
@@ -46,7 +47,7 @@ from tributa.plans.filings import (
     cumulative_flag,
     records_of_type,
 )
-from tributa.plans.headers import CONVENIO, header_due_dates
+from tributa.plans.headers import CONVENIO, convenio, header_due_dates
 from tributa.sources.schemas import AMOUNT_SIGNS, HEADER_AMOUNTS, columns_of
 
 # Forms that carry a monthly multi-jurisdiction return: 5800–5824 and seven others.
@@ -54,6 +55,7 @@ LOADABLE_FORMS = (*range(5800, 5825), 5850, 5851, 5852, 5862, 5863, 5866, 5867)
 LOADED_JURISDICTION = 905
 FIRST_PERIOD = 202501
 FINAL_STATES = ("S", "C")
+COUNTRY_TOTALS = ("base_imponible_pais", "impuesto_pais")
 
 
 @dataclass
@@ -185,6 +187,46 @@ def new_headers(classified: DataFrame, personas: DataFrame, calendar: DataFrame)
     return dated.withColumn("fecha_vencimiento", F.col("fecha_vencimiento_calc")).select(*columns_of("cabecera_dj"))
 
 
+def header_rebuild_audit(cabecera: DataFrame, records: DataFrame) -> DataFrame:
+    """Amounts of loaded headers that differ from what their raw filing records give.
+
+    One row per header and amount, with the stored and the recomputed value. A header
+    whose filing has no record of the loaded jurisdiction gets one row ``sin_registro``
+    for all amounts of that record, and ``ambiguo`` where several records differ; its
+    country totals are compared all the same. An amount that cannot be decoded (a
+    negative sign on a negative amount) is recomputed as NULL.
+    """
+    headers = convenio(cabecera).select("transaccion_afip", *HEADER_AMOUNTS, *COUNTRY_TOTALS)
+    loaded = headers.join(records.select("transaccion_afip"), "transaccion_afip", "left_semi")
+    facts = filing_facts(records.join(headers.select("transaccion_afip"), "transaccion_afip", "left_semi")).select(
+        "transaccion_afip", "n_jurisdiction", "r15", *[F.col(c).alias(f"__{c}") for c in COUNTRY_TOTALS]
+    )
+
+    def compared(name: str, recomputed: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("columna"),
+            F.col(name).cast("decimal(20,2)").alias("guardado"),
+            recomputed.cast("decimal(20,2)").alias("recalculado"),
+        )
+
+    amounts = []
+    for name in HEADER_AMOUNTS:
+        value = F.col(f"r15.{name}")
+        if name in AMOUNT_SIGNS:
+            sign = F.col(f"r15.{AMOUNT_SIGNS[name]}")
+            value = F.when(~bad_signed_amount(sign, value), signed_amount(sign, value))
+        amounts.append(compared(name, value))
+    found = F.coalesce("n_jurisdiction", F.lit(0))
+    nothing = F.lit(None).cast("decimal(20,2)")
+    problem = F.struct(
+        F.when(found == 0, "sin_registro").otherwise("ambiguo").alias("columna"), nothing.alias("guardado"), nothing.alias("recalculado")
+    )
+    totals = F.array(*[compared(c, F.col(f"__{c}")) for c in COUNTRY_TOTALS])
+    differing = F.filter(F.concat(F.when(found == 1, F.array(*amounts)).otherwise(F.array()), totals), lambda x: ~x["guardado"].eqNullSafe(x["recalculado"]))
+    rows = F.concat(F.when(found == 1, F.array()).otherwise(F.array(problem)), differing)
+    return loaded.join(facts, "transaccion_afip", "left").select("transaccion_afip", F.inline(rows))
+
+
 def recompute_last_filing(cabecera: DataFrame, touched: DataFrame) -> DataFrame:
     """Re-stamp ``ultima_presentacion`` of the Convenio headers of the touched taxpayer periods.
 
@@ -358,3 +400,25 @@ LEFT JOIN (SELECT transaccion_afip, count(*) AS n, max(articulo8) AS a8
            GROUP BY transaccion_afip) a ON a.transaccion_afip = h.transaccion_afip
 WHERE h.tipo_contri = 'Convenio' AND h.transaccion_afip IN (SELECT transaccion_afip FROM disquete_registros)
 """
+
+HEADER_REBUILD_AUDIT_SQL = f"""
+WITH registros AS (
+  SELECT DISTINCT {", ".join(TYPE15_COLUMNS)} FROM disquete_registros WHERE tipo_registro = 15 AND jurisdiccion = {LOADED_JURISDICTION}
+), cargadas AS (
+  SELECT c.*, (SELECT count(*) FROM registros r WHERE r.transaccion_afip = c.transaccion_afip) AS n FROM cabecera_dj c
+  WHERE tipo_contri = 'Convenio' AND transaccion_afip IN (SELECT transaccion_afip FROM disquete_registros)
+), comparadas AS (
+""" + " UNION ALL ".join(
+    f"SELECT c.transaccion_afip, '{a}' AS columna, c.{a} AS guardado, "
+    + (f"CASE WHEN r.{AMOUNT_SIGNS[a]} = '1' THEN CASE WHEN r.{a} >= 0 THEN -r.{a} END ELSE r.{a} END" if a in AMOUNT_SIGNS else f"r.{a}")
+    + " AS recalculado FROM cargadas c JOIN registros r USING (transaccion_afip) WHERE c.n = 1"
+    for a in HEADER_AMOUNTS
+) + "".join(
+    f" UNION ALL SELECT c.transaccion_afip, '{a}', c.{a}, p.{a} FROM cargadas c JOIN ({COUNTRY_TOTALS_PER_FILING_SQL}) p USING (transaccion_afip)"
+    for a in COUNTRY_TOTALS
+) + """
+)
+SELECT * FROM comparadas WHERE guardado IS DISTINCT FROM recalculado
+UNION ALL
+SELECT transaccion_afip, CASE n WHEN 0 THEN 'sin_registro' ELSE 'ambiguo' END, NULL, NULL FROM cargadas WHERE n <> 1
+"""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributa.functions.expressions import month_index, period_month, period_year
 from tributa.plans.headers import convenio
 from tributa.plans.returns import latest_lines
 
@@ -63,6 +64,71 @@ SELECT *, impuesto - lag(impuesto, 1, 0) OVER (PARTITION BY anticipo ORDER BY me
 """
 
 
+def _month(period: str) -> Column:
+    return month_index(period_year(period), period_month(period))
+
+
+def expected_final_revenue(headers: DataFrame, last_month: str = "202612") -> DataFrame:
+    """Tax to expect of every period once late returns and amendments are in (a chain-ladder projection).
+
+    Periods are compared at equal age, in months since the period. From each age to the
+    next, tax grows by the ratio of what all periods old enough declared at the two ages.
+    A period's tax so far is multiplied by the growth of all ages that it has yet to
+    reach, up to the age of the oldest period. ``last_month`` is the last one whose
+    filings count; later periods, and those that are no calendar month, are left out.
+
+    Only the first step reads headers. The others work on one row per period and age.
+    """
+    in_time = (F.date_format("fecha_presentacion", "yyyyMM") <= last_month) & (F.col("anticipo") <= last_month)
+    used = headers.filter(in_time & F.col("anticipo").rlike("^[0-9]{4}(0[1-9]|1[0-2])$"))
+    changes = revenue_development(used).withColumn("hoy", _month(F.lit(last_month)) - _month("anticipo"))
+    # What was filed before the period had ended counts from age 0 on.
+    filed = changes.select("anticipo", "hoy", F.greatest(_month("mes") - _month("anticipo"), F.lit(0)).alias("edad"), "cambio")
+    ages = changes.select("anticipo", "hoy").distinct().select("*", F.explode(F.sequence(F.lit(0), "hoy")).alias("edad"), F.lit(0).alias("cambio"))
+    by_age = Window.partitionBy("anticipo").orderBy("edad")
+    known = (
+        filed.unionByName(ages).groupBy("anticipo", "hoy", "edad").agg(F.sum("cambio").alias("cambio"))
+        .select("anticipo", "hoy", "edad", F.sum("cambio").over(by_age).cast("decimal(25,2)").alias("impuesto"))
+        .withColumn("siguiente", F.lead("impuesto").over(by_age))
+    )
+    now, later = F.sum("impuesto").cast("double"), F.sum("siguiente").cast("double")
+    growth = known.filter("edad < hoy").groupBy("edad").agg(F.when(now == 0, 1.0).otherwise(later / now).alias("razon"))
+    # The growth at an age concerns every period of that age or younger; multiplied in order of age, so that reruns agree.
+    ahead = growth.select(F.explode(F.sequence(F.lit(0), "edad")).alias("hoy"), F.struct("edad", "razon").alias("paso"))
+    factors = ahead.groupBy("hoy").agg(
+        F.aggregate(F.sort_array(F.collect_list("paso")), F.lit(1.0), lambda product, step: product * step["razon"]).alias("factor")
+    )
+    current = known.filter("edad = hoy").join(factors, "hoy", "left").withColumn("factor", F.coalesce("factor", F.lit(1.0)))
+    return current.select(
+        "anticipo", F.col("impuesto").alias("impuesto_actual"), "factor", (F.col("impuesto").cast("double") * F.col("factor")).alias("impuesto_esperado")
+    )
+
+
+EXPECTED_FINAL_REVENUE_SQL = """
+WITH filed AS (
+  SELECT *, CAST(anticipo[:4] AS INT) * 12 + CAST(anticipo[5:] AS INT) AS periodo,
+    year(fecha_presentacion) * 12 + month(fecha_presentacion) AS mes
+  FROM cabecera_dj
+  WHERE tipo_contri = 'Convenio' AND regexp_full_match(anticipo, '[0-9]{4}(0[1-9]|1[0-2])') AND anticipo <= '202612'
+    AND strftime(fecha_presentacion, '%Y%m') <= '202612'
+), ages AS (
+  SELECT *, unnest(range(hoy + 1)) AS edad FROM (SELECT DISTINCT anticipo, periodo, 2026 * 12 + 12 - periodo AS hoy FROM filed)
+), best AS (
+  SELECT a.anticipo, a.hoy, a.edad, coalesce(f.impuesto_determinado, 0) AS impuesto
+  FROM ages a LEFT JOIN filed f ON f.anticipo = a.anticipo AND f.mes <= a.periodo + a.edad
+  QUALIFY row_number() OVER (PARTITION BY a.anticipo, a.edad, f.cuit
+    ORDER BY f.numero_rectificativa DESC NULLS LAST, f.fecha_presentacion DESC, f.transaccion_afip DESC NULLS LAST) = 1
+), known AS (
+  SELECT anticipo, hoy, edad, sum(impuesto) AS impuesto FROM best GROUP BY ALL
+), growth AS (
+  SELECT a.edad, CASE WHEN sum(a.impuesto) = 0 THEN 1 ELSE sum(b.impuesto) / sum(a.impuesto) END AS razon
+  FROM known a JOIN known b ON b.anticipo = a.anticipo AND b.edad = a.edad + 1 GROUP BY a.edad
+)
+SELECT k.anticipo, k.impuesto, coalesce(product(g.razon), 1) AS factor, k.impuesto * coalesce(product(g.razon), 1)
+FROM known k LEFT JOIN growth g ON g.edad >= k.edad WHERE k.edad = k.hoy GROUP BY k.anticipo, k.impuesto
+"""
+
+
 def monthly_totals(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Taxable base and tax per month and activity group, from the latest version of every line.
 

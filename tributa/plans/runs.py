@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributa.plans import deaccumulation, header_load, revenue
+from tributa.plans import deaccumulation, header_load, restatement, revenue
 from tributa.sources.schemas import schema_of
 from tributa.sources.snapshots import latest_version, read_latest, write_snapshot
 
@@ -163,6 +163,26 @@ def run_monthly_close(spark: SparkSession, state_root: str, **inputs) -> DataFra
     return spark.read.schema(schema_of("cierre_mensual")).parquet(write_snapshot(totals, state_root, "cierre_mensual"))
 
 
+def run_restatement(spark: SparkSession, state_root: str, *, initial_lines: DataFrame, initial_cabecera: DataFrame) -> DataFrame:
+    """Correct monthly amounts that later amendments left out of date; return the corrections.
+
+    What was found is written first; corrected lines and rejects follow from it. After
+    the first run only the years with corrections are written.
+    """
+    stored = latest_version(spark, state_root, "detalle_dj") is not None
+    lines = read_latest(spark, state_root, "detalle_dj", initial_lines)
+    reviewed = restatement.review_monthly_amounts(lines, read_latest(spark, state_root, "cabecera_dj", initial_cabecera))
+    write_snapshot(reviewed, state_root, "revision_mensual")
+    reviewed = read_latest(spark, state_root, "revision_mensual")
+    found = restatement.corrections(reviewed)
+    write_snapshot(reviewed.filter(reviewed["motivo"].isNotNull()), state_root, "rechazos_detalle")
+    if not stored:
+        write_snapshot(restatement.corrected_lines(lines, found), state_root, "detalle_dj")
+    elif years := distinct_years(found.select("anio")):
+        write_snapshot(restatement.corrected_lines(in_years(lines, years), found), state_root, "detalle_dj", partitions=years)
+    return found
+
+
 def current(spark: SparkSession, state_root: str, table: str, initial: DataFrame | None = None) -> DataFrame:
     """The current snapshot of ``table`` in ``state_root``."""
     return read_latest(spark, state_root, table, initial)

@@ -125,6 +125,11 @@ _DDL = {
         "cuit string, anticipo string, numero_rectificativa int, actividad string, tipo_contrib string, "
         "tratamiento string, regimen string, motivo string"
     ),
+    "revision_mensual": (
+        "cuit string, anio int, numero_cuota int, actividad string, regimen string, tratamiento string, "
+        f"numero_rectificativa int, anticipo string, tipo_contrib string, base_imponible {MONEY}, "
+        f"base_imponible_corregido {MONEY}, impuesto {MONEY}, impuesto_corregido {MONEY}, motivo string"
+    ),
     "rechazos_cm04": "transaccion_afip bigint, motivo string",
     "registros_cuarentena": "transaccion_afip bigint, tipo_registro int, motivo string, ocurrencias bigint",
 }
