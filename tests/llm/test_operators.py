@@ -360,6 +360,23 @@ def test_links_beside_many_equal_vectors():
     assert found[others].sum() >= 0.99 * expected[others].sum()
 
 
+def test_copies_of_vectors_count_one_by_one(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    matrix = rng.normal(size=(400, 16)).astype(np.float32)
+    # Half of all rows are copies, with near ones beside them and, among those, copies again.
+    matrix[50:250], matrix[250:260], matrix[260:265] = matrix[50], matrix[50] + np.float32(0.01), matrix[250] - np.float32(0.02)
+    ids = rng.permutation(400) + 7
+    unit = matrix / np.linalg.norm(matrix.astype(np.float64), axis=1)[:, None]
+    linked = unit @ unit.T >= 0.95
+    np.fill_diagonal(linked, False)
+    component = groups(ids.tolist(), [(int(ids[a]), int(ids[b])) for a, b in np.argwhere(linked)])
+    frame = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, matrix, strict=True)], "vec_id long, embedding array<float>")
+    for rows_per_shard in (1000, 70):
+        monkeypatch.setattr(near_vectors, "ROWS_PER_SHARD", rows_per_shard)
+        rows = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in near_vectors.near_duplicate_vectors(frame).collect()}
+        assert rows == {int(i): (int(n), component[int(i)], component[int(i)] == i) for i, n in zip(ids, linked.sum(axis=1), strict=True)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert mixing.mix_sources(none)[1].count() == sharding.shard_documents(none).count() == packing.pack_documents(none).count() == 0

@@ -12,10 +12,13 @@ exactly, and the beam is widened until the search finds nearly all links of a ve
 on average over vectors with few links and over those with many. A query whose beam is
 filled with links is searched again with a wider one. Where a beam would hold a good part
 of the shard, the query is compared with every vector of it instead, so large groups are
-counted in full, and so are links that the graph does not lead to. Every two shards meet: the graph of one answers the vectors
-of the other, and a link counts for both its ends. A shard reports how many links each
-vector has there, and of the links themselves only what joins groups not yet joined,
-which is at most one for each vector. Connected groups come from those.
+counted in full, and so are links that the graph does not lead to.
+
+Equal vectors take part as one, which stands for all of them, so any number of copies
+costs no more than their grouping. Every two shards meet: the graph of one answers the
+vectors of the other, and a link counts for both its ends. A shard reports how many links
+each vector has there, and of the links themselves only enough to tell the connected
+groups: one for each vector that asks, and one for each two groups that it brings together.
 
 Defined cases: vectors that are NULL, empty, all zero or hold a NULL or non-finite
 component link with nothing and stand alone; rows that repeat an id count as one
@@ -145,24 +148,35 @@ class SmallWorld:
         return ids, scores
 
 
-def _joined(parent: dict[int, int], a: int, b: int) -> bool:
-    """Join the groups of ``a`` and ``b``; False if they were one already."""
-    roots = []
-    for x in (a, b):
-        while (up := parent.setdefault(x, x)) != x:
-            parent[x] = x = parent[up]
-        roots.append(x)
-    parent[max(roots)] = min(roots)
-    return roots[0] != roots[1]
+def _join(groups: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """Join the groups ``a[i]`` and ``b[i]``; each vector's entry in ``groups`` is the first vector of its group.
+
+    Returns the pairs that were not joined before, fewer than there are groups.
+    """
+    apart = a != b
+    joined = []
+    for x, y in np.unique(np.stack([a[apart], b[apart]], axis=1), axis=0).tolist():
+        while groups[x] != x:
+            x = int(groups[x])
+        while groups[y] != y:
+            y = int(groups[y])
+        if x != y:
+            groups[max(x, y)] = min(x, y)
+            joined.append((x, y))
+    while (groups[groups] != groups).any():
+        groups[:] = groups[groups]
+    return joined
 
 
 def link_search(least: float) -> Callable:
-    def index(ids: np.ndarray, matrix: np.ndarray) -> Callable:
+    def index(ids: np.ndarray, matrix: np.ndarray, copies: np.ndarray | None = None) -> Callable:
         original = matrix
         norms = np.sqrt((matrix * matrix).sum(axis=1))
         unit = matrix / norms[:, None]
         graph = SmallWorld(unit.astype(np.float32))
-        parent: dict[int, int] = {}
+        copies = np.ones(len(ids), dtype=np.int64) if copies is None else copies
+        groups = np.arange(len(ids))
+        by_id = np.argsort(ids, kind="stable")
         margin = least - 1e-4  # the graph works in single precision; links are decided below in double
 
         def linked(queries: np.ndarray, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -198,27 +212,35 @@ def link_search(least: float) -> Callable:
         while beam * WIDEST_BEAM <= len(ids) and min(recall(sample, beam) for sample in samples) < LEAST_RECALL:
             beam *= 2
 
-        def answer(query_ids: np.ndarray, queries: np.ndarray) -> Iterator[pa.RecordBatch]:
+        def answer(query_ids: np.ndarray, queries: np.ndarray, asking: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+            asking = np.ones(len(query_ids), dtype=np.int64) if asking is None else asking
             sizes = np.sqrt((queries * queries).sum(axis=1))
             links = np.zeros(len(queries), dtype=np.int64)
             back = np.zeros(len(ids), dtype=np.int64)
-            guest = ~np.isin(query_ids, ids)  # this shard's own vectors do not ask where a guest lives
-            joins: list[tuple[int, int]] = []
+            # One of the vectors that a query is linked with, or the query itself in its own shard; -1 while there is none.
+            place = by_id[np.minimum(np.searchsorted(ids, query_ids, sorter=by_id), len(ids) - 1)]
+            guest = ids[place] != query_ids  # this shard's own vectors do not ask where a guest lives
+            place = np.where(guest, -1, place)
+            joins = [np.empty((0, 2), dtype=np.int64)]
             for q, v in linked((queries / sizes[:, None]).astype(np.float32), beam):
                 for part in range(0, len(q), 1 << 18):
                     a, b = q[part : part + (1 << 18)], v[part : part + (1 << 18)]
                     cosine = (queries[a] * original[b]).sum(axis=1) / (sizes[a] * norms[b])
                     good = (cosine >= least) & (query_ids[a] != ids[b])
-                    links += np.bincount(a[good], minlength=len(links))
-                    back += np.bincount(b[good & guest[a]], minlength=len(back))
-                    for x, y in zip(query_ids[a[good]].tolist(), ids[b[good]].tolist(), strict=True):
-                        if _joined(parent, x, y):
-                            joins.append((x, y))
+                    a, b = a[good], b[good]
+                    np.add.at(links, a, copies[b])
+                    np.add.at(back, b[guest[a]], asking[a[guest[a]]])
+                    new, where = np.unique(a, return_index=True)
+                    new, where = new[place[new] < 0], where[place[new] < 0]
+                    place[new] = b[where]
+                    joins.append(np.stack([query_ids[new], ids[b[where]]], axis=1))
+                    if pairs := _join(groups, groups[place[a]], groups[b]):
+                        joins.append(ids[np.array(pairs)])
             linked_ids = np.concatenate([query_ids[links > 0], ids[back > 0]])
-            a, b = zip(*joins, strict=True) if joins else ((), ())
-            count = pa.array(np.concatenate([links[links > 0], back[back > 0], np.zeros(len(a), dtype=np.int64)]))
-            first = pa.array([*linked_ids.tolist(), *a], pa.int64())
-            yield pa.record_batch([first, pa.array([None] * len(linked_ids) + list(b), pa.int64()), count], ["vec_id", "joined", "links"])
+            a, b = np.concatenate(joins).T
+            count = np.concatenate([links[links > 0], back[back > 0], np.zeros(len(a), dtype=np.int64)])
+            joined = pa.concat_arrays([pa.nulls(len(linked_ids), pa.int64()), pa.array(b)])
+            yield pa.record_batch([pa.array(np.concatenate([linked_ids, a])), joined, pa.array(count)], ["vec_id", "joined", "links"])
 
         return answer
 
@@ -229,17 +251,24 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
     """``vec_id, n_links, component_id, kept`` for each vector; links have a cosine of ``least`` or more."""
     known = vectors.groupBy("vec_id").agg(F.min(F.when(usable(), F.col("embedding"))).alias("embedding"))
     known = staged(known, "near_vectors")
-    searched = known.filter("vec_id is not null and embedding is not null")
+    # Copies of a vector are found by grouping; the smallest id stands for all.
+    equal = known.filter("vec_id is not null and embedding is not null").groupBy("embedding")
+    searched = staged(equal.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "near_vectors")
     found = search_shards(searched, searched, ROWS_PER_SHARD, link_search(least), "vec_id long, joined long, links long", both_ways=True)
     found = staged(found, "near_vectors")
     groups = components(found.filter("joined is not null").select(F.col("vec_id").alias("a"), F.col("joined").alias("b")))
-    links = found.filter("joined is null").groupBy("vec_id").agg(F.sum("links").alias("n_links"))
+    links = found.filter("joined is null").groupBy("vec_id").agg(F.sum("links").alias("links"))
+    answers = searched.join(links, "vec_id", "left").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left").select(
+        "embedding",
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "vec_id").alias("component"),
+    )
     component = F.coalesce("component", "vec_id")
-    return (
-        known.select("vec_id")
-        .join(links, "vec_id", "left")
-        .join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
+    return known.join(answers, "embedding", "left").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        component.alias("component_id"),
+        F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"),
     )
 
 

@@ -20,7 +20,7 @@ def search_shards(
     vectors: DataFrame,
     queries: DataFrame,
     rows_per_shard: int,
-    search: Callable[[np.ndarray, np.ndarray], Callable[[np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]],
+    search: Callable[..., Callable[..., Iterator[pa.RecordBatch]]],
     schema: str,
     both_ways: bool = False,
 ) -> DataFrame:
@@ -32,20 +32,22 @@ def search_shards(
 
     ``search(ids, matrix)`` indexes one shard; what it returns is called with blocks of
     queries. A task holds one shard and one block, whatever the number of queries.
-    Vectors of different lengths are never in one shard.
+    Vectors of different lengths are never in one shard. Further columns, which both
+    tables have then, are passed on after the matrix, as one array each.
     """
     shards = max(1, -(-vectors.count() // rows_per_shard))
     kind = F.size("embedding").cast("long") * (1 << 32)
     home = F.pmod(F.xxhash64("vec_id", F.lit("shard")), F.lit(shards))
-    rows = vectors.select((kind + home).alias("shard"), F.lit(0).alias("asks"), "vec_id", "embedding")
+    columns = ["vec_id", "embedding", *(c for c in vectors.columns if c not in ("vec_id", "embedding"))]
+    rows = vectors.select((kind + home).alias("shard"), F.lit(0).alias("asks"), *columns)
     steps = F.lit(shards - 1)
     if both_ways:
         steps = F.when(home * 2 < shards, shards // 2).otherwise((shards - 1) // 2)
     visited = F.transform(F.sequence(F.lit(0), steps), lambda step: kind + F.pmod(home + step, F.lit(shards)))
-    asked = queries.select(F.explode(visited).alias("shard"), F.lit(1).alias("asks"), "vec_id", "embedding")
+    asked = queries.select(F.explode(visited).alias("shard"), F.lit(1).alias("asks"), *columns)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, ids, parts, answer = None, [], [], None
+        shard, parts, answer = None, [], None
         for batch in batches:
             keys = batch.column(0).to_numpy() * 2 + batch.column(1).to_numpy()
             borders = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
@@ -55,14 +57,14 @@ def search_shards(
                 some = batch.slice(a, b - a)
                 own, asks = divmod(int(keys[a]), 2)
                 if own != shard:
-                    shard, ids, parts, answer = own, [], [], None
+                    shard, parts, answer = own, [], None
                 matrix = some.column(3).flatten().to_numpy().astype(np.float64).reshape(b - a, -1)
+                block = [some.column(2).to_numpy(), matrix, *(column.to_numpy() for column in some.columns[4:])]
                 if not asks:
-                    ids.append(some.column(2).to_numpy())
-                    parts.append(matrix)
-                elif ids:
-                    answer = answer or search(np.concatenate(ids), np.concatenate(parts))
-                    yield from answer(some.column(2).to_numpy(), matrix)
+                    parts.append(block)
+                elif parts:
+                    answer = answer or search(*map(np.concatenate, zip(*parts, strict=True)))
+                    yield from answer(*block)
 
     dealt = rows.unionByName(asked).repartition(shards, "shard").sortWithinPartitions("shard", "asks", "vec_id")
     return dealt.mapInArrow(visit, schema)
