@@ -66,5 +66,6 @@ def search_shards(
                     answer = answer or search(*map(np.concatenate, zip(*parts, strict=True)))
                     yield from answer(*block)
 
-    dealt = rows.unionByName(asked).repartition(shards, "shard").sortWithinPartitions("shard", "asks", "vec_id")
+    # The number of a shard is that of its task; a hash of it would leave some tasks empty and others with several shards.
+    dealt = rows.unionByName(asked).repartitionById(shards, (F.col("shard") % (1 << 32)).cast("int")).sortWithinPartitions("shard", "asks", "vec_id")
     return dealt.mapInArrow(visit, schema)
