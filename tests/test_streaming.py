@@ -7,15 +7,18 @@ delivers them over several micro-batches (one file per trigger).
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import frame
 from tests.helpers import rows_multiset, sf_dir
 from tributa.plans import deaccumulation, freight, header_load, ledger
+from tributa.sources.schemas import schema_of
 from tributa.sources.snapshots import read_latest
 from tributa.sources.tables import Tables
-from tributa.streaming import aggregates, incremental
+from tributa.streaming import aggregates, common, incremental
 
 RUN_TS = dt.datetime(2025, 6, 1)
 
@@ -138,3 +141,54 @@ def test_line_stream_resumes_after_a_stop(spark, tables, scratch_dir):
     _same(got, want)
     again = incremental.return_lines_stream_deaccumulate(spark, f"{scratch_dir}/in", f"{scratch_dir}/run", **kwargs)
     _same(again, want)
+
+
+def _spoil(folder):
+    """Overwrite the data files of ``folder``, made unreadable on purpose to show that nobody reads them."""
+    files = list(Path(folder).rglob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not a table")
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+
+
+def test_a_small_batch_reads_only_the_buckets_of_its_filings(spark, tables, scratch_dir):
+    received = f"{scratch_dir}/received"
+    records = tables["disquete_registros"]
+    incremental.keep_records(records, received, 0)
+    one = records.filter("transaccion_afip is not null").select("transaccion_afip").limit(1).persist()
+    want = records.join(one, "transaccion_afip", "left_semi")
+    bucket = want.select(incremental._bucket()).first()[0]
+    for folder in Path(received).glob("*/__bucket=*"):
+        if folder.name != f"__bucket={bucket}":
+            _spoil(folder)
+    stored = common.read_epochs(spark, received, schema_of("disquete_registros"))
+    _same(incremental.records_of(stored, one).select(*records.columns), want.select(*records.columns))
+
+
+def test_a_small_batch_of_lines_reads_only_its_years(spark, scratch_dir):
+    def lines(year, month):
+        return frame(spark, "detalle_dj", [
+            {"cuit": "C1", "anio": year, "anticipo": f"{year}{month:02d}", "numero_cuota": month, "procesado_art8": "S"}
+        ])
+
+    nothing = {t: frame(spark, t, []) for t in ("cabecera_dj", "transacciones_proceso")}
+    source, root = f"{scratch_dir}/in", f"{scratch_dir}/run"
+    lines(2023, 1).unionByName(lines(2024, 1)).write.parquet(source)
+    incremental.return_lines_stream_deaccumulate(spark, source, root, read=nothing.__getitem__)
+    for folder in Path(root, "received").glob("*/anio=2023"):
+        _spoil(folder)
+    lines(2024, 2).write.mode("append").parquet(source)
+    got = incremental.return_lines_stream_deaccumulate(spark, source, root, read=nothing.__getitem__)
+    assert sorted(r.anticipo for r in got.collect()) == ["202301", "202401", "202402"]
+
+
+def test_later_runs_read_totals_instead_of_earlier_updates(spark, tables, scratch_dir):
+    rows = tables["cuentas_corrientes_detalle"]
+    source, root = f"{scratch_dir}/in", f"{scratch_dir}/run"
+    rows.filter("anio <= 2023").write.parquet(source)
+    aggregates.ledger_stream_balance(spark, source, root)
+    _spoil(f"{root}/updates")
+    rows.filter("anio > 2023 or anio is null").write.mode("append").parquet(source)
+    _same(aggregates.ledger_stream_balance(spark, source, root), ledger.ledger_balance(rows))
+    _same(aggregates.ledger_stream_balance(spark, source, root), ledger.ledger_balance(rows))

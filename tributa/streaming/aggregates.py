@@ -2,7 +2,8 @@
 
 Both are stateful ``groupBy`` aggregations in update mode. Each micro-batch
 emits the groups it changed with their full current totals; the sink appends
-them per epoch, and the final table is the latest emitted row of every group.
+them per epoch, and the final table is the latest emitted row of every group. Each
+run keeps that table, so the next one reads only the updates written since.
 Late rows, however late, update their group: no watermark drops them.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributa.plans import freight, ledger
-from tributa.streaming.common import latest_per_key, read_epochs, run_available, stream_table, write_epoch
+from tributa.streaming.common import current_totals, run_available, stream_table, write_epoch
 
 BALANCE_KEYS = ["cuit", "clave_imponible", "anio"]
 
@@ -41,10 +42,7 @@ def ledger_stream_balance(
     run_available(
         totals, f"{root}/checkpoint", lambda df, epoch: write_epoch(df, updates, epoch), output_mode="update"
     )
-    emitted = read_epochs(spark, updates, totals.schema)
-    if emitted is None:
-        return ledger.finish_ledger_balance(spark.createDataFrame([], totals.schema))
-    return ledger.finish_ledger_balance(latest_per_key(emitted, BALANCE_KEYS))
+    return ledger.finish_ledger_balance(current_totals(spark, root, BALANCE_KEYS, totals.schema))
 
 
 def freight_stream_kpis(
@@ -70,9 +68,4 @@ def freight_stream_kpis(
     run_available(
         totals, f"{root}/checkpoint", lambda df, epoch: write_epoch(df, updates, epoch), output_mode="update"
     )
-    emitted = read_epochs(spark, updates, totals.schema)
-    if emitted is None:
-        emitted_final = spark.createDataFrame([], totals.schema)
-    else:
-        emitted_final = latest_per_key(emitted, freight.KPI_KEYS)
-    return freight.finish_kpis(emitted_final)
+    return freight.finish_kpis(current_totals(spark, root, freight.KPI_KEYS, totals.schema))

@@ -56,19 +56,24 @@ def write_epoch(df: DataFrame, root: str, epoch: int, partition: str | None = No
     df.write.mode("overwrite").parquet(epoch_path(root, epoch), partitionBy=partition)
 
 
-def read_epochs(spark: SparkSession, root: str, schema) -> DataFrame | None:
-    """All epochs written under ``root`` with an ``__epoch`` column, or None before the first."""
+def epochs_in(spark: SparkSession, root: str) -> list[int]:
+    """The epochs written completely under ``root``, in order."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        return None
-    epochs = [
-        s.getPath().toString()
+        return []
+    return sorted(
+        int(s.getPath().getName().removeprefix(f"{EPOCH}="))
         for s in fs.listStatus(p)
         if s.getPath().getName().startswith(f"{EPOCH}=")
         and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    ]
+    )
+
+
+def read_epochs(spark: SparkSession, root: str, schema, *, after: int = -1) -> DataFrame | None:
+    """The epochs later than ``after`` under ``root`` with an ``__epoch`` column, or None if there are none."""
+    epochs = [epoch_path(root, e) for e in epochs_in(spark, root) if e > after]
     if not epochs:
         return None
     return spark.read.schema(schema).option("basePath", root).parquet(*epochs)
@@ -84,6 +89,24 @@ def latest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return updates.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn", EPOCH)
 
 
+def current_totals(spark: SparkSession, root: str, keys: Sequence[str], schema) -> DataFrame:
+    """The last emitted row of every group, after a run has ended.
+
+    The rows are kept under ``<root>/totals``, so the next run reads one row for each
+    group and the updates written since, however many runs came before.
+    """
+    updates, totals = f"{root}/updates", f"{root}/totals"
+    written = epochs_in(spark, totals)
+    last = written[-1] if written else -1
+    kept = spark.read.schema(schema).parquet(epoch_path(totals, last)) if written else spark.createDataFrame([], schema)
+    news = read_epochs(spark, updates, schema, after=last)
+    if news is None:
+        return kept
+    upto = epochs_in(spark, updates)[-1]
+    write_epoch(latest_per_key(kept.withColumn(EPOCH, F.lit(last)).unionByName(news), keys), totals, upto)
+    return spark.read.schema(schema).parquet(epoch_path(totals, upto))
+
+
 def run_available(
     stream: DataFrame,
     checkpoint: str,

@@ -2,16 +2,18 @@
 
 Both keep what arrives, and their tables as snapshots (see
 :mod:`tributa.sources.snapshots`). Every micro-batch works out the filings or years
-it touches from all their rows so far, so one batch or many give the same result.
+it brings rows for from all their rows so far, so one batch or many give the same
+result. What arrived is stored by bucket of filings or by year, and a batch reads only
+the buckets or years it touches. Work that waits for other tables (a filing not queued
+yet, a line whose header is missing) is retried once, after the input is drained.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributa.operators.incremental import keyed_update
@@ -20,13 +22,33 @@ from tributa.sources.schemas import columns_of, schema_of
 from tributa.sources.snapshots import latest_version, read_latest, write_snapshot
 from tributa.streaming.common import (
     EPOCH,
-    epoch_path,
     read_epochs,
     run_available,
     stream_table,
     write_epoch,
 )
 
+#: Received filing records are stored in this many parts, by hash of the filing. The
+#: number is part of the stored layout: a stream has to resume with the one it began with.
+FILING_BUCKETS = 128
+_BUCKET = "__bucket"
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("transaccion_afip"), F.lit(FILING_BUCKETS))
+
+
+def keep_records(batch: DataFrame, received: str, epoch: int) -> None:
+    """Store the filing records of one micro-batch by bucket of filings."""
+    records = batch.select(*columns_of("disquete_registros"), _bucket().alias(_BUCKET))
+    write_epoch(records.hint("rebalance", F.col(_BUCKET)), received, epoch, partition=_BUCKET)
+
+
+def records_of(received: DataFrame, filings: DataFrame) -> DataFrame:
+    """All ``received`` records of ``filings``; only the buckets that hold them are read."""
+    buckets = [r[0] for r in filings.select(_bucket()).distinct().collect()]
+    return received.filter(F.col(_BUCKET).isin(buckets)).join(filings, "transaccion_afip", "left_semi")
+
 
 def filing_stream_load(
     spark: SparkSession,
@@ -43,10 +65,10 @@ def filing_stream_load(
     dates; it is called anew for every batch, so filings queued later are seen.
 
     All received records are kept. A batch decides the filings it brings
-    records for, and those in the queue without a good outcome yet, from all
-    their records so far. A record that arrives for a filing already loaded
-    therefore decides that filing again and replaces its header, status and
-    outcome. After the input is drained, a closing pass retries what is left.
+    records for, from all their records so far. A record that arrives for a
+    filing already loaded therefore decides that filing again and replaces its
+    header, status and outcome. After the input is drained, a closing pass
+    decides the filings in the queue that have no good outcome yet.
 
     Decisions depend only on the received records and the tables read, so a
     batch replayed after a stop between any two writes ends in the same state.
@@ -54,17 +76,18 @@ def filing_stream_load(
     received, state = f"{root}/received", f"{root}/state"
     key = "transaccion_afip"
 
-    def decide(arrived: DataFrame | None) -> None:
+    def decide(epoch: int | None) -> None:
         records = read_epochs(spark, received, schema_of("disquete_registros"))
         if records is None:
             return
         source, queue, personas = read("cabecera_dj"), read("transacciones_proceso"), read("personas")
         stamp = F.lit(run_ts or runs.run_timestamp()).cast("timestamp_ntz")
         outcomes = read_latest(spark, state, "resultado_carga", spark.createDataFrame([], schema_of("resultado_carga")))
-        open_ids = queue.select(key).join(outcomes.filter("estado != 'X'"), key, "left_anti")
-        if arrived is not None:
-            open_ids = open_ids.unionByName(arrived.select(key))
-        decided = header_load.classify(records.join(open_ids, key, "left_semi"), queue, source, personas).persist()
+        if epoch is None:
+            filings = queue.select(key).join(outcomes.filter("estado != 'X'"), key, "left_anti")
+        else:
+            filings = records.filter(F.col(EPOCH) == epoch).select(key)
+        decided = header_load.classify(records_of(records, filings), queue, source, personas).persist()
         added = header_load.new_headers(decided, personas, read("tbl_vencimientos")).persist()
         try:
             _replace_headers(spark, state, source, decided.select(key), added)
@@ -85,8 +108,8 @@ def filing_stream_load(
             decided.unpersist()
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch.select(*columns_of("disquete_registros")), received, epoch)
-        decide(spark.read.schema(schema_of("disquete_registros")).parquet(epoch_path(received, epoch)))
+        keep_records(batch, received, epoch)
+        decide(epoch)
 
     stream = stream_table(spark, records_path, "disquete_registros", max_files_per_trigger=max_files_per_trigger)
     run_available(stream, f"{root}/checkpoint", handle)
@@ -124,31 +147,36 @@ def return_lines_stream_deaccumulate(
     """De-accumulate return lines as they arrive; return every line after a closing pass.
 
     The lines are kept as they arrived, by year. A batch works out anew the
-    years it brings lines for and the years that still hold pending lines, from
-    all their lines so far, and writes these years as a new snapshot. So the
-    order of arrival does not matter, and neither does a batch replayed after a
-    stop. ``read(table)`` gives the current headers and queue for every batch;
-    lines wait (stay pending) while their header is missing or not ready.
+    years it brings lines for, from all their lines so far, and writes these
+    years as a new snapshot. So the order of arrival does not matter, and
+    neither does a batch replayed after a stop. ``read(table)`` gives the
+    current headers and queue for every batch; lines wait (stay pending) while
+    their header is missing or not ready, and the closing pass works out the
+    years that still hold such lines.
     """
     received, tables = f"{root}/received", f"{root}/lines"
 
-    def advance(arrived: DataFrame | None) -> DataFrame | None:
-        """Bring the touched years up to date; return the rejected lines."""
+    def advance(epoch: int | None) -> DataFrame | None:
+        """Bring the years of a batch, or at last those with pending lines, up to date; return the rejected lines."""
+        arrived = read_epochs(spark, received, schema_of("detalle_dj"))
+        if arrived is None:
+            return None
         first = latest_version(spark, tables, "detalle_dj") is None
-        touched = [] if first else [read_latest(spark, tables, "detalle_dj").filter(deaccumulation.is_pending()).select("anio")]
-        if arrived is not None:
-            touched.append(arrived.select("anio"))
-        years = runs.distinct_years(reduce(DataFrame.unionByName, touched)) if touched else []
+        if epoch is None:
+            touched = read_latest(spark, tables, "detalle_dj", arrived.limit(0)).filter(deaccumulation.is_pending())
+        else:
+            touched = arrived.filter(F.col(EPOCH) == epoch)
+        years = runs.distinct_years(touched.select("anio"))
         if not years:
             return None
-        lines = runs.in_years(read_epochs(spark, received, schema_of("detalle_dj")), years).select(*columns_of("detalle_dj"))
+        lines = runs.in_years(arrived, years).select(*columns_of("detalle_dj"))
         result = deaccumulation.deaccumulate_returns(lines, read("cabecera_dj"), read("transacciones_proceso"), ready_states)
         write_snapshot(result.lines, tables, "detalle_dj", partitions=None if first else years)
         return result.rejects
 
     def handle(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch.select(*columns_of("detalle_dj")), received, epoch, partition="anio")
-        rejects = advance(read_epochs(spark, received, schema_of("detalle_dj")).filter(F.col(EPOCH) == epoch))
+        rejects = advance(epoch)
         if rejects is not None:
             write_epoch(rejects, f"{root}/rejects", epoch)
 
