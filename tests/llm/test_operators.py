@@ -119,8 +119,8 @@ def test_shards_keep_equal_texts_together(documents, texts):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
-def test_repeated_passages(documents, texts):
-    window = 9
+@pytest.mark.parametrize("window", [9, 35])
+def test_repeated_passages(documents, texts, window):
     seen = Counter(tuple(w[k : k + window]) for _, t, *_ in texts for w in [words_of(t)] for k in range(len(w) - window + 1))
     for r in passages.remove_passages(documents, window).collect():
         words = words_of(texts[r["doc_id"]][1])
@@ -129,6 +129,10 @@ def test_repeated_passages(documents, texts):
         assert r["kept_text"] == " ".join(w for j, w in enumerate(words) if j not in gone)
 
 
+def test_passage_lengths_double_up_to_the_window():
+    assert (passages.levels(35), passages.levels(9), passages.levels(1)) == ([9, 18, 35], [9], [1])
+
+
 def test_strings_of_earlier_documents(documents, texts):
     first: dict[bytes, int] = {}
     expected = {}

@@ -1,10 +1,11 @@
 """Removing repeated passages, by doubling the length of the windows compared.
 
 A passage is a window of consecutive words whose sequence also starts somewhere else.
-Windows of half the length are tested first, and only where they repeat is the whole
-length compared. On the short level one word run stands for many windows: the one with the smallest hash in
-each full window. Equal windows choose equal runs, so a window whose run occurs once
-in the corpus cannot repeat, and about one run in ten words is compared.
+Short word runs are compared first. Where they repeat, runs of twice the length are, and
+so on up to the whole window or until nothing repeats. On the short levels one run stands
+for many windows: the one with the smallest hash in each full window. Equal windows choose
+equal runs, so a window whose run occurs once in the corpus cannot repeat, and of the
+shortest runs only about one in fourteen words is compared.
 
 Texts that occur as a whole more than once repeat in every window; one of them goes on
 to be compared with other texts.
@@ -23,13 +24,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributa.llm.common import WORD_PATTERN, staged, table, text_slices, window_hashes, word_bounds, word_hashes
+from tributa.llm.common import WORD_PATTERN, discard, staged, table, text_slices, window_hashes, word_bounds, word_hashes
 from tributa.llm.repeats import Places, copies_by_text, keyed_texts, lowest_places, repeated_places
 
 
+#: Shorter runs than this repeat by chance, so they rule out next to nothing.
+SHORTEST_RUN = 8
+
+
 def levels(window: int) -> list[int]:
-    """Half the window's length, if that is a run of words at all, and then the whole."""
-    return [*([-(-window // 2)] if window > 4 else []), window]
+    """Lengths to compare, each about twice the one before, up to the whole window."""
+    lengths = [window]
+    while (half := -(-lengths[0] // 2)) >= SHORTEST_RUN:
+        lengths.insert(0, half)
+    return lengths
 
 
 def _candidates(window: int, length: int, ids: int, column: int, kept: int | None):
@@ -70,7 +78,12 @@ def repeated_windows(rows: DataFrame, copies: DataFrame, window: int) -> DataFra
             places = repeated_places(texts, _candidates(window, length, 0, 1, 2))
         else:
             places = repeated_places(rows.select("key", "text"), _candidates(window, length, 0, 1, None))
-        found = staged(places.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set("place").alias("places")), "passages_level")
+        longer = staged(places.groupBy(F.col("doc_id").alias("key")).agg(F.collect_set("place").alias("places")), "passages_level")
+        if found is not None:
+            discard(found)
+        found = longer
+        if length < window and found.isEmpty():
+            break
     return found
 
 
