@@ -133,7 +133,8 @@ def test_passage_lengths_double_up_to_the_window():
     assert (passages.levels(35), passages.levels(9), passages.levels(1)) == ([9, 18, 35], [9], [1])
 
 
-def test_strings_of_earlier_documents(documents, texts):
+@pytest.mark.parametrize("sorted_bytes", [repeated_strings.SORTED_BYTES, 400])
+def test_strings_of_earlier_documents(documents, texts, sorted_bytes):
     first: dict[bytes, int] = {}
     expected = {}
     for i, t, *_ in texts:
@@ -143,7 +144,27 @@ def test_strings_of_earlier_documents(documents, texts):
             if first.setdefault(data[k : k + 50], i) < i:
                 gone.update(range(k, k + 50))
         expected[i] = (len(gone), bytes(b for j, b in enumerate(data) if j not in gone))
-    assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in repeated_strings.remove_repeats(documents).collect()} == expected
+    assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in repeated_strings.remove_repeats(documents, sorted_bytes=sorted_bytes).collect()} == expected
+
+
+def test_parts_of_a_common_run_hold_bounded_pieces_and_lose_nothing():
+    rng = np.random.default_rng(8)
+    # One run of 16 bytes in 300 surroundings, some of them equal, as it arrives from many documents.
+    around = [(rng.bytes(34), rng.bytes(34)) for _ in range(60)]
+    pieces = [(7, k, k, 0, 84, around[k % 60][0] + b"a very common on" + around[(k * 7) % 60][1]) for k in rng.permutation(300).tolist()]
+    arrived = [pa.record_batch([pa.array(c) for c in zip(*pieces[k : k + 50], strict=True)], list("abcdef")) for k in range(0, 300, 50)]
+    rows = pa.Table.from_batches(repeated_strings._search(50, 2000)(iter(arrived))).to_pylist()
+    first = {}
+    for r in rows:
+        if r["string"] is not None:
+            first[r["string"]] = min(first.get(r["string"], 300), r["doc_id"])
+    found = {(r["key"], j) for r in rows if r["string"] is None or r["doc_id"] > first[r["string"]] for j in range(r["start"], r["end"])}
+    seen, expected = {}, set()
+    for _, key, *_, text in sorted(pieces, key=lambda p: p[1]):
+        for j in range(35):
+            if seen.setdefault(text[j : j + 50], key) < key:
+                expected.update((key, i) for i in range(j, j + 50))
+    assert expected and found == expected
 
 
 def test_maximal_repeats_leave_out_later_starts():

@@ -12,6 +12,11 @@ out the strings they stand for. The rest travel as pieces, each holding all stri
 around one run, so equal strings meet in one task and each task sorts suffixes of its
 own pieces. Of equal pieces in one slice of texts only the first document's is sent.
 
+A run in very many surroundings (the edge of a common passage) would fill its task with
+pieces. Beyond a bound they are compared in parts. A part settles the strings that it
+holds itself in an earlier document; the first of each kind are compared with those of
+the other parts, spread over all tasks by the whole string.
+
 Defined cases: NULL texts count as empty; shorter texts keep all bytes; of equal texts
 the smallest id keeps its text, and rows that repeat an id do not remove each other; a
 NULL id is neither earlier nor later than others, so its text stays whole.
@@ -30,10 +35,12 @@ from tributa.llm.common import byte_codes, discard, running_hash, span_hash, sta
 from tributa.llm.repeats import Places, copies_by_text, keyed_texts, lowest_places, repeated_places
 
 RUN = 16
-#: Bytes of pieces whose suffixes are sorted together; a run's pieces always are.
+#: Bytes of pieces whose suffixes are sorted together.
 SORTED_BYTES = 1_000_000
 _MULTIPLIER = 0xC2B2AE3D27D4EB4F
 _PIECES = "run long, key long, doc_id long, start int, length int, piece binary"
+#: ``string`` and ``doc_id`` are null where the span is known to repeat an earlier document's.
+_SPANS = "key long, start long, end long, string long, doc_id long"
 
 
 def _runs(data: np.ndarray, length: int) -> np.ndarray:
@@ -115,17 +122,22 @@ def maximal_repeats(shared: list[int], before: list[int], ids: list[int]) -> Ite
             stack.append([length, *entry[1:]])
 
 
-def _repeats_among(pieces: list[tuple], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(keys, starts, ends)`` of the strings that earlier documents' pieces also hold."""
-    keys, ids, starts, lengths, texts = zip(*pieces, strict=True)
-    lengths = np.array(lengths)
+def _strings(lengths: np.ndarray, texts: Sequence[bytes], least: int) -> tuple[np.ndarray, ...]:
+    """The pieces' bytes, and for each string of the least length its piece, its place there and in the bytes, and its hash."""
     data = np.frombuffer(b"".join(texts) + bytes(2 * least), dtype=np.uint8)
     borders = np.cumsum(lengths) - lengths
     windows = lengths - least + 1
     piece = np.repeat(np.arange(len(lengths)), windows)
     inside = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
     at = borders[piece] + inside
-    heads = span_hash(running_hash(byte_codes()[data], _MULTIPLIER), at, at + least, _MULTIPLIER)
+    return data, piece, inside, at, span_hash(running_hash(byte_codes()[data], _MULTIPLIER), at, at + least, _MULTIPLIER)
+
+
+def _repeats_among(pieces: list[tuple], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(keys, starts, ends)`` of the strings that earlier documents' pieces also hold."""
+    keys, ids, starts, lengths, texts = zip(*pieces, strict=True)
+    lengths = np.array(lengths)
+    data, piece, inside, at, heads = _strings(lengths, texts, least)
     before = np.where(inside > 0, data[at - 1].astype(np.int64), 1000 + piece)
     order = np.argsort(heads, kind="stable")
     group = np.flatnonzero(np.append(True, heads[order[1:]] != heads[order[:-1]]))
@@ -164,34 +176,68 @@ def _repeats_among(pieces: list[tuple], least: int) -> tuple[np.ndarray, np.ndar
     return np.array(keys)[piece[order[hit]]], begin, begin + removed[hit]
 
 
-def _search(least: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        size, run = 0, None
+def _repeats_in_part(pieces: list[tuple], least: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some of a run's pieces: the spans that earlier documents among them hold, and the strings still to compare."""
+    keys, ids, starts, lengths, texts = zip(*pieces, strict=True)
+    _, piece, inside, _, heads = _strings(np.array(lengths), texts, least)
+    keys, owners, places = np.array(keys)[piece], np.array(ids)[piece], np.array(starts)[piece] + inside
+    order = np.argsort(heads, kind="stable")
+    group = np.flatnonzero(np.append(True, heads[order[1:]] != heads[order[:-1]]))
+    smallest = np.empty_like(owners)
+    smallest[order] = np.repeat(np.minimum.reduceat(owners[order], group), np.diff(np.append(group, len(order))))
+    gone, follows = owners > smallest, inside > 0
+    begins = np.flatnonzero(gone & ~(np.append(False, gone[:-1]) & follows))
+    ends = np.flatnonzero(gone & ~np.append(gone[1:] & follows[1:], False))
+    yield keys[begins], places[begins], places[ends] + least
+    yield keys[~gone], places[~gone], places[~gone] + least, heads[~gone].view(np.int64), owners[~gone]
+
 
-        def spans(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch([pa.array(x.astype(np.int64)) for x in (keys, starts, ends)], ["key", "start", "end"])
+def _search(least: int, most: int):
+    """Compare pieces that arrive by run; no more than about ``2 * most`` bytes of them are held at once."""
 
+    def spans(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, *unsettled: np.ndarray) -> pa.RecordBatch:
+        known = [pa.array(x.astype(np.int64)) for x in (keys, starts, ends)]
+        rest = map(pa.array, unsettled) if unsettled else [pa.nulls(len(keys), pa.int64())] * 2
+        return pa.record_batch([*known, *rest], ["key", "start", "end", "string", "doc_id"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Pieces of earlier runs, pieces of the current one, and whether parts of it went before.
+        held, own, parted = [], [], False
+        size = own_size = 0
+        run = None
         for batch in batches:
             known = batch.filter(batch.column(5).is_null())
             if known.num_rows:
                 key, start, length = (known.column(i).to_numpy() for i in (1, 3, 4))
                 yield spans(key, start, start + length)
             rest = batch.filter(batch.column(5).is_valid())
-            for own, *piece in zip(*(c.to_pylist() for c in rest.columns), strict=True):
-                if own != run and size >= SORTED_BYTES:
-                    yield spans(*_repeats_among(held, least))
-                    held, size = [], 0
-                run = own
-                held.append(tuple(piece))
-                size += piece[3]
+            for of, *piece in zip(*(c.to_pylist() for c in rest.columns), strict=True):
+                if of != run:
+                    if parted and own:
+                        yield from (spans(*x) for x in _repeats_in_part(own, least))
+                    elif not parted:
+                        held.extend(own)
+                        size += own_size
+                    if size >= most:
+                        yield spans(*_repeats_among(held, least))
+                        held, size = [], 0
+                    run, own, own_size, parted = of, [], 0, False
+                own.append(tuple(piece))
+                own_size += piece[3]
+                if own_size >= most:
+                    yield from (spans(*x) for x in _repeats_in_part(own, least))
+                    own, own_size, parted = [], 0, True
+        if parted and own:
+            yield from (spans(*x) for x in _repeats_in_part(own, least))
+        elif not parted:
+            held.extend(own)
         if held:
             yield spans(*_repeats_among(held, least))
 
     return search
 
 
-def remove_repeats(documents: DataFrame, least: int = 50, keep: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(documents: DataFrame, least: int = 50, keep: Sequence[str] = (), sorted_bytes: int = SORTED_BYTES) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` and the columns ``keep`` for each row.
 
     ``kept`` is the text's bytes without the removed ones; a cut may fall inside a character.
@@ -203,10 +249,14 @@ def remove_repeats(documents: DataFrame, least: int = 50, keep: Sequence[str] =
     runs = staged(runs.join(copies, "key").select("key", "places", "first_id"), "strings_runs")
     first = rows.join(runs, "key").filter("doc_id = first_id").select("key", "doc_id", "text", "places")
     pieces = first.mapInArrow(_pieces(least), _PIECES)
-    spans = pieces.repartition("run").sortWithinPartitions("run").mapInArrow(_search(least), "key long, start long, end long")
+    compared = staged(pieces.repartition("run").sortWithinPartitions("run").mapInArrow(_search(least, sorted_bytes), _SPANS), "strings_found")
+    unsettled = compared.filter("string is not null")
+    earliest = unsettled.groupBy("string").agg(F.min("doc_id").alias("earliest"))
+    later = unsettled.join(earliest, "string").filter("doc_id > earliest")
+    spans = compared.filter("string is null").select("key", "start", "end").unionByName(later.select("key", "start", "end"))
     by_text = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     by_text = staged(copies.join(by_text, "key", "left"), "strings_spans")
-    discard(runs, copies)
+    discard(runs, copies, compared)
     copy = F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False))
     marked = rows.join(by_text, "key").select(
         "doc_id", "text", copy.alias("copy"), F.when(F.col("doc_id").isNotNull(), F.col("spans.start")).alias("start"), F.col("spans.end").alias("end"), *keep
