@@ -86,14 +86,17 @@ def _pieces(least: int):
                 same = whole[order[1:]] == whole[order[:-1]]
                 lead = np.maximum.accumulate(np.where(np.append(True, ~same), np.arange(len(order)), 0))
                 later[1:] = same
-                # Later documents lose the piece; they pass through any task, without its bytes.
-                gone = later & (ids[rows[order]] > ids[rows[order[lead]]])
-                keep = np.empty(len(order), dtype=bool)
-                keep[order] = ~gone
+                # Later documents lose the piece.
+                lost = np.empty(len(order), dtype=bool)
+                lost[order] = later & (ids[rows[order]] > ids[rows[order[lead]]])
+                # What overlaps in a text is one span; it passes through any task, without bytes.
+                joined = np.append(False, lost[1:] & lost[:-1] & (rows[1:] == rows[:-1]) & (begins[1:] <= ends[:-1]))
+                kept, head, tail = np.flatnonzero(~lost), np.flatnonzero(lost & ~joined), np.flatnonzero(lost & ~np.append(joined[1:], False))
                 text = data.tobytes()
-                bytes_of = [text[x:y] if k else None for x, y, k in zip(begins.tolist(), ends.tolist(), keep.tolist(), strict=True)]
-                spread = np.where(keep, runs.view(np.int64), (whole ^ (keys[rows].astype(np.uint64) * np.uint64(_MULTIPLIER))).view(np.int64))
-                columns = [spread, keys[rows], ids[rows], starts.astype(np.int32), (ends - begins).astype(np.int32)]
+                bytes_of = [text[x:y] for x, y in zip(begins[kept].tolist(), ends[kept].tolist(), strict=True)] + [None] * len(head)
+                anywhere = whole[head] ^ (keys[rows[head]].astype(np.uint64) * np.uint64(_MULTIPLIER))
+                sent, until = np.append(kept, head), np.append(ends[kept], ends[tail])
+                columns = [np.append(runs[kept], anywhere).view(np.int64), keys[rows[sent]], ids[rows[sent]], starts[sent].astype(np.int32), (until - begins[sent]).astype(np.int32)]
                 yield pa.record_batch([*map(pa.array, columns), pa.array(bytes_of, pa.binary())], ["run", "key", "doc_id", "start", "length", "piece"])
 
     return cut
