@@ -174,9 +174,17 @@ def _repeats_among(pieces: list[tuple], least: int) -> tuple[np.ndarray, np.ndar
         else:
             part = slice(first, last + 1)
             removed[part] = np.where(owners[part] > smallest, np.maximum(removed[part], length), removed[part])
+    # What overlaps in a piece is one span.
     hit = np.flatnonzero(removed)
-    begin = (np.array(starts)[piece] + inside)[order[hit]]
-    return np.array(keys)[piece[order[hit]]], begin, begin + removed[hit]
+    hit = hit[np.argsort(order[hit])]
+    string = order[hit]
+    if not len(string):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    until = np.maximum.accumulate(at[string] + removed[hit])
+    begins = np.append(True, (piece[string[1:]] != piece[string[:-1]]) | (at[string[1:]] > until[:-1]))
+    head, tail = string[begins], until[np.append(begins[1:], True)]
+    start = np.array(starts)[piece[head]] + inside[head]
+    return np.array(keys)[piece[head]], start, start + tail - at[head]
 
 
 def _repeats_in_part(pieces: list[tuple], least: int) -> Iterator[tuple[np.ndarray, ...]]:
