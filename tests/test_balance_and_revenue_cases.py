@@ -244,7 +244,7 @@ def test_expected_revenue_grows_like_older_periods(spark):
     assert revenue.expected_final_revenue(frame(spark, "cabecera_dj", [])).count() == 0
 
 
-def line(month, version, base, cumulative, *, activity="A1", state="S", **kw):
+def monthly_line(month, version, base, cumulative, *, activity="A1", state="S", **kw):
     return {
         "cuit": A, "anio": 2026, "numero_cuota": month, "anticipo": f"2026{month:02}", "numero_rectificativa": version, "actividad": activity,
         "regimen": "R", "tratamiento": "T", "tipo_contrib": "Convenio", "procesado_art8": state, "base_imponible": D(base), "base_imponible_art8": D(cumulative), **kw,
@@ -255,13 +255,13 @@ def test_monthly_amounts_follow_the_latest_amendments(spark, scratch_dir):
     headers = frame(spark, "cabecera_dj", [header(A, m * 10 + v, v, "2026-09-01", 0, f"2026{m:02}") for m, v in ((1, 0), (1, 1), (2, 0), (3, 0), (4, 0))])
     lines = frame(spark, "detalle_dj", [
         # January was amended from 100 to 130 after February was worked out; March is right as it is.
-        line(1, 0, 100, None), line(1, 1, 130, None, state="N"), line(2, 0, 150, 250), line(3, 0, 50, 300),
+        monthly_line(1, 0, 100, None), monthly_line(1, 1, 130, None, state="N"), monthly_line(2, 0, 150, 250), monthly_line(3, 0, 50, 300),
         # No line in the month before; a line without year-to-date amount; an old version; one not finished.
-        line(3, 0, 5, 70, activity="A2"), line(4, 0, 9, None, activity="A2"), line(1, 0, 1, 2, activity="A3"), line(4, 0, 1, 2, activity="A3", state="N"),
+        monthly_line(3, 0, 5, 70, activity="A2"), monthly_line(4, 0, 9, None, activity="A2"), monthly_line(1, 0, 1, 2, activity="A3"), monthly_line(4, 0, 1, 2, activity="A3", state="N"),
         # Identical copies, and what follows them.
-        line(2, 0, 1, 10, activity="A4"), line(2, 0, 1, 10, activity="A4"), line(3, 0, 1, 20, activity="A4"),
+        monthly_line(2, 0, 1, 10, activity="A4"), monthly_line(2, 0, 1, 10, activity="A4"), monthly_line(3, 0, 1, 20, activity="A4"),
         # More than the column holds.
-        line(2, 0, 1, "-9999999999999.99", activity="A5"), line(3, 0, 1, "9999999999999.99", activity="A5"),
+        monthly_line(2, 0, 1, "-9999999999999.99", activity="A5"), monthly_line(3, 0, 1, "9999999999999.99", activity="A5"),
     ])
     run = {"initial_lines": lines, "initial_cabecera": headers}
     found = runs.run_restatement(spark, scratch_dir, **run).collect()

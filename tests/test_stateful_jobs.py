@@ -9,6 +9,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import D, T, frame
 from tributa.plans import deaccumulation, header_load, runs
@@ -196,6 +197,22 @@ def test_deaccumulation_cases(spark):
     }
 
 
+def test_lines_that_wait_for_a_header_do_not_meet_in_one_task(spark):
+    waiting = spark.range(800).selectExpr("cast(id % 100 as string) cuit", "2025 anio", "cast(id % 8 + 2 as int) numero_cuota", "cast(null as bigint) __h_tx")
+    known = spark.range(1).selectExpr("'1' cuit", "2025 anio", "3 numero_cuota", "id __h_tx", "0 __prev_version")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = deaccumulation.with_previous_version(waiting, known)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 800 and max(sizes) < 300
+
+
 def test_deaccumulation_rerun_changes_nothing(spark):
     lines, headers, queue = _p6_tables(spark)
     once = deaccumulation.deaccumulate_returns(lines, headers, queue).lines

@@ -34,6 +34,7 @@ MEASURES = ("base_imponible", "impuesto")
 VERSION_KEY = ["cuit", "anio", "numero_cuota", "numero_rectificativa"]
 MATCH_KEY = ["actividad", "regimen", "tratamiento"]
 DUPLICATE_KEY = ["cuit", "anticipo", "numero_rectificativa", *MATCH_KEY]
+FILING_KEY = ["cuit", "anio", "numero_cuota", "__h_tx"]
 REJECT_COLUMNS = columns_of("rechazos_detalle")
 
 
@@ -76,6 +77,16 @@ def candidate_lines(lines: DataFrame, cabecera: DataFrame, queue: DataFrame, rea
     )
 
 
+def with_previous_version(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """Attach the previous month's version that was known when each line's header was filed.
+
+    Most pending lines may still wait for a header and have no filing to look up. The
+    join is therefore on the taxpayer and month too, which spread such lines over all
+    tasks; by the filing alone they would all meet in one.
+    """
+    return lines.join(known.select(*FILING_KEY, "__prev_version"), FILING_KEY, "left")
+
+
 def deaccumulate_returns(
     lines: DataFrame, cabecera: DataFrame, queue: DataFrame, ready_states=("S",)
 ) -> Deaccumulation:
@@ -133,8 +144,8 @@ def deaccumulate_returns(
         id_column="__h_tx",
         known_name="__prev_version",
         final_name="__prev_final",
-    ).select("__h_tx", "cuit", "anio", (F.col("numero_cuota") - 1).alias("__prev_cuota"), "__prev_version")
-    staged = staged.join(known.select("__h_tx", "__prev_version"), "__h_tx", "left")
+    ).select(*FILING_KEY, (F.col("numero_cuota") - 1).alias("__prev_cuota"), "__prev_version")
+    staged = with_previous_version(staged, known)
 
     needed = (
         known.filter(F.col("__prev_version").isNotNull())
