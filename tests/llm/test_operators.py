@@ -184,6 +184,28 @@ def test_near_duplicate_documents(documents, texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), expected[i]) for i, s in sets.items()}
 
 
+def test_a_common_shingle_does_not_pair_documents(spark):
+    # One text of each task holds phrases that 40 texts share; all other words occur once.
+    phrases = [f"as we{k} know" for k in range(12)]
+    rows = [(i, " ".join(f"{phrases[k]} w{i}x{k}" if i % 100 == 0 else f"w{i}x{k} v{i}x{k}" for k in range(12))) for i in range(4000)]
+    documents = spark.createDataFrame(spark.sparkContext.parallelize(rows, 40), "doc_id long, text string")
+    signed = jaccard.signatures(documents, 3, 90)
+    lists = signed.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count()
+    assert lists.agg(F.max("count")).first()[0] == 1
+
+
+def test_sketches_never_part_similar_sets(spark):
+    rng = np.random.default_rng(8)
+    words = [f"w{k}" for k in range(300)]
+    texts = [" ".join(w if rng.random() > i / 400 else f"x{i}y{k}" for k, w in enumerate(words)) for i in range(20)]
+    sets = [{tuple(t.split()[k : k + 3]) for k in range(298)} for t in texts]
+    signed = jaccard.signatures(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 90).collect()
+    bits = {r["doc_id"]: [int(w) % (1 << 64) for w in r["sketch"]] for r in signed}
+    for a in range(20):
+        for b in range(a):
+            assert sum((x ^ y).bit_count() for x, y in zip(bits[a], bits[b], strict=True)) <= len(sets[a] ^ sets[b])
+
+
 def test_packing_round_trip(documents, texts):
     from tokenizers import Tokenizer
 

@@ -1,8 +1,10 @@
 """Near-duplicate documents: a grouped prefix join on word shingles.
 
-A document is the set of its word shingles, in one order for all documents: shingles
-that are frequent in the corpus last. Two sets as similar as asked for must share one
-of their first few shingles, their prefix. Documents with the same set are one from
+A document is the set of its word shingles, in one order for all documents: the rarest
+in the corpus first. Two sets as similar as asked for must share one of their first few
+shingles, their prefix. How often shingles occur is counted in a table of fixed size
+where several of them share a place. A place counts at least as much as each of its
+shingles, so a frequent one never passes for rare, however large the corpus. Documents with the same set are one from
 the start, and sets with the same prefix and size form a group, so only groups meet in
 the lists of documents by prefix shingle.
 
@@ -28,12 +30,12 @@ from pyspark.sql import functions as F
 
 from tributa.llm.common import components, discard, staged, table, text_slices, window_hashes, word_bounds, word_hashes
 
-#: Shingles that come last in the order: at most so many, chosen by their count.
-FREQUENT = 1 << 18
-#: Share of a task's documents from which a shingle is counted.
-FREQUENT_SHARE = 0.002
-#: Shingles a task counts at a time.
-COUNTED = 2_000_000
+#: Places of the table that counts shingles, as a power of two.
+PLACES = 21
+#: Bits of a set's sketch, in words of 64.
+SKETCH_WORDS = 8
+#: Places that are added up together.
+_TOGETHER = 1 << 12
 
 
 def shingle_rows(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -48,30 +50,30 @@ def shingle_rows(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray
         yield first, window_hashes(hashes, at, np.repeat(np.minimum(counts, words), sizes)) >> np.uint64(1), borders
 
 
-def frequent_shingles(documents: DataFrame, words: int) -> np.ndarray:
-    """The corpus's most frequent shingles, rarest first."""
+def _place(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(63 - PLACES)).astype(np.int64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, rows = [], 0, 0
 
-        def counted() -> pa.RecordBatch:
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= max(2, rows * FREQUENT_SHARE)
-            return pa.record_batch([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+def shingle_levels(documents: DataFrame, words: int) -> np.ndarray:
+    """How frequent the shingles of each place of the table are in the corpus, on a logarithmic scale."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << PLACES, dtype=np.int64)
         for batch in batches:
-            for _, hashes, borders in shingle_rows(batch.column(0), words):
-                held.append(hashes)
-                size, rows = size + len(hashes), rows + len(borders) - 1
-                if size >= COUNTED:
-                    yield counted()
-                    held, size, rows = [], 0, 0
-        if held:
-            yield counted()
+            for _, hashes, _ in shingle_rows(batch.column(0), words):
+                counts += np.bincount(_place(hashes), minlength=len(counts))
+        borders = pa.array(np.arange(0, len(counts) + 1, _TOGETHER, dtype=np.int32))
+        parts = pa.array(np.arange(len(borders) - 1, dtype=np.int32))
+        yield pa.record_batch([parts, pa.ListArray.from_arrays(borders, pa.array(counts))], ["part", "counts"])
+
+    def add(counted: pa.Table) -> pa.Table:
+        total = counted["counts"].combine_chunks().flatten().to_numpy().reshape(-1, _TOGETHER).sum(axis=0)
+        levels = (np.log2(1.0 + total) * 1000).astype(np.int32)
+        return pa.table({"part": counted["part"][:1], "levels": pa.array([levels], pa.list_(pa.int32()))})
 
-    counts = documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    found = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas()
-    return found["shingle"].to_numpy(dtype=np.int64)[::-1].astype(np.uint64)
+    counted = documents.select("text").mapInArrow(count, "part int, counts array<long>")
+    found = counted.groupBy("part").applyInArrow(add, "part int, levels array<int>").toPandas().sort_values("part")
+    return np.concatenate([*found["levels"], np.zeros(0)]).astype(np.uint16)
 
 
 def prefix_length(size: np.ndarray | int, percent: int):
@@ -79,33 +81,45 @@ def prefix_length(size: np.ndarray | int, percent: int):
 
 
 def signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_key, prefix``: each document's set as a key, and its first shingles in the common order."""
-    frequent = frequent_shingles(documents, words)
-    shared = documents.sparkSession.sparkContext.broadcast((np.sort(frequent), np.argsort(frequent, kind="stable")))
+    """``doc_id, n_shingles, set_key, sketch, prefix``: each document's set as a key, and its first shingles in the common order.
+
+    A bit of the sketch says whether an odd number of shingles fell on it. So two sets differ in
+    at least as many shingles as their sketches do in bits.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(shingle_levels(documents, words))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ranks = shared.value
+        levels = shared.value
         for batch in batches:
-            sizes, keys, prefixes = [], [], []
+            sizes, keys, sketches, prefixes = [], [], [], []
             for _, hashes, borders in shingle_rows(batch.column(1), words):
-                if len(known) and len(hashes):
-                    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    hashes = np.where(known[at] == hashes, ranks[at].astype(np.uint64) | np.uint64(1 << 63), hashes)
                 for a, b in zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True):
-                    ordered = np.unique(hashes[a:b])
-                    sizes.append(len(ordered))
-                    keys.append(int((ordered * (ordered | np.uint64(1)) ^ (ordered >> np.uint64(29))).sum().view(np.int64)) if b > a else 0)
-                    prefixes.append(ordered[: prefix_length(len(ordered), percent)].view(np.int64) if b > a else ordered[:0].view(np.int64))
+                    found = np.unique(hashes[a:b])
+                    sizes.append(len(found))
+                    keys.append(int((found * (found | np.uint64(1)) ^ (found >> np.uint64(29))).sum().view(np.int64)) if b > a else 0)
+                    odd = np.bincount((found % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+                    sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                    rarest = np.argsort(levels[_place(found)], kind="stable")[: prefix_length(len(found), percent) if b > a else 0]
+                    prefixes.append(found[rarest].view(np.int64))
             lengths = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             values = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.ListArray.from_arrays(pa.array(lengths), pa.array(values))]
-            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_key", "prefix"])
+            columns = [
+                batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                pa.array(sketches, pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(lengths), pa.array(values)),
+            ]
+            yield pa.record_batch(columns, ["doc_id", "n_shingles", "set_key", "sketch", "prefix"])
 
-    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, set_key long, prefix array<long>")
+    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, set_key long, sketch array<long>, prefix array<long>")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole texts are as similar as asked for."""
+def verified(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose whole texts are as similar as asked for.
+
+    Only texts that occur in a pair are moved. ``documents`` has one text for each id.
+    """
+    pairs = staged(pairs, "jaccard_pairs")
+    wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
+    texts = staged(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "jaccard_texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_id, last = None, None
@@ -128,7 +142,9 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     with_texts = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
     )
-    return staged(with_texts.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "jaccard_links")
+    links = staged(with_texts.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "jaccard_links")
+    discard(pairs, texts)
+    return links
 
 
 def _may_match(n1: Column, at1: Column, n2: Column, at2: Column, percent: int) -> Column:
@@ -136,16 +152,23 @@ def _may_match(n1: Column, at1: Column, n2: Column, at2: Column, percent: int) -
     return (F.least(n1 - at1, n2 - at2) * (100 + percent) >= (n1 + n2) * percent) & (F.least(n1, n2) * 100 >= F.greatest(n1, n2) * percent)
 
 
+def _sketches_match(n1: Column, sketch1: Column, n2: Column, sketch2: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar if they differ in as many shingles as their sketches do in bits."""
+    bits = sum((F.bit_count(sketch1[i].bitwiseXOR(sketch2[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return bits * (100 + percent) <= (n1 + n2) * (100 - percent)
+
+
 def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that share enough of their prefixes.
+    """The pairs ``(a, b)`` whose sketches match and that share enough of their prefixes.
 
     In the common order, whatever two sets share is in both prefixes or after the end of one of them.
     """
-    a = sets.select(F.col("doc").alias("a"), F.col("n").alias("na"), F.col("prefix").alias("pa"))
-    b = sets.select(F.col("doc").alias("b"), F.col("n").alias("nb"), F.col("prefix").alias("pb"))
+    a = sets.select(F.col("doc").alias("a"), F.col("n").alias("na"), F.col("prefix").alias("pa"), F.col("sketch").alias("sa"))
+    b = sets.select(F.col("doc").alias("b"), F.col("n").alias("nb"), F.col("prefix").alias("pb"), F.col("sketch").alias("sb"))
     after = F.greatest(F.col("na") - F.size("pa"), F.col("nb") - F.size("pb"))
     most = F.size(F.array_intersect("pa", "pb")) + after
-    return pairs.join(a, "a").join(b, "b").filter(most * (100 + percent) >= (F.col("na") + F.col("nb")) * percent).select("a", "b")
+    near = _sketches_match(F.col("na"), F.col("sa"), F.col("nb"), F.col("sb"), percent)
+    return pairs.join(a, "a").join(b, "b").filter(near & (most * (100 + percent) >= (F.col("na") + F.col("nb")) * percent)).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -157,24 +180,21 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     sets = (
         signed.filter("n_shingles > 0 and doc_id is not null")
         .groupBy("set_key", "n_shingles")
-        .agg(F.min("doc_id").alias("doc"), F.first("prefix").alias("prefix"))
-        .select("doc", F.col("set_key"), F.col("n_shingles").alias("n"), F.xxhash64("prefix").alias("prefix_key"), "prefix")
+        .agg(F.min("doc_id").alias("doc"), F.first("sketch").alias("sketch"), F.first("prefix").alias("prefix"))
+        .select("doc", F.col("set_key"), F.col("n_shingles").alias("n"), F.xxhash64("prefix").alias("prefix_key"), "sketch", "prefix")
     )
     sets = staged(sets, "jaccard_sets")
-    slim = staged(signed.drop("prefix"), "jaccard_keys")
+    slim = staged(signed.drop("sketch", "prefix"), "jaccard_keys")
     discard(signed)
     signed = slim
     groups = sets.groupBy("prefix_key", "n").agg(F.min("doc").alias("grp"), F.first("prefix").alias("prefix"))
     postings = groups.select("grp", "n", F.posexplode("prefix").alias("place", "shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("lists"), F.min(F.struct("place", "grp", "n")).alias("pivot")).filter("lists > 1")
     postings = staged(postings.join(shared.select("shingle", "pivot"), "shingle"), "jaccard_postings")
-    members = sets.join(groups.select("prefix_key", "n", "grp"), ["prefix_key", "n"]).select("grp", "doc")
+    members = sets.join(groups.select("prefix_key", "n", "grp"), ["prefix_key", "n"]).select("grp", "doc", "sketch")
 
-    wanted = postings.select("grp").distinct().join(members, "grp").select("doc").unionByName(members.filter("grp != doc").select("doc"))
-    wanted = wanted.unionByName(members.filter("grp != doc").select(F.col("grp").alias("doc"))).distinct()
     # Ids may repeat with other texts; the one whose set was counted is the one to compare.
-    keyed = documents.select("doc_id", "text").groupBy("doc_id").agg(F.min("text").alias("text")) if _repeats(signed) else documents.select("doc_id", "text")
-    texts = staged(keyed.join(wanted.withColumnRenamed("doc", "doc_id"), "doc_id", "left_semi"), "jaccard_texts")
+    texts = documents.groupBy("doc_id").agg(F.min("text").alias("text")) if _repeats(signed) else documents
 
     pivot = F.col("pivot")
     star = postings.filter(
@@ -186,14 +206,19 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     found = components(links)
     placed = staged(
-        members.join(found.withColumnRenamed("id", "doc"), "doc", "left").select("grp", "doc", F.coalesce("component", "doc").alias("component")), "jaccard_members"
+        members.join(found.withColumnRenamed("id", "doc"), "doc", "left").select("grp", "doc", "sketch", F.coalesce("component", "doc").alias("component")), "jaccard_members"
     )
-    whole = placed.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    # Only a group of one document has a sketch that speaks for all of it.
+    alone = F.when(F.count("*") == 1, F.first("sketch")).alias("sketch")
+    whole = placed.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"), alone)
     listed = postings.select("shingle", "place", "n", "grp").join(whole, "grp")
     x, y = listed.alias("x"), listed.alias("y")
     apart = (F.col("x.low") != F.col("y.low")) | (F.col("x.high") != F.col("y.high")) | (F.col("x.low") != F.col("x.high"))
+    near = _may_match(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"), percent) & F.coalesce(
+        _sketches_match(F.col("x.n"), F.col("x.sketch"), F.col("y.n"), F.col("y.sketch"), percent), F.lit(True)
+    )
     pairs = (
-        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.grp") < F.col("y.grp")) & apart & _may_match(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"), percent))
+        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.grp") < F.col("y.grp")) & apart & near)
         .select(F.col("x.grp").alias("g"), F.col("y.grp").alias("h"))
         .unionByName(whole.filter("low != high").select(F.col("grp").alias("g"), F.col("grp").alias("h")))
         .distinct()
@@ -202,7 +227,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     right = placed.select(F.col("grp").alias("h"), F.col("doc").alias("b"), F.col("component").alias("cb"))
     rest = pairs.join(left, "g").join(right, "h").filter("ca != cb and (g != h or a < b)").select("a", "b").distinct()
     more = verified(_plausible(rest, sets, percent), texts, words, percent)
-    discard(texts, postings, placed)
+    discard(postings, placed)
     final = components(links.unionByName(more))
 
     by_set = sets.select("set_key", F.col("n").alias("n_shingles"), "doc").join(final.withColumnRenamed("id", "doc"), "doc", "left")
