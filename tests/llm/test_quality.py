@@ -71,3 +71,15 @@ def test_a_bounded_number_of_labels_is_used(spark):
     known = spark.createDataFrame([(i, [0, 1, None][i % 3]) for i in range(150)], "doc_id long, label int")
     assert common.labelled_texts(documents, known, 1000).count() == 67
     assert 0 < common.labelled_texts(documents, known, 20).count() <= 20
+
+
+def test_every_labelled_document_teaches(spark, monkeypatch):
+    # Groups of about 100 documents are learned apart; the threshold is still that of all of them.
+    monkeypatch.setattr(quality, "TOGETHER", 100)
+    labelled = spark.createDataFrame([(t, q) for _, t, q in made_up_documents(700, 5)], "text string, label int")
+    measured = quality.with_measures(labelled, ["label"]).cache()
+    rows = quality.score_measured(measured, measured, ["label"]).collect()
+    assert np.mean([(r["score"] >= 0.3) == r["label"] for r in rows]) > 0.97
+    # Seen alone, the first half of these scores would be parted at 1.5.
+    low, good = np.arange(8.0), np.array([0, 0, 1, 0, 0, 0, 1, 1])
+    assert quality.parting_score(low, low, good, 1 - good) == 5.5

@@ -12,8 +12,9 @@ The measures know no language: shares of letters, capitals, digits, marks and bl
 often a mark or a capital stands where words have none, how long words and lines are, and
 how much of the text says again what it said before.
 
-The model is fitted on at most ``LABELLED`` labelled documents, chosen by a hash of their
-id; they alone travel to the driver, as measures. Every document is scored.
+Every labelled document teaches. Many of them are dealt into groups of about ``TOGETHER``;
+tasks learn weights from the pairs of each group, and the groups' weights are averaged. The
+threshold is set by the scores of all labelled documents. Every document is scored.
 
 Defined cases: NULL, empty and blank texts have no measures but their length of zero and
 are scored like any other; rows that repeat an id are scored each; a document with several labels counts as
@@ -30,10 +31,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributa.llm.common import labelled_texts, table, text_slices, window_hashes, word_bounds, word_hashes
+from tributa.llm.common import staged, table, text_slices, window_hashes, word_bounds, word_hashes
 
-#: Labelled documents that the model is fitted on, at most.
-LABELLED = 20_000
+#: Labelled documents that are compared in one task, about.
+TOGETHER = 20_000
+#: Places in the order of scores between which all labelled documents are counted.
+STEPS = 2_000
 #: Documents of the other label that each labelled document is compared with.
 COMPARED = 8
 #: The score of a document right at the threshold.
@@ -139,17 +142,65 @@ def learned_ranking(x: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]
         if np.abs(move).max() < 1e-6:
             break
     w *= scale
-    return w, _parting_quantile(x @ w, good)
+    scores = x @ w
+    return w, parting_score(scores, scores, good, ~good)
 
 
-def _parting_quantile(scores: np.ndarray, good: np.ndarray) -> float:
-    """The quantile of the scores with the fewest errors, each label weighing the same."""
-    order = np.argsort(scores, kind="stable")
-    ranked, label = scores[order], good[order]
-    wrong = np.cumsum(label)[:-1] / good.sum() + (1 - np.cumsum(~label)[:-1] / (~good).sum())
-    wrong[ranked[1:] == ranked[:-1]] = np.inf
+def parting_score(low: np.ndarray, high: np.ndarray, good: np.ndarray, poor: np.ndarray) -> float:
+    """The score with the fewest errors, each label weighing the same.
+
+    Given are ranges of scores, and how many good and poor documents lie in each.
+    """
+    order = np.argsort(low, kind="stable")
+    low, high, good, poor = low[order], high[order], good[order], poor[order]
+    wrong = np.cumsum(good)[:-1] / good.sum() + (1 - np.cumsum(poor)[:-1] / poor.sum())
+    wrong[low[1:] == high[:-1]] = np.inf
+    if not len(wrong) or np.isinf(wrong).all():
+        return float(high[-1])
     best = int(np.argmin(wrong))
-    return float(np.quantile(scores, (best + 0.5) / (len(scores) - 1)))
+    return float((high[best] + low[best + 1]) / 2)
+
+
+def _total(weights: np.ndarray) -> Column:
+    return sum((F.get("measures", F.lit(i)) * float(w) for i, w in enumerate(weights)), F.lit(0.0))
+
+
+def _learn(group: pa.Table) -> pa.Table:
+    """The weights that the pairs of one group teach, and its size; nothing without both labels."""
+    x, good = np.array(group["measures"].to_pylist()), group["label"].to_numpy() == 1
+    names = ["weights", "rows"]
+    if good.all() or not good.any():
+        return pa.table([pa.array([], pa.list_(pa.float64())), pa.array([], pa.int64())], names)
+    order = np.lexsort((good, *x.T[::-1]))  # so that the same documents always meet
+    weights, _ = learned_ranking(x[order], good[order])
+    return pa.table([pa.array([weights], pa.list_(pa.float64())), pa.array([len(x)], pa.int64())], names)
+
+
+def score_measured(measured: DataFrame, taught: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` of ``measured`` and ``score``, taught by all rows of ``taught`` (``label, measures``)."""
+    taught = staged(taught.filter("label in (0, 1)").select(F.col("label").cast("int").alias("label"), "measures"), "quality_taught")
+    groups = -(-taught.count() // TOGETHER)
+    dealt = taught.withColumn("dealt", F.pmod(F.xxhash64("measures"), F.lit(max(1, groups))))
+    learned = dealt.groupBy("dealt").applyInArrow(_learn, "weights array<double>, rows long").toPandas()
+    if not len(learned):
+        return measured.select(*keep, F.lit(0.5).alias("score"))
+    # Sorted, so that sums do not depend on which task ends first.
+    learned = learned.sort_values("weights", key=lambda column: column.map(tuple))
+    weights = np.average(np.array(learned["weights"].tolist()), axis=0, weights=learned["rows"])
+
+    scored = taught.select("label", _total(weights).alias("score"))
+    steps = scored.agg(F.percentile_approx("score", [i / STEPS for i in range(STEPS + 1)], 10 * STEPS)).first()[0]
+    borders = np.unique(steps)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([*batch.columns, pa.array(np.searchsorted(borders, batch.column(1).to_numpy()))], ["label", "score", "step"])
+
+    counted = scored.mapInArrow(place, "label int, score double, step long").groupBy("step")
+    counts = counted.agg(F.min("score").alias("low"), F.max("score").alias("high"), F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("poor")).toPandas()
+    threshold = parting_score(*(counts[name].to_numpy() for name in ("low", "high", "good", "poor")))
+    total = _total(weights) - threshold + float(np.log(THRESHOLD_SCORE / (1 - THRESHOLD_SCORE)))
+    return measured.select(*keep, (1 / (1 + F.exp(-total))).alias("score"))
 
 
 def score_quality(documents: DataFrame, labelled: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -157,13 +208,7 @@ def score_quality(documents: DataFrame, labelled: DataFrame, keep: Sequence[str]
 
     Scores run from 0 to 1; documents above the learned threshold have more than 0.3.
     """
-    rows = with_measures(labelled, ["label"]).toPandas()
-    rows = rows.sort_values("measures", key=lambda column: column.map(tuple))  # so that the same documents always meet
-    if rows["label"].nunique() < 2:
-        return documents.select(*keep, F.lit(0.5).alias("score"))
-    weights, threshold = learned_ranking(np.array(rows["measures"].tolist()), rows["label"].to_numpy() == 1)
-    total = sum((F.get("measures", F.lit(i)) * float(w) for i, w in enumerate(weights)), F.lit(-threshold + float(np.log(THRESHOLD_SCORE / (1 - THRESHOLD_SCORE)))))
-    return with_measures(documents, keep).select(*keep, (1 / (1 + F.exp(-total))).alias("score"))
+    return score_measured(with_measures(documents, keep), with_measures(labelled, ["label"]), keep)
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -175,5 +220,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of all documents, taught by labelled ones that are not held out."""
     documents, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
     known = labels.filter(~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.min("quality").alias("label"))
-    scored = score_quality(documents, labelled_texts(documents, known, LABELLED), ["doc_id"])
+    # Measured once, so that labels meet short rows and no text moves.
+    measured = staged(with_measures(documents, ["doc_id"]), "quality_measures")
+    scored = score_measured(measured, measured.join(known, "doc_id"), ["doc_id"])
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD_SCORE).cast("int").alias("predicted"))
