@@ -79,6 +79,15 @@ def test_line_stream_matches_batch(spark, tables, scratch_dir, order):
     _same(got, want)
 
 
+def test_lines_of_one_large_file_are_stored_by_several_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "LINES_PER_TASK", 100)
+    lines = frame(spark, "detalle_dj", [{"cuit": f"C{i}", "anio": 2025, "numero_cuota": i % 12 + 1} for i in range(800)])
+    incremental.keep_lines(lines.coalesce(1), f"{scratch_dir}/received", 0)
+    stored = common.read_epochs(spark, f"{scratch_dir}/received", schema_of("detalle_dj"))
+    sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 800 and max(sizes) < 300
+
+
 def _batch_load(tables):
     return header_load.load_return_headers(
         tables["disquete_registros"], tables["transacciones_proceso"], tables["cabecera_dj"], tables["personas"],

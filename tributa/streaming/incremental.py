@@ -32,6 +32,8 @@ from tributa.streaming.common import (
 #: number is part of the stored layout: a stream has to resume with the one it began with.
 FILING_BUCKETS = 128
 _BUCKET = "__bucket"
+#: Rows that one task stores of the return lines that arrive. It sorts them by year in memory.
+LINES_PER_TASK = 300_000
 
 
 def _bucket() -> Column:
@@ -50,6 +52,18 @@ def records_of(received: DataFrame, filings: DataFrame) -> DataFrame:
     return received.filter(F.col(_BUCKET).isin(buckets)).join(filings, "transaccion_afip", "left_semi")
 
 
+def keep_lines(batch: DataFrame, received: str, epoch: int) -> None:
+    """Store the return lines of one micro-batch by year.
+
+    Files compress lines so well that one may hold millions. The lines are therefore dealt
+    to tasks by their number, in an order that gives most tasks lines of a single year.
+    """
+    lines = batch.select(*columns_of("detalle_dj"))
+    tasks = lines.count() // LINES_PER_TASK + 1
+    dealt = lines.repartitionByRange(tasks, "anio", "numero_cuota", "cuit", "actividad") if tasks > 1 else lines
+    write_epoch(dealt, received, epoch, partition="anio")
+
+
 def filing_stream_load(
     spark: SparkSession,
     records_path: str,
@@ -175,7 +189,7 @@ def return_lines_stream_deaccumulate(
         return result.rejects
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch.select(*columns_of("detalle_dj")), received, epoch, partition="anio")
+        keep_lines(batch, received, epoch)
         rejects = advance(epoch)
         if rejects is not None:
             write_epoch(rejects, f"{root}/rejects", epoch)
