@@ -213,6 +213,25 @@ def test_lines_that_wait_for_a_header_do_not_meet_in_one_task(spark):
     assert sum(sizes) == 800 and max(sizes) < 300
 
 
+def _rows_per_task(spark, build):
+    """How many rows of ``build()`` each task holds when small partitions are not merged."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "false")
+        return [r["count"] for r in build().groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_pending_lines_of_one_file_are_spread_over_tasks(spark):
+    version = ["cast(id % 100 as string) cuit", "2025 anio", "cast(id % 8 + 2 as int) numero_cuota", "0 numero_rectificativa"]
+    pending = spark.range(0, 800, 1, 1).selectExpr(*version)
+    headers = spark.range(1).selectExpr(*version, "id __h_tx")
+    sizes = _rows_per_task(spark, lambda: deaccumulation.with_ready_header(pending, headers))
+    assert sum(sizes) == 800 and max(sizes) < 300
+
+
 def test_deaccumulation_rerun_changes_nothing(spark):
     lines, headers, queue = _p6_tables(spark)
     once = deaccumulation.deaccumulate_returns(lines, headers, queue).lines

@@ -77,6 +77,17 @@ def candidate_lines(lines: DataFrame, cabecera: DataFrame, queue: DataFrame, rea
     )
 
 
+def with_ready_header(pending: DataFrame, headers: DataFrame) -> DataFrame:
+    """Attach the ready header of each pending line's version; ``__cand`` tells whether there is one.
+
+    The lines are dealt to tasks by version. Left to the join, few headers are sent to every
+    task instead, and all lines of a file stay in the task that reads it, however many it holds.
+    """
+    return pending.repartition(*VERSION_KEY).join(headers, VERSION_KEY, "left").withColumn(
+        "__cand", F.col("__h_tx").isNotNull()
+    )
+
+
 def with_previous_version(lines: DataFrame, known: DataFrame) -> DataFrame:
     """Attach the previous month's version that was known when each line's header was filed.
 
@@ -117,7 +128,7 @@ def deaccumulate_returns(
     headers = ready_headers(
         cabecera.join(pending_versions, VERSION_KEY, "left_semi"), queue, ready_states
     )
-    staged = pending.join(headers, VERSION_KEY, "left").withColumn("__cand", F.col("__h_tx").isNotNull())
+    staged = with_ready_header(pending, headers)
     # The pending lines feed several lookups; materialize them once so that the
     # lookups read the (small) checkpointed rows instead of recomputing the join.
     work_dir(lines.sparkSession)
