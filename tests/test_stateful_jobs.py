@@ -232,6 +232,16 @@ def test_pending_lines_of_one_file_are_spread_over_tasks(spark):
     assert sum(sizes) == 800 and max(sizes) < 300
 
 
+def test_stored_headers_are_spread_over_tasks_when_few_periods_change(spark):
+    headers = frame(spark, "cabecera_dj", [
+        {"transaccion_afip": i, "tipo_contri": "Convenio", "cuit": f"C{i % 100}", "anticipo": f"20250{i % 8 + 1}", "numero_rectificativa": 0}
+        for i in range(800)
+    ]).coalesce(1)
+    touched = headers.filter("transaccion_afip = 1").select("cuit", "anticipo")
+    sizes = _rows_per_task(spark, lambda: header_load.recompute_last_filing(headers, F.broadcast(touched)))
+    assert sum(sizes) == 800 and max(sizes) < 300
+
+
 def test_deaccumulation_rerun_changes_nothing(spark):
     lines, headers, queue = _p6_tables(spark)
     once = deaccumulation.deaccumulate_returns(lines, headers, queue).lines

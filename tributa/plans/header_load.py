@@ -234,6 +234,9 @@ def recompute_last_filing(cabecera: DataFrame, touched: DataFrame) -> DataFrame:
     taxpayer period (any taxpayer type) minus one, else ``N``. This assumes
     amendments are numbered 0…n−1, as the stored flags do; a period with a gap
     in its numbering gets no ``S``. Other periods keep their flags.
+
+    The headers are dealt to tasks by taxpayer period. Left to the join, a small set of
+    counts is sent to every task instead, and one task may then read all stored headers.
     """
     keys = ["cuit", "anticipo"]
     counts = (
@@ -241,7 +244,7 @@ def recompute_last_filing(cabecera: DataFrame, touched: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("__count"))
     )
-    out = cabecera.join(counts, keys, "left")
+    out = cabecera.repartition(*keys).join(counts, keys, "left")
     stamp = F.when(F.col("numero_rectificativa") == F.col("__count") - 1, F.lit("S")).otherwise(F.lit("N"))
     recomputed = F.when(
         F.col("__count").isNotNull() & (F.col("tipo_contri") == CONVENIO), stamp
