@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import D, T, frame
-from tributa.plans import deaccumulation, header_load, runs
+from tributa.plans import deaccumulation, header_load, returns, runs
 from tributa.sources.snapshots import read_latest, write_snapshot
 
 RUN_TS = dt.datetime(2025, 6, 1, 12, 0, 0)
@@ -242,6 +242,16 @@ def test_stored_headers_are_spread_over_tasks_when_few_periods_change(spark):
     assert sum(sizes) == 800 and max(sizes) < 300
 
 
+def _work_on_files(df):
+    """The part of the plan that runs where ``df``'s input is read, before rows are dealt to other tasks."""
+    return df._jdf.queryExecution().executedPlan().toString().rpartition("Exchange ")[2]
+
+
+def test_lines_are_dealt_before_their_latest_amendment_is_sought(spark):
+    found = _work_on_files(returns.latest_lines(frame(spark, "detalle_dj", [])))
+    assert "hashpartitioning" in found and "Sort" not in found
+
+
 def test_deaccumulation_rerun_changes_nothing(spark):
     lines, headers, queue = _p6_tables(spark)
     once = deaccumulation.deaccumulate_returns(lines, headers, queue).lines

@@ -31,6 +31,9 @@ def latest_lines(detalle: DataFrame, *then: str | Column) -> DataFrame:
     Ties are broken by the latest filing time, then the largest base, tax and
     rate, then the largest values of ``then``, then the remaining columns, so the
     choice is deterministic.
+
+    The lines are dealt to tasks by series before they are ranked. Left to the window,
+    each task first sorts all lines of the files it reads, however many they hold.
     """
     order = [
         (F.col(c) if isinstance(c, str) else c).desc_nulls_last()
@@ -40,7 +43,7 @@ def latest_lines(detalle: DataFrame, *then: str | Column) -> DataFrame:
             "desc_grupo", "cod_subgrupo", "desc_subgrupo",
         ]
     ]
-    return latest_per_key(detalle, LINE_KEY, order)
+    return latest_per_key(detalle.repartition(*SERIES_KEY), LINE_KEY, order)
 
 
 def return_variation(detalle: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def return_variation(detalle: DataFrame) -> DataFrame:
     exchange. A series holds one taxpayer's one activity, so even a taxpayer
     with a large share of all lines spreads over many partitions.
     """
-    kept = latest_lines(detalle.repartition(*SERIES_KEY))
+    kept = latest_lines(detalle)
     with_prev = previous_values(
         kept,
         SERIES_KEY,
@@ -72,7 +75,7 @@ def cumulative_base_variation(detalle: DataFrame) -> DataFrame:
     Previous means the previous row, across missing months and year ends; a NULL
     base is passed on as NULL, not skipped for an older one.
     """
-    kept = latest_lines(detalle.repartition(*SERIES_KEY), "base_imponible_art8")
+    kept = latest_lines(detalle, "base_imponible_art8")
     order = [F.col("anticipo").asc_nulls_last()]
     with_prev = previous_values(kept, SERIES_KEY, order, {"base_imponible_art8": "base_imponible_art8_anterior"})
     return with_prev.select(*LINE_KEY, "base_imponible_art8", "base_imponible_art8_anterior")
