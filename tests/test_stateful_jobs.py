@@ -252,6 +252,11 @@ def test_lines_are_dealt_before_their_latest_amendment_is_sought(spark):
     assert "hashpartitioning" in found and "Sort" not in found
 
 
+def test_lines_are_dealt_before_series_are_added_up(spark):
+    found = _work_on_files(deaccumulation.deaccumulation_reconciliation(frame(spark, "detalle_dj", [])))
+    assert "hashpartitioning" in found and "Sort" not in found and "Aggregate" not in found
+
+
 def test_deaccumulation_rerun_changes_nothing(spark):
     lines, headers, queue = _p6_tables(spark)
     once = deaccumulation.deaccumulate_returns(lines, headers, queue).lines

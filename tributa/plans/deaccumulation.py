@@ -255,6 +255,9 @@ def deaccumulation_reconciliation(processed: DataFrame) -> DataFrame:
     A series is a taxpayer's activity, regime and treatment in one year; it is
     clean when every line is an original, processed, with a known base, and the
     months are exactly 1…n (n ≥ 2) with one line each.
+
+    The lines are dealt to tasks by series before they are added up. Otherwise each task
+    first sorts all lines of the files it reads, and few of them share a series and month.
     """
     keys = ["cuit", "anio", "actividad", "regimen", "tratamiento"]
     clean_line = (
@@ -262,7 +265,7 @@ def deaccumulation_reconciliation(processed: DataFrame) -> DataFrame:
         & (F.col("procesado_art8") == "S")
         & F.col("base_imponible").isNotNull()
     )
-    agg = processed.groupBy(*keys).agg(
+    agg = processed.repartition(*keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__lines"),
         F.sum(F.coalesce(clean_line, F.lit(False)).cast("int")).alias("__clean"),
         F.countDistinct("numero_cuota").alias("__months"),
